@@ -57,17 +57,25 @@ def remove_stop_words(word_array: Column | str, stop_words=STOP_WORDS_ENGLISH) -
 
 
 def bigrams(word_array: Column | str) -> Column:
-    """Each adjacent pair of words joined by one space; empty for fewer than two words."""
+    """Each adjacent pair of words joined by one space; empty for fewer than two words.
+
+    Pass a column reference (not a long expression): the array is read three times.
+    """
     arr = _col(word_array)
-    tail = F.slice(arr, 2, F.greatest(F.size(arr) - 1, F.lit(0)))
-    return F.transform(tail, lambda w, i: F.concat(F.get(arr, i), F.lit(" "), w))
+    pairs = F.greatest(F.size(arr) - 1, F.lit(0))
+    return F.zip_with(F.slice(arr, 1, pairs), F.slice(arr, 2, pairs),
+                      lambda first, second: F.concat(first, F.lit(" "), second))
 
 
 def review_tokens(text: Column | str, stop_words=STOP_WORDS_ENGLISH,
                   pattern: str = WORD_PATTERN) -> Column:
-    """Words without stop words, followed by their bigrams: w words give 2w - 1 tokens."""
+    """Words without stop words, followed by their bigrams: w words give 2w - 1 tokens.
+
+    The kept-word array is computed once per row and bound to a lambda variable, so the
+    bigram step reads it instead of re-running the regular expression.
+    """
     kept = remove_stop_words(words(text, pattern), stop_words)
-    return F.concat(kept, bigrams(kept))
+    return F.transform(F.array(kept), lambda w: F.concat(w, bigrams(w)))[0]
 
 
 def split_on_space(text: Column | str) -> Column:
