@@ -16,6 +16,7 @@ from loomstat.operators.features import (DEFAULT_MIN_DF, DEFAULT_VOCABULARY_SIZE
                                          build_vocabulary, idf_table, term_counts_long,
                                          term_statistics, tfidf_long)
 from loomstat.operators.rank import top_k, top_k_per_group
+from loomstat.sources.partitioned import scan_partition
 from loomstat.sources.tables import read_table
 
 TABLE = "product_reviews"
@@ -256,3 +257,16 @@ def rating_by_category_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_count_quantiles_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return token_count_quantiles(_reviews(spark, base_dir))
+
+
+# Columns of the review dump, in their export order.
+REVIEW_COLUMNS = ["review_id", "marketplace", "customer_id", "product_id", "product_parent",
+                  "product_title", "product_category", "star_rating", "helpful_votes",
+                  "total_votes", "vine", "verified_purchase", "review_headline", "review_body",
+                  "review_date"]
+
+
+def scan_category(spark: SparkSession, base_path: str, category: str = "Electronics") -> DataFrame:
+    """Read one category folder of the category-partitioned review dataset, keeping the
+    category column (only that folder is listed and read)."""
+    return scan_partition(spark, base_path, "product_category", category).select(*REVIEW_COLUMNS)
