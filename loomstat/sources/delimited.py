@@ -12,7 +12,7 @@ import re
 from dataclasses import dataclass
 from typing import Iterable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,29 +74,25 @@ def scan_positional(spark: SparkSession, path: str, fields: Iterable[Field], sep
 
 @dataclass
 class RejectedRows:
-    """Counts rows a job left out, gathered while the job itself runs (no extra pass).
+    """The rows a job left out, as a lazily evaluated count.
 
-    The count is available once an action over the returned DataFrame has finished.
+    Reading ``count`` runs one aggregation over the rejected rows only (the predicate is
+    pushed into the scan); the job's own result never waits for it.
     """
 
-    observation: Observation
+    rejected: DataFrame
 
     @property
     def count(self) -> int:
-        return int(self.observation.get.get("rejected", 0))
+        return int(self.rejected.agg(F.count(F.lit(1))).first()[0])
 
 
-def reject_nulls(df: DataFrame, required: Iterable[str],
-                 name: str | None = None) -> tuple[DataFrame, RejectedRows]:
-    """Drop rows where any ``required`` column is null and count them as they stream by."""
-    required = list(required)
+def reject_nulls(df: DataFrame, required: Iterable[str]) -> tuple[DataFrame, RejectedRows]:
+    """Drop rows where any ``required`` column is null; also return the rejected rows."""
     bad = F.lit(False)
     for c in required:
         bad = bad | F.col(c).isNull()
-    obs = Observation(name) if name else Observation()
-    observed = df.observe(obs, F.count(F.when(bad, 1)).alias("rejected"))
-    kept = observed.where(~bad)
-    return kept, RejectedRows(obs)
+    return df.where(~bad), RejectedRows(df.where(bad))
 
 
 def scan_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType | str,
