@@ -55,11 +55,13 @@ def build_vocabulary(spark: SparkSession, stats: DataFrame, min_df: int = DEFAUL
     """Terms with ``df >= min_df``, at most ``max_size`` of them by highest ``tf``, indexed
     0, 1, ... by ``tf`` descending (ties by term). Columns: term_index, term, tf, df.
 
-    When more terms qualify than fit, a histogram of tf values finds the cut so that only
-    terms at or above it are ranked; the final numbering sorts at most ``max_size`` rows.
-    The result is written to the checkpoint folder, since it feeds several joins.
+    The qualifying terms are written to the checkpoint folder once, so the text is not
+    tokenised again for each of the following steps. When more terms qualify than fit, a
+    histogram of tf values finds the cut so that only terms at or above it are ranked; the
+    final numbering sorts at most ``max_size`` rows. The vocabulary itself is written too,
+    since it feeds several joins.
     """
-    qualified = stats.where(F.col("df") >= min_df)
+    qualified = materialize(stats.where(F.col("df") >= min_df), spark, "qualified_terms")
     cutoff = _tf_cutoff(qualified, max_size)
     if cutoff is not None:
         qualified = (qualified.where(F.col("tf") >= cutoff)

@@ -89,7 +89,9 @@ def report_rejected(rejected: RejectedRows, what: str) -> int:
 
 
 def mean_by_age_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mean_by_age(read_table(spark, base_dir, TABLE))[0]
+    result, rejected = mean_by_age(read_table(spark, base_dir, TABLE))
+    report_rejected(rejected, TABLE)
+    return result
 
 
 def age_summary_from(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from loomstat.functions.text import (STOP_WORDS_ENGLISH, WORD_PATTERN, bigrams,
 from loomstat.operators.features import (DEFAULT_MIN_DF, DEFAULT_VOCABULARY_SIZE,
                                          build_vocabulary, idf_table, term_counts_long,
                                          term_statistics, tfidf_long)
+from loomstat.operators.partitioning import ensure_parallelism
 from loomstat.operators.rank import top_k, top_k_per_group
 from loomstat.sources.partitioned import scan_partition
 from loomstat.sources.tables import read_table
@@ -122,7 +123,7 @@ def unique_reviews(reviews: DataFrame, cols: list[str]) -> DataFrame:
 
 def tokenize(reviews: DataFrame, keep: tuple[str, ...] = ("review_id",)) -> DataFrame:
     """``tokens``: lower-case words without stop words, followed by their bigrams."""
-    return reviews.select(*keep, review_tokens("review_body").alias("tokens"))
+    return ensure_parallelism(reviews).select(*keep, review_tokens("review_body").alias("tokens"))
 
 
 def review_tokens_table(reviews: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def review_tfidf(vocabulary: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def top_bigrams(reviews: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` most frequent bigrams (after stop-word removal) with n and df."""
-    kept = with_body(reviews).select(
+    kept = ensure_parallelism(with_body(reviews)).select(
         bigrams(remove_stop_words(words("review_body"))).alias("tokens"))
     stats = term_statistics(kept).withColumnRenamed("term", "bigram").withColumnRenamed("tf", "n")
     return top_k(stats, "n", k, tie_break="bigram").select("bigram", "n", "df")
@@ -172,7 +173,7 @@ def top_bigrams(reviews: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def top_words_per_category(reviews: DataFrame, k: int = TOP_K) -> DataFrame:
     """Per product category, the ``k`` most frequent non-stop words."""
-    occ = with_body(reviews).select(
+    occ = ensure_parallelism(with_body(reviews)).select(
         "product_category", F.explode(remove_stop_words(words("review_body"))).alias("word"))
     counts = occ.groupBy("product_category", "word").agg(F.count(F.lit(1)).alias("n"))
     return top_k_per_group(counts, "product_category", "n", k, tie_break="word")
@@ -198,7 +199,8 @@ def rating_by_category(reviews: DataFrame) -> DataFrame:
 def token_count_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per category: reviews with a body, approximate median and 99th percentile of tokens."""
     docs = unique_reviews(with_body(reviews), ["review_id", "product_category", "review_body"])
-    lengths = docs.select("product_category", F.size(review_tokens("review_body")).alias("n_tokens"))
+    lengths = ensure_parallelism(docs).select(
+        "product_category", F.size(review_tokens("review_body")).alias("n_tokens"))
     q = F.percentile_approx("n_tokens", [0.5, 0.99], accuracy)
     return (lengths.groupBy("product_category")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))

@@ -9,7 +9,6 @@ folder before fitting, so the iterative fits rescan a compact table rather than
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +19,15 @@ from loomstat.models.clustering import assign_clusters, cluster_sizes, fit_bisec
 from loomstat.models.topics import fit_lda, topic_mixtures, topic_terms
 from loomstat.operators.features import (DEFAULT_MIN_DF, DEFAULT_VOCABULARY_SIZE,
                                          build_vocabulary, term_statistics, tfidf_vectors)
+from loomstat.operators.partitioning import ensure_parallelism
 from loomstat.operators.rank import top_k_per_group
 from loomstat.plans.wine import complete_rows
-from loomstat.session import materialize, scratch_path
+from loomstat.session import materialize
 from loomstat.sources.sinks import write_csv, write_csv_by_key
 from loomstat.sources.tables import read_table
 
 SAMPLES_PER_CLUSTER = 20
 TOPIC_TERMS = 20
-ROWS_PER_TEXT_PARTITION = 20_000
 
 
 @dataclass
@@ -39,18 +38,11 @@ class DocumentFeatures:
     vocabulary: DataFrame
 
 
-def spread(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Give text work enough tasks: compressed or multi-line inputs arrive as one task per
-    file, and tokenising is the expensive step."""
-    parts = max(spark.sparkContext.defaultParallelism, docs.rdd.getNumPartitions())
-    return docs.repartition(parts)
-
-
 def document_features(spark: SparkSession, docs: DataFrame, text_col: str,
                       keep: list[str], min_df: int = DEFAULT_MIN_DF,
                       max_size: int = DEFAULT_VOCABULARY_SIZE) -> DocumentFeatures:
     """Tokens and TF-IDF vectors for every row of ``docs`` (one row, one document)."""
-    tokenized = spread(spark, docs).select(*keep, review_tokens(text_col).alias("tokens"))
+    tokenized = ensure_parallelism(docs).select(*keep, review_tokens(text_col).alias("tokens"))
     tokenized = materialize(tokenized, spark, "tokens")
     vocabulary = build_vocabulary(spark, term_statistics(tokenized), min_df, max_size)
     vectors = tfidf_vectors(spark, tokenized, vocabulary).vectors
