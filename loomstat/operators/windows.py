@@ -39,7 +39,7 @@ def window_distinct_keys(counts: DataFrame) -> DataFrame:
 
 
 def window_distinct_keys_approx(events: DataFrame, time_col: str, key_col: str, size: str,
-                                slide: str, rsd: float = 0.01) -> DataFrame:
+                                slide: str, rsd: float = 0.02) -> DataFrame:
     """Per window, an estimate of the number of distinct keys (HyperLogLog++).
 
     Each window keeps a fixed-size sketch per task instead of its key set, so the memory per

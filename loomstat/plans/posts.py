@@ -150,7 +150,7 @@ def hashtag_window_distinct(posts: DataFrame) -> DataFrame:
 
 
 def hashtag_window_distinct_approx(posts: DataFrame, size: str = LONG_WINDOW[0],
-                                   slide: str = LONG_WINDOW[1], rsd: float = 0.01) -> DataFrame:
+                                   slide: str = LONG_WINDOW[1], rsd: float = 0.02) -> DataFrame:
     """Approximate distinct tags per window, without holding each window's tag set."""
     return window_distinct_keys_approx(tag_occurrences(posts), TIME_COL, "tag", size, slide, rsd)
 

@@ -46,7 +46,9 @@ def document_features(spark: SparkSession, docs: DataFrame, text_col: str,
     tokenized = materialize(tokenized, spark, "tokens")
     vocabulary = build_vocabulary(spark, term_statistics(tokenized), min_df, max_size)
     vectors = tfidf_vectors(spark, tokenized, vocabulary).vectors
-    return DocumentFeatures(documents=materialize(vectors, spark, "tfidf"), vocabulary=vocabulary)
+    # Small written tables are read back as few tasks; iterative fits need every core.
+    documents = ensure_parallelism(materialize(vectors, spark, "tfidf"))
+    return DocumentFeatures(documents=documents, vocabulary=vocabulary)
 
 
 def cluster_documents(spark: SparkSession, docs: DataFrame, text_col: str, keep: list[str],

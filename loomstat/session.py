@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app_name: str = "loomstat",
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session with adaptive execution on and the web UI off."""
+    """Return a session with adaptive execution on, stream state kept in RocksDB (off the
+    JVM heap, checkpointed incrementally) and the web UI off."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -24,6 +25,8 @@ def build_session(master: str | None = None, app_name: str = "loomstat",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
