@@ -18,7 +18,8 @@ from loomstat.functions.text import review_tokens, token_text
 from loomstat.models.clustering import assign_clusters, cluster_sizes, fit_bisecting_kmeans
 from loomstat.models.topics import fit_lda, topic_mixtures, topic_terms
 from loomstat.operators.features import (DEFAULT_MIN_DF, DEFAULT_VOCABULARY_SIZE,
-                                         build_vocabulary, term_statistics, tfidf_vectors)
+                                         build_vocabulary, idf_table, term_statistics,
+                                         tfidf_vectors)
 from loomstat.operators.partitioning import ensure_parallelism
 from loomstat.operators.rank import top_k_per_group
 from loomstat.plans.wine import complete_rows
@@ -51,17 +52,50 @@ def document_features(spark: SparkSession, docs: DataFrame, text_col: str,
     return DocumentFeatures(documents=documents, vocabulary=vocabulary)
 
 
+@dataclass
+class Clustering:
+    """Documents with their cluster ``prediction``, and the features they were fitted on."""
+
+    assigned: DataFrame
+    features: DocumentFeatures
+
+
+def fit_document_clusters(spark: SparkSession, docs: DataFrame, text_col: str, keep: list[str],
+                          k: int = 3, seed: int = 4, max_iter: int = 20) -> Clustering:
+    feats = document_features(spark, docs, text_col, keep)
+    model = fit_bisecting_kmeans(feats.documents, k=k, seed=seed, max_iter=max_iter)
+    return Clustering(assigned=assign_clusters(model, feats.documents).drop("features"),
+                      features=feats)
+
+
 def cluster_documents(spark: SparkSession, docs: DataFrame, text_col: str, keep: list[str],
                       k: int = 3, seed: int = 4, max_iter: int = 20) -> DataFrame:
     """Every document with its tokens and integer cluster ``prediction``."""
-    feats = document_features(spark, docs, text_col, keep)
-    model = fit_bisecting_kmeans(feats.documents, k=k, seed=seed, max_iter=max_iter)
-    return assign_clusters(model, feats.documents).drop("features")
+    return fit_document_clusters(spark, docs, text_col, keep, k, seed, max_iter).assigned
+
+
+def cluster_top_terms(clustering: Clustering, n_docs, n_terms: int = 20) -> DataFrame:
+    """The terms with the highest mean TF-IDF weight over each cluster's members.
+
+    Each token occurrence contributes its term's idf; sums per (cluster, term) are combined
+    per task before the shuffle, and the size-capped idf table is broadcast.
+    Columns: prediction, rank (1-based), term, mean_weight.
+    """
+    idf = F.broadcast(idf_table(clustering.features.vocabulary, n_docs).select("term", "idf"))
+    assigned = clustering.assigned
+    sizes = assigned.groupBy("prediction").agg(F.count(F.lit(1)).alias("_members"))
+    occ = assigned.select("prediction", F.explode("tokens").alias("term")).join(idf, "term")
+    sums = occ.groupBy("prediction", "term").agg(F.sum("idf").alias("_weight"))
+    top = top_k_per_group(sums, "prediction", "_weight", n_terms, tie_break="term",
+                          rank_col="rank")
+    return (top.join(sizes, "prediction")
+            .select("prediction", F.col("rank").cast("int").alias("rank"), "term",
+                    (F.col("_weight") / F.col("_members")).alias("mean_weight")))
 
 
 # Wine descriptions -------------------------------------------------------------------
 
-WINE_KEEP = ["id", "variety", "points", "price"]
+WINE_KEEP = ["id", "country", "variety", "points", "price"]
 
 
 def wine_clusters(spark: SparkSession, reviews: DataFrame) -> DataFrame:
@@ -75,6 +109,16 @@ def wine_cluster_sizes(spark: SparkSession, reviews: DataFrame) -> DataFrame:
     return cluster_sizes(wine_clusters(spark, reviews))
 
 
+def wine_clusters_by_country(spark: SparkSession, reviews: DataFrame) -> DataFrame:
+    """Members of each cluster per country, with the country's share of the cluster:
+    whether description styles follow origin. Columns: prediction, country, n, share."""
+    counts = (wine_clusters(spark, reviews).groupBy("prediction", "country")
+              .agg(F.count(F.lit(1)).alias("n")))
+    totals = counts.groupBy("prediction").agg(F.sum("n").alias("_size"))
+    return (counts.join(totals, "prediction")
+            .select("prediction", "country", "n", (F.col("n") / F.col("_size")).alias("share")))
+
+
 def wine_cluster_samples(spark: SparkSession, reviews: DataFrame,
                          per_cluster: int = SAMPLES_PER_CLUSTER) -> DataFrame:
     """Up to ``per_cluster`` members of each cluster: tokens, variety, points, price."""
@@ -102,6 +146,15 @@ def review_cluster_sizes(spark: SparkSession, reviews: DataFrame) -> DataFrame:
     return cluster_sizes(review_clusters(spark, reviews))
 
 
+def review_cluster_top_terms(spark: SparkSession, reviews: DataFrame,
+                             n_terms: int = 20) -> DataFrame:
+    """The ``n_terms`` most characteristic terms of each review cluster."""
+    docs = review_documents(reviews)
+    clustering = fit_document_clusters(spark, docs, "review_body", REVIEW_KEEP)
+    n_docs = docs.agg(F.count(F.lit(1))).scalar()
+    return cluster_top_terms(clustering, n_docs, n_terms)
+
+
 def export_review_clusters(spark: SparkSession, reviews: DataFrame, out_path: str) -> DataFrame:
     """Cluster review bodies and write ``out_path/clustersummary`` (prediction, count) and
     ``out_path/members/prediction=<id>`` (token text, prediction) as header-less CSV.
@@ -155,5 +208,13 @@ def review_cluster_sizes_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_cluster_sizes(spark, read_table(spark, base_dir, "product_reviews"))
 
 
+def review_cluster_top_terms_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review_cluster_top_terms(spark, read_table(spark, base_dir, "product_reviews"))
+
+
+def wine_clusters_by_country_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wine_clusters_by_country(spark, read_table(spark, base_dir, "wine_reviews"))
+
+
 def review_topic_mixtures_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_topic_mixtures(spark, read_table(spark, base_dir, "product_reviews"))

@@ -137,3 +137,23 @@ def test_small_grid_search_picks_best(spark, calls):
         by_setting.setdefault((r.reg_param, r.max_iter), set()).add(r.avg_auc)
     assert all(len(v) == 1 for v in by_setting.values())
     assert result.best_avg_auc > 0.6
+
+
+def test_cluster_top_terms_and_country_shares(spark, sf_dir):
+    reviews = spark.read.parquet(f"{sf_dir}/product_reviews.parquet")
+    terms = text_models.review_cluster_top_terms(spark, reviews, n_terms=5).collect()
+    by_cluster = {}
+    for r in terms:
+        by_cluster.setdefault(r.prediction, []).append(r)
+    for rows in by_cluster.values():
+        rows.sort(key=lambda r: r.rank)
+        assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+        assert all(a.mean_weight >= b.mean_weight for a, b in zip(rows, rows[1:]))
+    wine = spark.read.parquet(f"{sf_dir}/wine_reviews.parquet")
+    shares = text_models.wine_clusters_by_country(spark, wine).collect()
+    totals = {}
+    for r in shares:
+        totals[r.prediction] = totals.get(r.prediction, 0.0) + r.share
+    assert all(abs(v - 1.0) < 1e-9 for v in totals.values())
+    kept = wine.where("id is not null and country is not null and description is not null").count()
+    assert sum(r.n for r in shares) == kept
