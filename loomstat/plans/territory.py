@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstat.operators.aggregate import group_count, group_mean
 from loomstat.sources.delimited import Field, scan_positional
 from loomstat.sources.tables import read_table
 
@@ -50,16 +51,14 @@ def region_and_population(sheet: DataFrame, region_field: int = REGION_FIELD,
 
 def count_per_region(sheet: DataFrame) -> DataFrame:
     """Territories per region, largest region first (ties by region)."""
-    fields = region_and_population(sheet)
-    return (fields.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.col("n").desc(), F.col("region").asc()))
+    counts = group_count(region_and_population(sheet), "region")
+    return counts.orderBy(F.col("n").desc(), F.col("region").asc())
 
 
 def mean_population_per_region(sheet: DataFrame) -> DataFrame:
     """Arithmetic mean population per region label, ordered by region."""
-    fields = region_and_population(sheet)
-    return (fields.groupBy("region").agg(F.avg("population").alias("mean_population"))
-            .orderBy(F.col("region").asc_nulls_first()))
+    means = group_mean(region_and_population(sheet), "region", "population", "mean_population")
+    return means.orderBy(F.col("region").asc_nulls_first())
 
 
 def region_summary(sheet: DataFrame) -> DataFrame:

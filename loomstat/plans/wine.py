@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loomstat.operators.aggregate import filter_not_null
+from loomstat.operators.aggregate import filter_not_null, group_count
 from loomstat.sources.delimited import scan_csv_with_schema
 from loomstat.sources.tables import read_table
 
@@ -72,7 +72,7 @@ def us_sample(spark: SparkSession, reviews: DataFrame, n: int = 5, country: str
 def count_per_country(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Reviews per country (null is a group), ordered ascending with null first and again
     descending with null last. Both orderings sort the same small aggregated result."""
-    counts = reviews.groupBy("country").agg(F.count(F.lit(1)).alias("n"))
+    counts = group_count(reviews, "country")
     ascending = counts.orderBy(F.col("country").asc_nulls_first())
     descending = counts.orderBy(F.col("country").desc_nulls_last())
     return ascending, descending
