@@ -18,11 +18,14 @@ DEFAULT_MIN_DF = 2
 DEFAULT_VOCABULARY_SIZE = 262_144
 
 
-def term_statistics(tokenized: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+def term_statistics(tokenized: DataFrame, tokens_col: str = "tokens",
+                    count_documents: bool = False) -> DataFrame:
     """Per term: ``tf`` (occurrences over all documents) and ``df`` (documents holding it).
 
     One pass and one shuffle: each document emits one (term, 1, 0) per token and one
     (term, 0, 1) per distinct token, and both sums are combined per task before the shuffle.
+    With ``count_documents`` each document also emits (null, 0, 1), so the row with a null
+    term carries the number of documents, from the same pass over the text.
     """
     tokens = F.col(tokens_col)
     per_token = F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("tf"),
@@ -30,7 +33,11 @@ def term_statistics(tokenized: DataFrame, tokens_col: str = "tokens") -> DataFra
     per_doc = F.transform(F.array_distinct(tokens),
                           lambda t: F.struct(t.alias("term"), F.lit(0).alias("tf"),
                                              F.lit(1).alias("df")))
-    events = tokenized.select(F.explode(F.concat(per_token, per_doc)).alias("e")).select("e.*")
+    parts = [per_token, per_doc]
+    if count_documents:
+        parts.append(F.array(F.struct(F.lit(None).cast("string").alias("term"),
+                                      F.lit(0).alias("tf"), F.lit(1).alias("df"))))
+    events = tokenized.select(F.explode(F.concat(*parts)).alias("e")).select("e.*")
     return (events.groupBy("term")
             .agg(F.sum("tf").cast("bigint").alias("tf"), F.sum("df").cast("bigint").alias("df")))
 
@@ -62,6 +69,10 @@ def build_vocabulary(spark: SparkSession, stats: DataFrame, min_df: int = DEFAUL
     since it feeds several joins.
     """
     qualified = materialize(stats.where(F.col("df") >= min_df), spark, "qualified_terms")
+    return _index_vocabulary(spark, qualified, max_size)
+
+
+def _index_vocabulary(spark: SparkSession, qualified: DataFrame, max_size: int) -> DataFrame:
     cutoff = _tf_cutoff(qualified, max_size)
     if cutoff is not None:
         qualified = (qualified.where(F.col("tf") >= cutoff)
@@ -72,6 +83,31 @@ def build_vocabulary(spark: SparkSession, stats: DataFrame, min_df: int = DEFAUL
     return materialize(vocab, spark, "vocabulary")
 
 
+@dataclass
+class Corpus:
+    """A fitted vocabulary and the number of documents it was counted over."""
+
+    vocabulary: DataFrame
+    n_docs: int
+
+
+def fit_vocabulary(spark: SparkSession, tokenized: DataFrame, tokens_col: str = "tokens",
+                   min_df: int = DEFAULT_MIN_DF,
+                   max_size: int = DEFAULT_VOCABULARY_SIZE) -> Corpus:
+    """Vocabulary (as ``build_vocabulary``) and document count from one pass over the tokens.
+
+    The qualifying terms and the document-count row are written together, so IDF weights
+    need no second scan of the text.
+    """
+    stats = term_statistics(tokenized, tokens_col, count_documents=True)
+    kept = stats.where((F.col("df") >= min_df) | F.col("term").isNull())
+    qualified = materialize(kept, spark, "qualified_terms")
+    counted = qualified.where(F.col("term").isNull()).select("df").first()
+    n_docs = int(counted.df) if counted else 0
+    vocabulary = _index_vocabulary(spark, qualified.where(F.col("term").isNotNull()), max_size)
+    return Corpus(vocabulary=vocabulary, n_docs=n_docs)
+
+
 def idf_table(vocabulary: DataFrame, n_docs) -> DataFrame:
     """``idf = ln((N + 1) / (df + 1))`` per vocabulary term; ``n_docs`` is a number or a
     scalar column (for example a ``count`` subquery)."""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.text import (STOP_WORDS_ENGLISH, WORD_PATTERN, bigrams,
                                      remove_stop_words, review_tokens, words)
-from loomstat.operators.features import (DEFAULT_MIN_DF, DEFAULT_VOCABULARY_SIZE,
-                                         build_vocabulary, idf_table, term_counts_long,
+from loomstat.operators.features import (DEFAULT_MIN_DF, DEFAULT_VOCABULARY_SIZE, Corpus,
+                                         fit_vocabulary, idf_table, term_counts_long,
                                          term_statistics, tfidf_long)
 from loomstat.operators.partitioning import ensure_parallelism
 from loomstat.operators.rank import top_k, top_k_per_group
@@ -138,17 +138,21 @@ def review_token_counts(reviews: DataFrame) -> DataFrame:
                                                F.size("tokens").cast("int").alias("n_tokens"))
 
 
+def review_corpus(spark: SparkSession, reviews: DataFrame, min_df: int = DEFAULT_MIN_DF,
+                  max_size: int = DEFAULT_VOCABULARY_SIZE) -> Corpus:
+    """Vocabulary and document count over every review row with a body (repeats included)."""
+    return fit_vocabulary(spark, tokenize(with_body(reviews)), min_df=min_df, max_size=max_size)
+
+
 def review_vocabulary(spark: SparkSession, reviews: DataFrame, min_df: int = DEFAULT_MIN_DF,
                       max_size: int = DEFAULT_VOCABULARY_SIZE) -> DataFrame:
     """Terms in at least ``min_df`` review documents, indexed by descending total frequency."""
-    stats = term_statistics(tokenize(with_body(reviews)))
-    return build_vocabulary(spark, stats, min_df=min_df, max_size=max_size)
+    return review_corpus(spark, reviews, min_df, max_size).vocabulary
 
 
-def review_term_idf(vocabulary: DataFrame, reviews: DataFrame) -> DataFrame:
+def review_term_idf(corpus: Corpus) -> DataFrame:
     """term, df, idf over all documents (repeats and documents without terms included)."""
-    n_docs = with_body(reviews).agg(F.count(F.lit(1))).scalar()
-    return idf_table(vocabulary, n_docs).select("term", "df", "idf")
+    return idf_table(corpus.vocabulary, corpus.n_docs).select("term", "df", "idf")
 
 
 def review_term_counts(vocabulary: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -156,11 +160,10 @@ def review_term_counts(vocabulary: DataFrame, reviews: DataFrame) -> DataFrame:
     return term_counts_long(review_tokens_table(reviews), vocabulary, "review_id")
 
 
-def review_tfidf(vocabulary: DataFrame, reviews: DataFrame) -> DataFrame:
+def review_tfidf(corpus: Corpus, reviews: DataFrame) -> DataFrame:
     """review_id, term, weight = count × idf, unnormalised."""
-    n_docs = with_body(reviews).agg(F.count(F.lit(1))).scalar()
-    counts = review_term_counts(vocabulary, reviews)
-    return tfidf_long(counts, idf_table(vocabulary, n_docs), "review_id")
+    counts = review_term_counts(corpus.vocabulary, reviews)
+    return tfidf_long(counts, idf_table(corpus.vocabulary, corpus.n_docs), "review_id")
 
 
 def top_bigrams(reviews: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -225,8 +228,7 @@ def review_vocabulary_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_term_idf_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    reviews = _reviews(spark, base_dir)
-    return review_term_idf(review_vocabulary(spark, reviews), reviews)
+    return review_term_idf(review_corpus(spark, _reviews(spark, base_dir)))
 
 
 def review_term_counts_from(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,7 +239,7 @@ def review_term_counts_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_tfidf_from(spark: SparkSession, base_dir: str) -> DataFrame:
     reviews = _reviews(spark, base_dir)
-    return review_tfidf(review_vocabulary(spark, reviews), reviews).select(
+    return review_tfidf(review_corpus(spark, reviews), reviews).select(
         "review_id", "term", "weight")
 
 

@@ -18,8 +18,7 @@ from loomstat.functions.text import review_tokens, token_text
 from loomstat.models.clustering import assign_clusters, cluster_sizes, fit_bisecting_kmeans
 from loomstat.models.topics import fit_lda, topic_mixtures, topic_terms
 from loomstat.operators.features import (DEFAULT_MIN_DF, DEFAULT_VOCABULARY_SIZE,
-                                         build_vocabulary, idf_table, term_statistics,
-                                         tfidf_vectors)
+                                         fit_vocabulary, idf_table, tfidf_vectors)
 from loomstat.operators.partitioning import ensure_parallelism
 from loomstat.operators.rank import top_k_per_group
 from loomstat.plans.wine import complete_rows
@@ -33,10 +32,12 @@ TOPIC_TERMS = 20
 
 @dataclass
 class DocumentFeatures:
-    """Tokenised documents with TF-IDF ``features`` and the vocabulary behind them."""
+    """Tokenised documents with TF-IDF ``features``, the vocabulary behind them and the
+    number of documents."""
 
     documents: DataFrame
     vocabulary: DataFrame
+    n_docs: int
 
 
 def document_features(spark: SparkSession, docs: DataFrame, text_col: str,
@@ -45,11 +46,12 @@ def document_features(spark: SparkSession, docs: DataFrame, text_col: str,
     """Tokens and TF-IDF vectors for every row of ``docs`` (one row, one document)."""
     tokenized = ensure_parallelism(docs).select(*keep, review_tokens(text_col).alias("tokens"))
     tokenized = materialize(tokenized, spark, "tokens")
-    vocabulary = build_vocabulary(spark, term_statistics(tokenized), min_df, max_size)
-    vectors = tfidf_vectors(spark, tokenized, vocabulary).vectors
+    corpus = fit_vocabulary(spark, tokenized, min_df=min_df, max_size=max_size)
+    vectors = tfidf_vectors(spark, tokenized, corpus.vocabulary).vectors
     # Small written tables are read back as few tasks; iterative fits need every core.
     documents = ensure_parallelism(materialize(vectors, spark, "tfidf"))
-    return DocumentFeatures(documents=documents, vocabulary=vocabulary)
+    return DocumentFeatures(documents=documents, vocabulary=corpus.vocabulary,
+                            n_docs=corpus.n_docs)
 
 
 @dataclass
@@ -74,14 +76,15 @@ def cluster_documents(spark: SparkSession, docs: DataFrame, text_col: str, keep:
     return fit_document_clusters(spark, docs, text_col, keep, k, seed, max_iter).assigned
 
 
-def cluster_top_terms(clustering: Clustering, n_docs, n_terms: int = 20) -> DataFrame:
+def cluster_top_terms(clustering: Clustering, n_terms: int = 20) -> DataFrame:
     """The terms with the highest mean TF-IDF weight over each cluster's members.
 
     Each token occurrence contributes its term's idf; sums per (cluster, term) are combined
     per task before the shuffle, and the size-capped idf table is broadcast.
     Columns: prediction, rank (1-based), term, mean_weight.
     """
-    idf = F.broadcast(idf_table(clustering.features.vocabulary, n_docs).select("term", "idf"))
+    feats = clustering.features
+    idf = F.broadcast(idf_table(feats.vocabulary, feats.n_docs).select("term", "idf"))
     assigned = clustering.assigned
     sizes = assigned.groupBy("prediction").agg(F.count(F.lit(1)).alias("_members"))
     occ = assigned.select("prediction", F.explode("tokens").alias("term")).join(idf, "term")
@@ -149,10 +152,9 @@ def review_cluster_sizes(spark: SparkSession, reviews: DataFrame) -> DataFrame:
 def review_cluster_top_terms(spark: SparkSession, reviews: DataFrame,
                              n_terms: int = 20) -> DataFrame:
     """The ``n_terms`` most characteristic terms of each review cluster."""
-    docs = review_documents(reviews)
-    clustering = fit_document_clusters(spark, docs, "review_body", REVIEW_KEEP)
-    n_docs = docs.agg(F.count(F.lit(1))).scalar()
-    return cluster_top_terms(clustering, n_docs, n_terms)
+    clustering = fit_document_clusters(spark, review_documents(reviews), "review_body",
+                                       REVIEW_KEEP)
+    return cluster_top_terms(clustering, n_terms)
 
 
 def export_review_clusters(spark: SparkSession, reviews: DataFrame, out_path: str) -> DataFrame:
