@@ -24,12 +24,17 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
-def preview_batch(df: DataFrame, batch_id: int, n: int = 10) -> list:
-    """The first ``n`` records of a micro-batch, logged and returned."""
+def preview_batch(df: DataFrame, batch_id: int, n: int = 10, echo: bool = True) -> list:
+    """The first ``n`` records of a micro-batch: printed (when ``echo``), logged and
+    returned. Only those ``n`` rows reach the driver."""
     rows = df.limit(n).collect()
     log.info("batch %d: first %d records", batch_id, len(rows))
+    if echo:
+        print(f"-------- batch {batch_id} --------")
     for row in rows:
         log.info("  %s", row)
+        if echo:
+            print(row)
     return rows
 
 
