@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomstat.operators.aggregate import filter_not_null, group_count
+from loomstat.operators.sql import sql_over_views
 from loomstat.sources.delimited import scan_csv_with_schema
 from loomstat.sources.tables import read_table
 
@@ -65,8 +66,8 @@ def us_sample(spark: SparkSession, reviews: DataFrame, n: int = 5, country: str
 
     The limit has no order: Spark stops scanning once ``n`` rows are found.
     """
-    reviews.createOrReplaceTempView(view)
-    return spark.sql(US_SAMPLE_QUERY.format(view=view), args={"country": country, "n": n})
+    return sql_over_views(spark, {view: reviews}, US_SAMPLE_QUERY.format(view=view),
+                          {"country": country, "n": n})
 
 
 def count_per_country(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:

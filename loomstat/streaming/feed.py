@@ -21,11 +21,10 @@ POST_SCHEMA = T.StructType([
 ])
 
 
-def read_post_feed(spark: SparkSession, feed_path: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files arriving in ``feed_path`` with the declared schema.
-
-    Files are taken oldest first, ``files_per_batch`` per micro-batch.
-    """
-    return (spark.readStream.schema(POST_SCHEMA)
+def read_post_feed(spark: SparkSession, feed_path: str, files_per_batch: int = 1,
+                   file_format: str = "parquet") -> DataFrame:
+    """Stream the files arriving in ``feed_path`` (Parquet or JSON lines) with the declared
+    schema. Files are taken oldest first, ``files_per_batch`` per micro-batch."""
+    return (spark.readStream.schema(POST_SCHEMA).format(file_format)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(feed_path))
+            .load(feed_path))

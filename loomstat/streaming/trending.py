@@ -65,9 +65,11 @@ def rank_windows(window_counts: DataFrame, seconds: int, k: int = TOP_K) -> Data
 def start_trending_reports(spark: SparkSession, feed_path: str, out: ReportOutput,
                            box: BoundingBox | None = None, flatten: bool = False,
                            trigger: dict | None = None, k: int = TOP_K,
-                           lateness: str = ALLOWED_LATENESS) -> list[StreamingQuery]:
+                           lateness: str = ALLOWED_LATENESS,
+                           file_format: str = "parquet") -> list[StreamingQuery]:
     """Start both window reports from one post stream; returns the running queries."""
-    tags = tag_stream(read_post_feed(spark, feed_path), box, flatten, lateness)
+    posts = read_post_feed(spark, feed_path, file_format=file_format)
+    tags = tag_stream(posts, box, flatten, lateness)
     queries = []
     for size, slide, seconds in REPORTS:
         counts = window_key_counts(tags, "created_at", "tag", size, slide)

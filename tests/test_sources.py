@@ -98,3 +98,19 @@ def test_csv_sinks_round_trip(spark, workdir):
     assert sorted(tuple(r) for r in zero.collect()) == [("[a, b c]", 0), ("[x]", 0)]
     with pytest.raises(Exception):
         write_csv(df, os.path.join(workdir, "flat"))
+
+
+def test_json_feed_reads_with_declared_schema(spark, workdir):
+    from loomstat.streaming.feed import read_post_feed
+    from loomstat.streaming.posts import StreamOutput, read_post_texts, run_to_end, start_post_text_stream
+    feed = os.path.join(workdir, "feed")
+    os.makedirs(feed)
+    # made-up posts
+    _write(os.path.join(feed, "a.json"),
+           b'{"post_id": 1, "created_at": "2026-03-14T08:00:00Z", "text": "#a\\tb"}\n'
+           b'{"post_id": 2, "created_at": "2026-03-14T08:00:01Z", "text": "x"}\n')
+    stream = read_post_feed(spark, feed, file_format="json")
+    assert stream.isStreaming and stream.schema["post_id"].dataType.simpleString() == "bigint"
+    out = StreamOutput(os.path.join(workdir, "out"))
+    run_to_end(start_post_text_stream(spark, feed, out, file_format="json"))
+    assert sorted(tuple(r) for r in read_post_texts(spark, out).collect()) == [(1, "#a\tb"), (2, "x")]
