@@ -11,11 +11,11 @@ from dataclasses import dataclass, field
 from typing import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,10 +97,12 @@ class GridAxes:
 
 @dataclass
 class TuningResult:
+    """Grid metrics, the best setting and its model refitted on all training rows."""
+
     grid: DataFrame
     best: dict
     best_avg_auc: float
-    model: CrossValidatorModel = field(repr=False)
+    best_model: LogisticRegressionModel = field(repr=False)
 
 
 GRID_SCHEMA = ("reg_param double, elastic_net double, tol double, max_iter int, "
@@ -145,4 +147,29 @@ def tune_logistic_regression(spark: SparkSession, train: DataFrame, label_col: s
             "tol": float(best_values["tol"]), "max_iter": int(best_values["maxIter"]),
             "threshold": 0.5 if 0.5 in axes.threshold else float(axes.threshold[0])}
     return TuningResult(grid=spark.createDataFrame(rows, GRID_SCHEMA), best=best,
-                        best_avg_auc=float(model.avgMetrics[best_i]), model=model)
+                        best_avg_auc=float(model.avgMetrics[best_i]),
+                        best_model=model.bestModel)
+
+
+BEST_SCHEMA = ("reg_param double, elastic_net double, tol double, max_iter int, "
+               "threshold double, avg_auc double")
+
+
+def save_tuning(spark: SparkSession, result: TuningResult, path: str) -> None:
+    """Write the grid metrics, the refitted best model and the best setting under ``path``.
+    The best setting is written last, so its folder marks a complete save."""
+    result.grid.write.parquet(f"{path}/grid")
+    result.best_model.write().save(f"{path}/best_model")
+    b = result.best
+    spark.createDataFrame([(b["reg_param"], b["elastic_net"], b["tol"], b["max_iter"],
+                            b["threshold"], result.best_avg_auc)], BEST_SCHEMA
+                          ).coalesce(1).write.parquet(f"{path}/best")
+
+
+def load_tuning(spark: SparkSession, path: str) -> TuningResult:
+    """Read a search written by ``save_tuning``."""
+    row = spark.read.parquet(f"{path}/best").first()
+    best = {k: row[k] for k in ("reg_param", "elastic_net", "tol", "max_iter", "threshold")}
+    return TuningResult(grid=spark.read.parquet(f"{path}/grid"), best=best,
+                        best_avg_auc=row["avg_auc"],
+                        best_model=LogisticRegressionModel.load(f"{path}/best_model"))

@@ -9,6 +9,8 @@ before the split, so the test part has no unseen category.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.models.classification import (GridAxes, TuningResult, area_under_roc,
-                                            feature_pipeline, score_columns, sized_for_training,
-                                            split_label, tune_logistic_regression)
+                                            feature_pipeline, load_tuning, save_tuning,
+                                            score_columns, sized_for_training, split_label,
+                                            tune_logistic_regression)
 from loomstat.operators.aggregate import filter_not_null
 from loomstat.operators.categorical import category_indexes
-from loomstat.sources.tables import read_table
+from loomstat.session import checkpoint_root, child_folders, path_exists, path_fingerprint
+from loomstat.sources.tables import read_table, table_path
 
 TABLE = "bank_contacts"
 KEY = "contact_id"
@@ -162,7 +166,7 @@ def bank_grid_metrics(spark: SparkSession, calls: DataFrame) -> DataFrame:
 
 
 def best_setting_row(spark: SparkSession, prepared: Prepared, result: TuningResult) -> DataFrame:
-    test_auc = area_under_roc(result.model.bestModel.transform(prepared.test), "rawPrediction", LABEL)
+    test_auc = area_under_roc(result.best_model.transform(prepared.test), "rawPrediction", LABEL)
     b = result.best
     return spark.createDataFrame(
         [(b["reg_param"], b["elastic_net"], b["tol"], b["max_iter"], b["threshold"],
@@ -184,7 +188,7 @@ def bank_tuned_auc(spark: SparkSession, calls: DataFrame, axes: GridAxes = GridA
     before = area_under_roc(fit_baseline(prepared.train).transform(prepared.test),
                             "rawPrediction", LABEL)
     result = tune(spark, prepared, axes)
-    after = area_under_roc(result.model.bestModel.transform(prepared.test), "rawPrediction", LABEL)
+    after = area_under_roc(result.best_model.transform(prepared.test), "rawPrediction", LABEL)
     return spark.createDataFrame([(before, after)], "auc_before double, auc_after double")
 
 
@@ -221,14 +225,43 @@ def score_auc_from(spark: SparkSession, base_dir: str) -> DataFrame:
 _SEARCHES: dict[tuple[int, str], tuple[Prepared, TuningResult]] = {}
 
 
+def dataset_key(spark: SparkSession, base_dir: str) -> str:
+    """Identity of the calls table: its path, size and modification time."""
+    return path_fingerprint(spark, table_path(base_dir, TABLE))
+
+
+def _saved_search_root(spark: SparkSession, key: str) -> str:
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:20]
+    return f"{checkpoint_root(spark)}/loomstat/bank_searches/{digest}"
+
+
+def _load_saved_search(spark: SparkSession, root: str) -> TuningResult | None:
+    for attempt in sorted(child_folders(spark, root)):
+        if path_exists(spark, f"{attempt}/best/_SUCCESS"):
+            return load_tuning(spark, attempt)
+    return None
+
+
 def search_once(spark: SparkSession, calls: DataFrame, dataset_key: str,
                 axes: GridAxes = GridAxes()) -> tuple[Prepared, TuningResult]:
-    """Run (or reuse) the grid search for the dataset identified by ``dataset_key``."""
-    key = (id(spark), f"{dataset_key}|{axes}")
-    if key not in _SEARCHES:
+    """Run the grid search for the dataset identified by ``dataset_key``, or reuse it.
+
+    A finished search is kept in memory for this session and saved (grid metrics, best
+    setting and the refitted best model) under the checkpoint folder, keyed by the dataset
+    identity, the grid and the seed; a later run on the same data loads it instead of
+    fitting the grid again.
+    """
+    key = f"{dataset_key}|{axes}|{SPLIT_SEED}"
+    memo = (id(spark), key)
+    if memo not in _SEARCHES:
         prepared = prepare(calls)
-        _SEARCHES[key] = (prepared, tune(spark, prepared, axes))
-    return _SEARCHES[key]
+        root = _saved_search_root(spark, key)
+        result = _load_saved_search(spark, root)
+        if result is None:
+            result = tune(spark, prepared, axes)
+            save_tuning(spark, result, f"{root}/attempt-{uuid.uuid4().hex[:12]}")
+        _SEARCHES[memo] = (prepared, result)
+    return _SEARCHES[memo]
 
 
 def tuned_auc_for(spark: SparkSession, calls: DataFrame, dataset_key: str) -> DataFrame:
@@ -236,14 +269,14 @@ def tuned_auc_for(spark: SparkSession, calls: DataFrame, dataset_key: str) -> Da
     prepared, result = search_once(spark, calls, dataset_key)
     before = area_under_roc(fit_baseline(prepared.train).transform(prepared.test),
                             "rawPrediction", LABEL)
-    after = area_under_roc(result.model.bestModel.transform(prepared.test), "rawPrediction", LABEL)
+    after = area_under_roc(result.best_model.transform(prepared.test), "rawPrediction", LABEL)
     return spark.createDataFrame([(before, after)], "auc_before double, auc_after double")
 
 
 def grid_metrics_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    return search_once(spark, _calls(spark, base_dir), base_dir)[1].grid
+    return search_once(spark, _calls(spark, base_dir), dataset_key(spark, base_dir))[1].grid
 
 
 def best_setting_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepared, result = search_once(spark, _calls(spark, base_dir), base_dir)
+    prepared, result = search_once(spark, _calls(spark, base_dir), dataset_key(spark, base_dir))
     return best_setting_row(spark, prepared, result)
