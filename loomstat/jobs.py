@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "hashtag-window-distinct-approx": posts.hashtag_window_distinct_approx_from,
     "hashtag-totals": posts.hashtag_totals_from,
     "hashtag-top": posts.hashtag_top_from,
+    "hashtag-top-approx": posts.hashtag_top_approx_from,
     "bank-category-indexes": bank.category_indexes_from,
     "bank-one-hot": bank.one_hot_from,
     "bank-feature-vectors": bank.feature_vectors_from,

@@ -8,6 +8,10 @@ included, as it would in the streaming reports (``loomstat.streaming.trending``)
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import partial
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,8 @@ TIME_COL = "created_at"
 LONG_WINDOW = ("60 seconds", "10 seconds", 60)
 SHORT_WINDOW = ("10 seconds", "2 seconds", 10)
 TOP_K = 20
+# Tags each task keeps in its summary for the approximate top list (error <= T / this).
+HEAVY_HITTER_COUNTERS = 2000
 
 POST_TEXT_COLUMNS = ["post_id", "received_at", "lat", "lon", "place_name", "place_lat",
                      "place_lon"]
@@ -176,6 +182,31 @@ def hashtag_top(posts: DataFrame, k: int = TOP_K) -> DataFrame:
     return top_k(counts, "n_approx", k, tie_break="tag")
 
 
+def hashtag_top_approx(posts: DataFrame, k: int = TOP_K,
+                       counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+    """Approximate ``k`` most frequent tags of the whole feed with approximate counts.
+
+    Each task counts its own tags and keeps only its ``counters`` most frequent ones; the
+    summaries are merged by one small shuffle and summed. A tag dropped by a task had at
+    most (task rows / counters) occurrences there, so every count is low by at most
+    T / counters overall (T the number of tag occurrences), and the shuffle carries at most
+    ``counters`` rows per task however many distinct tags the feed holds.
+    """
+    summaries = tag_occurrences(posts, keep=()).mapInPandas(
+        partial(_frequent_tags, counters=counters), "tag string, n long")
+    merged = summaries.groupBy("tag").agg(F.sum("n").alias("n_approx"))
+    return top_k(merged, "n_approx", k, tie_break="tag")
+
+
+def _frequent_tags(batches, counters: int):
+    counts: Counter = Counter()
+    for batch in batches:
+        counts.update(batch["tag"].value_counts().to_dict())
+    top = counts.most_common(counters)
+    yield pd.DataFrame({"tag": [t for t, _ in top], "n": [int(n) for _, n in top]},
+                       columns=["tag", "n"])
+
+
 def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, TABLE)
 
@@ -222,3 +253,7 @@ def hashtag_totals_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hashtag_top_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return hashtag_top(_posts(spark, base_dir))
+
+
+def hashtag_top_approx_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hashtag_top_approx(_posts(spark, base_dir))

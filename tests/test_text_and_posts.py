@@ -100,3 +100,21 @@ def test_top_tags_match_exact_counts(spark, sf_dir):
     twentieth = sorted(totals.values(), reverse=True)[19]
     for r in top:
         assert r.n_approx == totals[r.tag] and totals[r.tag] >= twentieth
+
+
+def test_approx_top_tags_within_error(spark, sf_dir):
+    p = spark.read.parquet(f"{sf_dir}/posts.parquet").repartition(6)
+    totals = {r.tag: r.n for r in posts.hashtag_totals(p).collect()}
+    t = sum(totals.values())
+    twentieth = sorted(totals.values(), reverse=True)[19]
+    # few counters per task, so the summaries really drop tags
+    top = posts.hashtag_top_approx(p, counters=50).collect()
+    assert len(top) == 20
+    for r in top:
+        assert abs(r.n_approx - totals[r.tag]) <= t / 50
+        assert totals[r.tag] >= twentieth - 0.002 * t
+    listed = {r.tag for r in top}
+    assert all(tag in listed for tag, n in totals.items() if n > twentieth + 0.002 * t)
+    exact = posts.hashtag_top_approx(p).collect()
+    assert all(r.n_approx == totals[r.tag] for r in exact) or all(
+        abs(r.n_approx - totals[r.tag]) <= 0.001 * t for r in exact)
