@@ -82,9 +82,14 @@ def scan_friend_lines(spark: SparkSession, path: str) -> tuple[DataFrame, Reject
 
 
 def report_rejected(rejected: RejectedRows, what: str) -> int:
-    """Log and return the number of rejected rows (call after an action has run)."""
+    """Report (log, as a warning when any were rejected) and return the number of rejected
+    rows."""
     n = rejected.count
-    log.info("%s: %d rows rejected", what, n)
+    if n:
+        log.warning("%s: %d rows rejected for a missing or non-integer age or friend count",
+                    what, n)
+    else:
+        log.info("%s: no rows rejected", what)
     return n
 
 
