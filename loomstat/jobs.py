@@ -29,7 +29,7 @@ JOBS: dict[str, Job] = {
     "wine-complete-rows": wine.complete_rows_from,
     "wine-points-by-variety": wine.points_by_variety_from,
     "wine-price-quantiles": wine.price_quantiles_by_country_from,
-    "wine-cluster-sizes": text_models.wine_cluster_sizes_from_table,
+    "wine-cluster-sizes": text_models.wine_cluster_sizes_from,
     "wine-clusters-by-country": text_models.wine_clusters_by_country_from,
     "review-tokens": reviews.review_tokens_from,
     "review-token-counts": reviews.review_token_counts_from,

@@ -202,7 +202,7 @@ def review_topic_mixtures(spark: SparkSession, reviews: DataFrame) -> DataFrame:
     return topic_mixtures(tm.model, unique_docs, "review_id")
 
 
-def wine_cluster_sizes_from_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def wine_cluster_sizes_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return wine_cluster_sizes(spark, read_table(spark, base_dir, "wine_reviews"))
 
 
