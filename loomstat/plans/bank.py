@@ -10,6 +10,7 @@ before the split, so the test part has no unseen category.
 from __future__ import annotations
 
 import hashlib
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -223,6 +224,7 @@ def score_auc_from(spark: SparkSession, base_dir: str) -> DataFrame:
 # Finished searches of this process, by (session, dataset key): the grid metrics, the
 # refitted best model and the prepared split are reused instead of searched again.
 _SEARCHES: dict[tuple[int, str], tuple[Prepared, TuningResult]] = {}
+_SEARCH_LOCK = threading.Lock()
 
 
 def dataset_key(spark: SparkSession, base_dir: str) -> str:
@@ -253,6 +255,12 @@ def search_once(spark: SparkSession, calls: DataFrame, dataset_key: str,
     """
     key = f"{dataset_key}|{axes}|{SPLIT_SEED}"
     memo = (id(spark), key)
+    with _SEARCH_LOCK:
+        return _search_locked(spark, calls, key, memo, axes)
+
+
+def _search_locked(spark: SparkSession, calls: DataFrame, key: str, memo: tuple[int, str],
+                   axes: GridAxes) -> tuple[Prepared, TuningResult]:
     if memo not in _SEARCHES:
         prepared = prepare(calls)
         root = _saved_search_root(spark, key)
