@@ -120,9 +120,12 @@ def term_counts_long(tokenized: DataFrame, vocabulary: DataFrame, id_col: str,
                      tokens_col: str = "tokens") -> DataFrame:
     """Occurrences of each vocabulary term per document: (id, term, term_index, count).
 
-    The vocabulary is capped in size, so it is broadcast to the token rows.
+    The vocabulary is capped in size, so it is broadcast to the token rows. ``explode_outer``
+    keeps Spark from inferring a ``size(tokens) > 0`` filter that it would push below the
+    tokenising projection and so tokenise every document twice; the null term it yields for
+    an empty document finds no vocabulary entry.
     """
-    occ = tokenized.select(id_col, F.explode(tokens_col).alias("term"))
+    occ = tokenized.select(id_col, F.explode_outer(tokens_col).alias("term"))
     vocab = F.broadcast(vocabulary.select("term", "term_index"))
     return (occ.join(vocab, "term")
             .groupBy(id_col, "term", "term_index").agg(F.count(F.lit(1)).alias("count")))
