@@ -202,9 +202,11 @@ def _frequent_tags(batches, counters: int):
     counts: Counter = Counter()
     for batch in batches:
         counts.update(batch["tag"].value_counts().to_dict())
+    if not counts:
+        return
     top = counts.most_common(counters)
-    yield pd.DataFrame({"tag": [t for t, _ in top], "n": [int(n) for _, n in top]},
-                       columns=["tag", "n"])
+    yield pd.DataFrame({"tag": pd.Series([t for t, _ in top], dtype=object),
+                        "n": pd.Series([n for _, n in top], dtype="int64")})
 
 
 def _posts(spark: SparkSession, base_dir: str) -> DataFrame:

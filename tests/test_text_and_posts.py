@@ -118,3 +118,12 @@ def test_approx_top_tags_within_error(spark, sf_dir):
     exact = posts.hashtag_top_approx(p).collect()
     assert all(r.n_approx == totals[r.tag] for r in exact) or all(
         abs(r.n_approx - totals[r.tag]) <= 0.001 * t for r in exact)
+
+
+def test_approx_top_tags_with_empty_partitions(spark, sf_dir):
+    p = spark.read.parquet(f"{sf_dir}/posts.parquet")
+    # one non-empty partition among several empty ones
+    spread = p.repartition(1).union(p.limit(0).repartition(3))
+    assert len(posts.hashtag_top_approx(spread).collect()) == 20
+    empty = posts.hashtag_top_approx(p.limit(0))
+    assert empty.collect() == []
