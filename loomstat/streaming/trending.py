@@ -75,7 +75,13 @@ def start_trending_reports(spark: SparkSession, feed_path: str, out: ReportOutpu
         counts = window_key_counts(tags, "created_at", "tag", size, slide)
 
         def on_batch(batch: DataFrame, batch_id: int, seconds=seconds) -> None:
-            write_batch(rank_windows(batch, seconds, k), out.result(seconds), batch_id)
+            # The ranking reads the closed windows twice (top tags, distinct tags); keep them
+            # so the stateful step behind them runs once per micro-batch. Batches that close
+            # no window publish nothing.
+            batch = batch.persist()
+            if not batch.isEmpty():
+                write_batch(rank_windows(batch, seconds, k), out.result(seconds), batch_id)
+            batch.unpersist()
 
         queries.append(start(counts, on_batch, out.checkpoint(seconds), trigger,
                              output_mode="append"))
