@@ -36,14 +36,15 @@ POST_TEXT_COLUMNS = ["post_id", "received_at", "lat", "lon", "place_name", "plac
 
 _TAGS_CTE = """
 WITH tags AS (
-  SELECT post_id, created_at, unnest(string_split(text, ' ')) AS tag FROM posts
+  SELECT post_id, created_at, unnest(string_split(text, ' ')) AS tag FROM {source}
 ), t AS (SELECT * FROM tags WHERE starts_with(tag, '#'))
 """
 
 
-def _window_counts_sql(size: int, slide: int) -> str:
+def window_counts_sql(size: int, slide: int, source: str = "posts") -> str:
+    """DuckDB SQL for tag counts per sliding window over the table or view ``source``."""
     per = size // slide
-    return _TAGS_CTE + f"""
+    return _TAGS_CTE.format(source=source) + f"""
 , w AS (
   SELECT tag, make_timestamp(CAST((floor(epoch_us(created_at) / {slide * 1_000_000}) - k) * {slide * 1_000_000} AS BIGINT)) AS window_start
   FROM t, range(0, {per}) r(k)
@@ -53,23 +54,23 @@ FROM w GROUP BY ALL
 """
 
 
-WINDOW_COUNTS_60S_SQL = _window_counts_sql(60, 10)
-WINDOW_COUNTS_10S_SQL = _window_counts_sql(10, 2)
+WINDOW_COUNTS_60S_SQL = window_counts_sql(60, 10)
+WINDOW_COUNTS_10S_SQL = window_counts_sql(10, 2)
 
 WINDOW_DISTINCT_SQL = f"""
-WITH a AS ({_window_counts_sql(60, 10)}), b AS ({_window_counts_sql(10, 2)})
+WITH a AS ({window_counts_sql(60, 10)}), b AS ({window_counts_sql(10, 2)})
 SELECT 60 AS window_seconds, window_start, window_end, count(*) AS n_keys FROM a GROUP BY ALL
 UNION ALL
 SELECT 10, window_start, window_end, count(*) FROM b GROUP BY ALL
 """
 
 WINDOW_TOP20_SQL = f"""
-WITH c AS ({_window_counts_sql(10, 2)}),
+WITH c AS ({window_counts_sql(10, 2)}),
 r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag DESC) AS rk FROM c)
 SELECT window_start, window_end, tag, n FROM r WHERE rk <= 20
 """
 
-HASHTAG_TOTALS_SQL = _TAGS_CTE + """
+HASHTAG_TOTALS_SQL = _TAGS_CTE.format(source="posts") + """
 SELECT tag, count(*) AS n, count(DISTINCT post_id) AS n_posts FROM t GROUP BY tag
 """
 
