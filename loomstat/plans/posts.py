@@ -85,6 +85,13 @@ TEXT_FLATTENED_SQL = """
 SELECT DISTINCT post_id, translate(text, chr(10) || chr(13) || chr(9), '   ') AS text FROM posts
 """
 
+LOCATION_LABEL_SQL = """
+SELECT DISTINCT post_id,
+       coalesce('(' || CAST(lat AS VARCHAR) || ',' || CAST(lon AS VARCHAR) || ')', place_name,
+                '(no location)') AS location
+FROM posts
+"""
+
 POSTS_IN_BOX_SQL = f"""
 SELECT post_id, received_at, lat, lon, place_name, place_lat, place_lon FROM posts
 WHERE (lat IS NOT NULL AND lon IS NOT NULL

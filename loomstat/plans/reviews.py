@@ -40,6 +40,10 @@ tok AS (
 )
 """
 
+REVIEW_TOKENS_SQL = _TOKENS_CTE + """
+SELECT DISTINCT review_id, list_concat(w, bg) AS tokens FROM tok
+"""
+
 TOKEN_COUNTS_SQL = _TOKENS_CTE + """
 SELECT DISTINCT review_id, CAST(len(w) + len(bg) AS INTEGER) AS n_tokens FROM tok
 """

@@ -7,6 +7,8 @@ from loomstat.plans import posts, reviews
 from tests.oracle import check_query
 
 ORACLES = [
+    (reviews.review_tokens_from, reviews.REVIEW_TOKENS_SQL),
+    (posts.post_location_label_from, posts.LOCATION_LABEL_SQL),
     (reviews.review_token_counts_from, reviews.TOKEN_COUNTS_SQL),
     (reviews.review_vocabulary_from, reviews.VOCABULARY_SQL),
     (reviews.review_term_counts_from, reviews.TERM_COUNTS_SQL),
