@@ -42,7 +42,7 @@ SPLIT_SEED = 11
 TRAIN_FRACTION = 0.6
 BASELINE_MAX_ITER = 20
 
-CATEGORY_INDEXES_SQL = """
+_CALL_COUNTS_CTE = """
 WITH kept AS (
   SELECT * FROM bank_contacts
   WHERE job IS NOT NULL AND marital IS NOT NULL AND education IS NOT NULL
@@ -54,12 +54,49 @@ WITH kept AS (
                   day_of_week, poutcome
   INTO NAME column_name VALUE category
 ), c AS (SELECT column_name, category, count(*) AS n FROM pairs GROUP BY ALL)
+"""
+
+_INDEX_SELECT = """
 SELECT column_name, category,
        CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, category COLLATE C) - 1
             AS INTEGER) AS category_index, n
 FROM c
 """
 
+CATEGORY_INDEXES_SQL = _CALL_COUNTS_CTE + _INDEX_SELECT
+
+
+def _one_hot_sql(col: str) -> str:
+    return (f"list_transform(range((SELECT k FROM sizes WHERE column_name = '{col}') - 1), "
+            f"lambda i: CAST(CASE WHEN i = i_{col}.category_index THEN 1 ELSE 0 END AS DOUBLE))")
+
+
+_ENCODED_CTE = _CALL_COUNTS_CTE + ", idx AS (" + _INDEX_SELECT + """)
+, sizes AS (SELECT column_name, count(*) AS k FROM idx GROUP BY column_name)
+, u AS (SELECT DISTINCT * FROM kept)
+, enc AS (
+  SELECT u.contact_id, """ + ",\n         ".join(
+    [f"{_one_hot_sql(c)} AS {c}_vec" for c in ONE_HOT]
+    + [f"CAST(i_{c}.category_index AS DOUBLE) AS {c}_idx" for c in RAW_INDEX]) + """
+  FROM u """ + "\n  ".join(
+    f"JOIN idx i_{c} ON i_{c}.column_name = '{c}' AND i_{c}.category = u.{c}"
+    for c in CATEGORICALS) + """
+)
+"""
+
+ONE_HOT_SQL = _ENCODED_CTE + """
+SELECT contact_id, job_vec, marital_vec, education_vec, poutcome_vec FROM enc
+"""
+
+FEATURE_VECTORS_SQL = _ENCODED_CTE + """
+SELECT contact_id,
+       list_concat(job_vec, marital_vec, education_vec,
+                   [credit_default_idx, housing_idx, loan_idx, contact_idx, month_idx,
+                    day_of_week_idx],
+                   poutcome_vec) AS features
+FROM enc
+"""
+
 
 def complete_calls(calls: DataFrame) -> DataFrame:
     """Calls with no null among the ten categorical columns (repeats kept)."""

@@ -157,3 +157,12 @@ def test_cluster_top_terms_and_country_shares(spark, sf_dir):
     assert all(abs(v - 1.0) < 1e-9 for v in totals.values())
     kept = wine.where("id is not null and country is not null and description is not null").count()
     assert sum(r.n for r in shares) == kept
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_encodings_match_sql(spark, data_root, scale):
+    from tests.oracle import check_query
+    base = f"{data_root}/{scale}"
+    check_query(spark, bank.one_hot_from, bank.ONE_HOT_SQL, base)
+    check_query(spark, bank.feature_vectors_from, bank.FEATURE_VECTORS_SQL, base)
+    check_query(spark, bank.category_indexes_from, bank.CATEGORY_INDEXES_SQL, base)
