@@ -23,9 +23,19 @@ HASH_BUCKETS = 10_000
 ROWS_PER_PARTITION = 1_000_000
 
 
+def _hash_bucket(salt: str, key: str, buckets: int) -> Column:
+    """A bucket in 0..buckets-1 from the first 32 bits of md5("<salt>:<key>").
+
+    The rule is plain enough to restate in SQL, so a split can be checked independently,
+    and it depends only on the key, not on partitioning.
+    """
+    digest = F.md5(F.concat(F.lit(f"{salt}:"), F.col(key).cast("string")))
+    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(buckets))
+
+
 def hash_fraction(key: str, seed: int) -> Column:
     """A value in [0, 1) fixed by ``seed`` and the key column (uniform over keys)."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(HASH_BUCKETS)) / HASH_BUCKETS
+    return _hash_bucket(str(seed), key, HASH_BUCKETS) / HASH_BUCKETS
 
 
 def split_label(key: str, train_fraction: float = 0.6, seed: int = 11) -> Column:
@@ -35,7 +45,7 @@ def split_label(key: str, train_fraction: float = 0.6, seed: int = 11) -> Column
 
 def fold_index(key: str, folds: int, seed: int) -> Column:
     """An integer fold in 0..folds-1 from a hash of the key."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), F.col(key)), F.lit(folds)).cast("int")
+    return _hash_bucket(f"{seed}:fold", key, folds).cast("int")
 
 
 def feature_pipeline(one_hot: Sequence[str], raw_index: Sequence[str], order: Sequence[str],

@@ -39,6 +39,9 @@ RAW_INDEX = ["credit_default", "housing", "loan", "contact", "month", "day_of_we
 FEATURE_ORDER = ["job", "marital", "education", "credit_default", "housing", "loan", "contact",
                  "month", "day_of_week", "poutcome"]
 SPLIT_SEED = 11
+# Identifies how splits, folds and features are derived; part of a saved search's key, so a
+# change to any of them never reuses a search made the old way.
+SEARCH_LAYOUT = "md5-split-folds,freq-desc-index,onehot-4,raw-6"
 TRAIN_FRACTION = 0.6
 BASELINE_MAX_ITER = 20
 
@@ -84,6 +87,14 @@ _ENCODED_CTE = _CALL_COUNTS_CTE + ", idx AS (" + _INDEX_SELECT + """)
 )
 """
 
+TRAIN_TEST_SPLIT_SQL = _CALL_COUNTS_CTE + f"""
+SELECT contact_id,
+       CASE WHEN CAST(('0x' || substr(md5('{SPLIT_SEED}:' || CAST(contact_id AS VARCHAR)), 1, 8))
+                      AS BIGINT) % 10000 < {int(TRAIN_FRACTION * 10000)}
+            THEN 'train' ELSE 'test' END AS split
+FROM kept
+"""
+
 ONE_HOT_SQL = _ENCODED_CTE + """
 SELECT contact_id, job_vec, marital_vec, education_vec, poutcome_vec FROM enc
 """
@@ -290,7 +301,7 @@ def search_once(spark: SparkSession, calls: DataFrame, dataset_key: str,
     identity, the grid and the seed; a later run on the same data loads it instead of
     fitting the grid again.
     """
-    key = f"{dataset_key}|{axes}|{SPLIT_SEED}"
+    key = f"{dataset_key}|{axes}|{SPLIT_SEED}|{SEARCH_LAYOUT}"
     memo = (id(spark), key)
     with _SEARCH_LOCK:
         return _search_locked(spark, calls, key, memo, axes)

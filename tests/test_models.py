@@ -166,3 +166,4 @@ def test_encodings_match_sql(spark, data_root, scale):
     check_query(spark, bank.one_hot_from, bank.ONE_HOT_SQL, base)
     check_query(spark, bank.feature_vectors_from, bank.FEATURE_VECTORS_SQL, base)
     check_query(spark, bank.category_indexes_from, bank.CATEGORY_INDEXES_SQL, base)
+    check_query(spark, bank.train_test_split_from, bank.TRAIN_TEST_SPLIT_SQL, base)
