@@ -22,7 +22,7 @@ from loomstat.operators.features import (DEFAULT_MIN_DF, DEFAULT_VOCABULARY_SIZE
 from loomstat.operators.partitioning import ensure_parallelism
 from loomstat.operators.rank import top_k_per_group
 from loomstat.plans.wine import complete_rows
-from loomstat.session import materialize
+from loomstat.session import materialize, path_exists
 from loomstat.sources.sinks import write_csv, write_csv_by_key
 from loomstat.sources.tables import read_table
 
@@ -164,6 +164,8 @@ def export_review_clusters(spark: SparkSession, reviews: DataFrame, out_path: st
     Fails if ``out_path`` exists. Returns review_id, token text and prediction per row, read
     from the same written assignment table as the CSV folders.
     """
+    if path_exists(spark, out_path):
+        raise FileExistsError(f"output folder already exists: {out_path}")
     assigned = review_clusters(spark, reviews).select(
         "review_id", token_text("tokens").alias("tokens"), "prediction")
     assigned = materialize(assigned, spark, "review_cluster_assignments")
