@@ -23,6 +23,7 @@ def _write(path, data: bytes):
 
 def test_sheet_scan_by_position(spark, workdir):
     path = os.path.join(workdir, "sheet.tsv")
+    # made-up territories for the test
     _write(path, b'Aland, "x" \tNORTH   \t1200.0\textra\n'
                  b'Bora \tSOUTH \t0.0\n'
                  b'C,d \tNORTH   \t1.5e3\t\t\n')
@@ -43,6 +44,7 @@ def test_sheet_scan_fails_on_bad_line(spark, workdir, bad):
 
 def test_friend_lines_reject_and_count(spark, workdir):
     path = os.path.join(workdir, "friends.csv")
+    # made-up people for the test
     _write(path, b"0,Will,33,385\r\n1,Jean-Luc,26,2\r\n2,Ann,,5\r\n3,Bo,x,7\r\n4,Cy,40\r\n1,Jean-Luc,26,2\r\n")
     parsed, rejected = friends.scan_friend_lines(spark, path)
     assert sorted(tuple(r) for r in parsed.collect()) == [(26, 2), (26, 2), (33, 385)]
@@ -72,6 +74,7 @@ def test_wine_csv_quotes_and_multiline(spark, workdir):
 
 def test_inferred_schema_report(spark, workdir):
     path = os.path.join(workdir, "calls.csv")
+    # made-up calls for the test
     _write(path, b"contact_id,age,job,y\n1,30,admin.,0\n5000000000,,unknown,1\n")
     report = [tuple(r) for r in inferred_schema_report(spark, scan_csv_inferred(spark, path)).collect()]
     assert report == [(0, "contact_id", "bigint"), (1, "age", "int"), (2, "job", "string"), (3, "y", "int")]
