@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     "review-token-count-quantiles": reviews.token_count_quantiles_from,
     "review-cluster-sizes": text_models.review_cluster_sizes_from,
     "review-cluster-top-terms": text_models.review_cluster_top_terms_from,
+    "review-cluster-samples": text_models.review_cluster_samples_from,
     "review-topic-mixtures": text_models.review_topic_mixtures_from,
     "post-hashtags": posts.post_hashtags_from,
     "post-text-flattened": posts.post_text_flattened_from,

@@ -149,6 +149,19 @@ def review_cluster_sizes(spark: SparkSession, reviews: DataFrame) -> DataFrame:
     return cluster_sizes(review_clusters(spark, reviews))
 
 
+def review_cluster_samples(spark: SparkSession, reviews: DataFrame,
+                           per_cluster: int = SAMPLES_PER_CLUSTER) -> DataFrame:
+    """Up to ``per_cluster`` member reviews of each review cluster (the first by review_id),
+    with their star rating and tokens, to read what each cluster holds.
+    Columns: prediction, review_id, star_rating, tokens."""
+    docs = reviews.where(F.col("review_body").isNotNull()).select(
+        "review_id", "star_rating", "review_body")
+    assigned = cluster_documents(spark, docs, "review_body", ["review_id", "star_rating"])
+    shown = top_k_per_group(assigned.withColumn("_order", F.lit(0)), "prediction", "_order",
+                            per_cluster, tie_break="review_id")
+    return shown.select("prediction", "review_id", "star_rating", "tokens")
+
+
 def review_cluster_top_terms(spark: SparkSession, reviews: DataFrame,
                              n_terms: int = 20) -> DataFrame:
     """The ``n_terms`` most characteristic terms of each review cluster."""
@@ -216,6 +229,10 @@ def review_cluster_top_terms_from(spark: SparkSession, base_dir: str) -> DataFra
     return review_cluster_top_terms(spark, read_table(spark, base_dir, "product_reviews"))
 
 
+def review_cluster_samples_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review_cluster_samples(spark, read_table(spark, base_dir, "product_reviews"))
+
+
 def wine_clusters_by_country_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return wine_clusters_by_country(spark, read_table(spark, base_dir, "wine_reviews"))
 

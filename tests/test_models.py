@@ -167,3 +167,13 @@ def test_encodings_match_sql(spark, data_root, scale):
     check_query(spark, bank.feature_vectors_from, bank.FEATURE_VECTORS_SQL, base)
     check_query(spark, bank.category_indexes_from, bank.CATEGORY_INDEXES_SQL, base)
     check_query(spark, bank.train_test_split_from, bank.TRAIN_TEST_SPLIT_SQL, base)
+
+
+def test_review_cluster_samples_law(spark, sf_dir):
+    reviews = spark.read.parquet(f"{sf_dir}/product_reviews.parquet")
+    samples = text_models.review_cluster_samples(spark, reviews, per_cluster=5).collect()
+    sizes = {r.prediction: r.n for r in text_models.review_cluster_sizes(spark, reviews).collect()}
+    shown = {}
+    for r in samples:
+        shown[r.prediction] = shown.get(r.prediction, 0) + 1
+    assert shown == {p: min(5, n) for p, n in sizes.items()}
