@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from loomstat.models.classification import GridAxes
 from loomstat.operators.features import build_vocabulary, term_statistics
