@@ -66,8 +66,10 @@ def start_trending_reports(spark: SparkSession, feed_path: str, out: ReportOutpu
                            box: BoundingBox | None = None, flatten: bool = False,
                            trigger: dict | None = None, k: int = TOP_K,
                            lateness: str = ALLOWED_LATENESS,
-                           file_format: str = "parquet") -> list[StreamingQuery]:
-    """Start both window reports from one post stream; returns the running queries."""
+                           file_format: str = "parquet",
+                           state_partitions: int | None = None) -> list[StreamingQuery]:
+    """Start both window reports from one post stream; returns the running queries.
+    ``state_partitions`` sizes each report's window state (see ``sinks.start``)."""
     posts = read_post_feed(spark, feed_path, file_format=file_format)
     tags = tag_stream(posts, box, flatten, lateness)
     queries = []
@@ -84,7 +86,7 @@ def start_trending_reports(spark: SparkSession, feed_path: str, out: ReportOutpu
             batch.unpersist()
 
         queries.append(start(counts, on_batch, out.checkpoint(seconds), trigger,
-                             output_mode="append"))
+                             output_mode="append", state_partitions=state_partitions))
     return queries
 
 
