@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "hashtag-window-distinct": posts.hashtag_window_distinct_from,
     "hashtag-window-distinct-approx": posts.hashtag_window_distinct_approx_from,
     "hashtag-totals": posts.hashtag_totals_from,
+    "posts-per-user-window": posts.posts_per_user_window_from,
     "hashtag-top": posts.hashtag_top_from,
     "hashtag-top-approx": posts.hashtag_top_approx_from,
     "bank-category-indexes": bank.category_indexes_from,

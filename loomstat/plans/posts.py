@@ -92,6 +92,18 @@ SELECT DISTINCT post_id,
 FROM posts
 """
 
+POSTS_PER_USER_WINDOW_SQL = """
+WITH w AS (
+  SELECT user_handle,
+         make_timestamp(CAST((floor(epoch_us(created_at) / 10000000) - k) * 10000000 AS BIGINT))
+           AS window_start
+  FROM posts, range(0, 6) r(k)
+), c AS (SELECT window_start, user_handle, count(*) AS n FROM w GROUP BY ALL)
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, user_handle, n,
+       n / sum(n) OVER (PARTITION BY window_start) AS share
+FROM c
+"""
+
 POSTS_IN_BOX_SQL = f"""
 SELECT post_id, received_at, lat, lon, place_name, place_lat, place_lon FROM posts
 WHERE (lat IS NOT NULL AND lon IS NOT NULL
@@ -190,6 +202,23 @@ def hashtag_top(posts: DataFrame, k: int = TOP_K) -> DataFrame:
     return top_k(counts, "n_approx", k, tie_break="tag")
 
 
+def posts_per_user_window(posts: DataFrame, size: str = LONG_WINDOW[0],
+                          slide: str = LONG_WINDOW[1]) -> DataFrame:
+    """Posts per account in each sliding window and the account's share of the window's
+    posts, to spot single accounts that dominate a trending window. Every delivered row
+    counts. Columns: window_start, window_end, user_handle, n, share.
+
+    Counts combine per task before the shuffle, so an account writing a tenth of all posts
+    is no hot spot; window totals are one more small aggregation joined back.
+    """
+    counts = window_key_counts(posts.select(TIME_COL, "user_handle"), TIME_COL, "user_handle",
+                               size, slide)
+    totals = counts.groupBy("window_start").agg(F.sum("n").alias("_total"))
+    return (counts.join(totals, "window_start")
+            .select("window_start", "window_end", "user_handle", "n",
+                    (F.col("n") / F.col("_total")).alias("share")))
+
+
 def hashtag_top_approx(posts: DataFrame, k: int = TOP_K,
                        counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
     """Approximate ``k`` most frequent tags of the whole feed with approximate counts.
@@ -261,6 +290,10 @@ def hashtag_totals_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return hashtag_totals(_posts(spark, base_dir))
 
 
+def posts_per_user_window_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    return posts_per_user_window(_posts(spark, base_dir))
+
+
 def hashtag_top_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return hashtag_top(_posts(spark, base_dir))
 

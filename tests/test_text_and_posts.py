@@ -26,6 +26,7 @@ ORACLES = [
     (posts.hashtag_window_top20_from, posts.WINDOW_TOP20_SQL),
     (posts.hashtag_window_distinct_from, posts.WINDOW_DISTINCT_SQL),
     (posts.hashtag_totals_from, posts.HASHTAG_TOTALS_SQL),
+    (posts.posts_per_user_window_from, posts.POSTS_PER_USER_WINDOW_SQL),
 ]
 
 
