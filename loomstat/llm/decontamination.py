@@ -9,11 +9,10 @@ added and missing words.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +32,38 @@ ITEMS_PER_PASS = 5_000
 """Test items looked up in one scan of the documents; this bounds what each task holds."""
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-_WORD = re.compile(r"\w+")
+_BASE = 0x9E3779B97F4A7C15
+_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+_FILTER_SHIFT = np.uint64(44)
 
 
-def words_of(text: str | None) -> list[str]:
-    """Lower-case words of a text, without punctuation."""
-    return _WORD.findall(text.lower()) if text else []
+@lru_cache(maxsize=1)
+def _word_characters() -> np.ndarray:
+    table = np.fromiter((chr(c).isalnum() for c in range(0x110000)), bool, 0x110000)
+    table[ord("_")] = True
+    return table
+
+
+@lru_cache(maxsize=4)
+def _powers(base: int, size: int) -> np.ndarray:
+    steps = np.full(size, base, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """One 64-bit hash per word, in order; case and punctuation make no difference.
+
+    A running polynomial over the characters gives all words' hashes at once.
+    """
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
+    inside = np.concatenate([[False], _word_characters()[codes], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    begin, end = edges[::2], edges[1::2]
+    size = 1 << max(16, len(codes).bit_length())
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * _powers(_BASE, size)[:len(codes)])])
+    hashes = (sums[end] - sums[begin]) * _powers(_BASE_INVERSE, size)[begin]
+    return hashes ^ (hashes >> np.uint64(31))
 
 
 @dataclass
@@ -46,53 +71,55 @@ class ItemIndex:
     """A bounded set of test items, arranged for lookups by word and by run of words."""
 
     width: int
-    numbers: dict[str, int]
-    """Word to number, from 1; words outside all items count as 0."""
+    words: np.ndarray
+    """Sorted hashes of all words; a word's number is its place, from 1, and 0 for other words."""
+    leading: np.ndarray
+    """Which leading bits occur among the words, to pass over most other words at once."""
     items: list[tuple[object, np.ndarray]]
     runs: np.ndarray
     """Sorted codes of all runs of ``width`` words."""
     places: dict[int, list[tuple[int, int]]]
     """Index of a run to the items and word positions where it occurs."""
 
-    def find_runs(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def find_runs(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word numbers of a document, and the positions and indexes of the runs it shares."""
-        lookup = self.numbers.get
-        numbers = np.fromiter((lookup(w, 0) for w in words), np.int64, len(words))
-        codes, known = _run_codes(numbers, self.width)
-        at = np.flatnonzero(known)
-        found = np.searchsorted(self.runs, codes[at])
-        found[found == len(self.runs)] = 0
-        same = self.runs[found] == codes[at] if len(self.runs) else np.zeros(len(at), bool)
+        numbers = np.zeros(len(hashes), np.int64)
+        if not len(self.runs):
+            return numbers, numbers[:0], numbers[:0]
+        likely = np.flatnonzero(self.leading[hashes >> _FILTER_SHIFT])
+        place = np.minimum(np.searchsorted(self.words, hashes[likely]), len(self.words) - 1)
+        numbers[likely] = np.where(self.words[place] == hashes[likely], place + 1, 0)
+        known, count = numbers > 0, max(0, len(hashes) - self.width + 1)
+        at = np.flatnonzero(np.logical_and.reduce([known[k:k + count] for k in range(self.width)]))
+        codes = _run_codes(numbers, at, self.width)
+        found = np.minimum(np.searchsorted(self.runs, codes), len(self.runs) - 1)
+        same = self.runs[found] == codes
         return numbers, at[same], found[same]
 
 
-def _run_codes(numbers: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per run of ``width`` word numbers, and whether all its words are known."""
-    count = max(0, len(numbers) - width + 1)
-    codes, known = np.zeros(count, np.uint64), np.ones(count, bool)
+def _run_codes(numbers: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """One hash per run of ``width`` word numbers that starts at one of the given positions."""
+    codes = np.zeros(len(at), np.uint64)
     for k in range(width):
-        part = numbers[k:k + count]
-        codes = (codes ^ part.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        codes = (codes ^ numbers[at + k].astype(np.uint64)) * np.uint64(_BASE)
         codes ^= codes >> np.uint64(29)
-        known &= part > 0
-    return codes, known
+    return codes
 
 
 def index_items(items: list[tuple[object, str]], width: int = SEED_WORDS) -> ItemIndex:
     """Index test items given as (id, text); items of fewer than ``width`` words are left out."""
-    numbers: dict[str, int] = {}
-    coded = []
-    for key, text in items:
-        words = words_of(text)
-        if len(words) >= width:
-            coded.append((key, np.array([numbers.setdefault(w, len(numbers) + 1) for w in words])))
-    codes = [_run_codes(n, width)[0] for _, n in coded]
+    hashed = [(key, hashes) for key, text in items if len(hashes := word_hashes(text)) >= width]
+    words = np.unique(np.concatenate([h for _, h in hashed])) if hashed else np.zeros(0, np.uint64)
+    leading = np.zeros(1 << 20, bool)
+    leading[words >> _FILTER_SHIFT] = True
+    coded = [(key, np.searchsorted(words, h) + 1) for key, h in hashed]
+    codes = [_run_codes(n, np.arange(len(n) - width + 1), width) for _, n in coded]
     runs = np.unique(np.concatenate(codes)) if codes else np.zeros(0, np.uint64)
     places = defaultdict(list)
     for item, own in enumerate(codes):
         for position, run in enumerate(np.searchsorted(runs, own).tolist()):
             places[run].append((item, position))
-    return ItemIndex(width, numbers, coded, runs, dict(places))
+    return ItemIndex(width, words, leading, coded, runs, dict(places))
 
 
 def align(document: np.ndarray, item: np.ndarray) -> tuple[float, int]:
@@ -117,7 +144,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch], index: ItemIndex):
     holders: Counter = Counter()
     for batch in batches:
         for text in batch.column(1):
-            _, _, found = index.find_runs(words_of(text.as_py()))
+            _, _, found = index.find_runs(word_hashes(text.as_py()))
             holders.update(np.unique(found).tolist())
     yield pa.RecordBatch.from_pydict({"run": pa.array(list(holders), pa.int64()),
                                       "docs": pa.array(list(holders.values()), pa.int64())})
@@ -156,7 +183,7 @@ def _windows(origins: list[int], size: int, limit: int):
 
 def _matches(text: str | None, index: ItemIndex, weights: np.ndarray, min_similarity: float):
     """Yield (item id, similarity, words before the end of the match) for one document."""
-    words = words_of(text)
+    words = word_hashes(text)
     numbers, at, found = index.find_runs(words)
     for item, origins in _candidates(index, at, found, weights):
         name, wanted = index.items[item]

@@ -1,6 +1,7 @@
 """Leaks of test items: alignment against a plain version, planted copies and odd rows."""
 
 import random
+import re
 
 import numpy as np
 
@@ -24,6 +25,15 @@ def test_alignment_matches_plain_version():
         assert leaks.align(np.array(document), np.array(item))[0] == plain_alignment(document, item)
 
 
+def test_word_hashes_name_words():
+    text = "The  same word, THE same_word the; été ÉTÉ 12 日本 x" + " pad" * 70000 + " the"
+    words = re.findall(r"\w+", text.lower())
+    hashes = leaks.word_hashes(text).tolist()
+    assert len(hashes) == len(words)
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+    assert len(leaks.word_hashes(None)) == len(leaks.word_hashes(" .!")) == 0
+
+
 def prose(rng, n):
     """Invented words for the test, a few of them very frequent."""
     common = ["the", "of", "and", "to", "in"]
