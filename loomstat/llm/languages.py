@@ -15,14 +15,14 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.sources.tables import read_table
 
 UNDETERMINED = "und"
 TRAINING_ROWS = 800
-"""Most documents per language that training reads."""
+"""Documents per language that training reads, on average."""
 TRAINING_CHARACTERS = 20_000
 """Longer documents are not used for training, which bounds its memory; all are predicted."""
 TRAINED_LANGUAGES = 200
@@ -137,20 +137,17 @@ def train_on_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        lang_col: str = "lang") -> LanguageModel:
     """Train on a bounded sample of the documents whose language is given.
 
-    Per language, up to ``TRAINING_ROWS`` documents are chosen by a hash of their id, so
-    that rare languages count as much as common ones. The ids are chosen first; only their
-    texts travel.
+    About ``TRAINING_ROWS`` documents of each of the ``TRAINED_LANGUAGES`` most frequent
+    languages take part, chosen by a hash of their id, so that rare languages count as much as
+    common ones.
     """
-    labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
-                           F.length(text_col).alias("size"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (labelled.where(F.col("lang").isNotNull() & F.col("size").between(1, TRAINING_CHARACTERS))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= TRAINING_ROWS)
-              .select("id", "lang", "place").orderBy("place", "lang").limit(TRAINING_ROWS * TRAINED_LANGUAGES))
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
-                        F.col(lang_col).cast("string").alias("lang"))
-            .join(F.broadcast(chosen.select("id", "lang")), ["id", "lang"])
-            .where(F.length("text") <= TRAINING_CHARACTERS).toPandas().sort_values(["id", "text"]))
+    labelled = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
+                            F.col(lang_col).cast("string").alias("lang"))
+                .where(F.col("lang").isNotNull() & F.length("text").between(1, TRAINING_CHARACTERS)))
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(TRAINED_LANGUAGES)
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
+    rows = (labelled.join(F.broadcast(sizes), "lang").where(draw * F.col("count") < TRAINING_ROWS)
+            .select("id", "text", "lang").toPandas().sort_values(["id", "text"]))
     return fit_language_model(rows["text"].tolist(), rows["lang"].tolist())
 
 
