@@ -232,6 +232,19 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
                     F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def keep_first_of_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose id names their near-duplicate group.
+
+    Rows that share an id count as one document and stay or go together; rows without an id
+    stay only if no member of their group has one.
+    """
+    groups = near_duplicate_groups(spark, docs, id_col, text_col)
+    first = (groups.where(F.col(id_col).eqNullSafe(F.col("component_id")))
+             .select(F.col(id_col).alias("first_of_group")).distinct())
+    return docs.join(first, docs[id_col].eqNullSafe(first["first_of_group"]), "left_semi")
+
+
 def near_duplicate_documents_from(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group all ``documents`` by SimHash: three-word shingles, at most three differing bits."""
     return near_duplicate_groups(spark, read_table(spark, base_dir, "documents"))
