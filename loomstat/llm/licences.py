@@ -99,15 +99,10 @@ LICENCE_NAMES = {
 }
 """Names by which one-line notices ("Licensed under ...") refer to a licence."""
 
+_COPYRIGHT_SIGNS = ["copyright", "(c)", "©", "rights reserved"]
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$|\ball rights reserved\b"
-_SAME_WORDS = [
-    (r"\blicence", "license"),
-    (r"\bsub licen[cs]e", "sublicense"),
-    (r"\bnon (infringement|commercial)\b", "non$1"),
-    (r"\bcopyright owner", "copyright holder"),
-    (r"\bhttps\b", "http"),
-]
-"""Spellings that mean the same in a licence, after punctuation has become spaces."""
+_SAME_WORDS = {"licence": "license", "copyright owner": "copyright holder", "https": "http", "organisation": "organization"}
+"""Spellings that mean the same in a licence."""
 _NOTICE_WORDS = [
     (r"^(?:this|the) (?:\w+ ){1,3}is ", ""),
     (r"^(?:released|distributed|available|published|provided) under ", "licensed under "),
@@ -117,20 +112,32 @@ _NOTICE_WORDS = [
     (r" license$", ""),
 ]
 """Wordings of one-line notices that mean the same, applied in this order."""
-_NOTICE_LENGTH = 160
 
 
-def normalised(text: Column) -> Column:
-    """The text as compared: see the module's description."""
-    plain = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " ")
-    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
-    same = plain
-    for pattern, word in _SAME_WORDS:
-        same = F.regexp_replace(same, pattern, word)
-    notice = same
+def _plain_text(texts: DataFrame) -> DataFrame:
+    """Column ``text`` in lower-case words and line breaks, without copyright lines.
+
+    The steps are separate projections, so that no step is computed more than once per text.
+    """
+    signed = F.lit(False)
+    for sign in _COPYRIGHT_SIGNS:
+        signed = signed | F.col("text").contains(sign)
+    plain = F.regexp_replace("text", r"[^\p{L}\p{N}\n]+", " ")
+    for word, same in _SAME_WORDS.items():
+        plain = F.replace(plain, F.lit(word), F.lit(same))
+    return (texts.withColumn("text", F.lower("text"))
+            .withColumn("text", F.when(signed, F.regexp_replace("text", _COPYRIGHT_LINE, " ")).otherwise(F.col("text")))
+            .withColumn("text", plain))
+
+
+def _digest(body: Column) -> Column:
+    """Digest of a plain text's letters and digits, one-line notices in their common wording."""
+    notice = F.trim(body)
     for pattern, word in _NOTICE_WORDS:
         notice = F.regexp_replace(notice, pattern, word)
-    return F.when((F.length(plain) <= _NOTICE_LENGTH) & plain.contains(" under "), notice).otherwise(same)
+    worded = F.when(body.contains(" under ") & ~body.contains("\n"), notice).otherwise(body)
+    letters = F.replace(F.replace(worded, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))
+    return F.when(F.trim(body) != "", F.sha2(letters, 256))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -140,18 +147,17 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "license_id string, text string")
 
 
-def _units(text: Column) -> Column:
-    """A text's parts that may each be a licence: the text, its paragraphs and its lines."""
+def _parts(text: Column) -> Column:
+    """A plain text's parts that may each be a licence: all of it, its paragraphs, its lines."""
     def part(scope: str, body: Column) -> Column:
         return F.struct(F.lit(scope).alias("scope"), body.alias("body"))
 
-    paragraphs = F.split(text, r"\n[ \t\r]*\n")
-    lines = F.split(text, "\n")
+    paragraphs = F.filter(F.split(text, r"\n[ \n]*\n"), lambda p: p.contains("\n"))
     none = F.array().cast("array<struct<scope:string,body:string>>")
-    blocks = F.transform(F.filter(paragraphs, lambda p: p.contains("\n")), lambda p: part("paragraph", p))
-    return F.concat(F.array(part("document", text)),
-                    F.when(F.size(paragraphs) > 1, blocks).otherwise(none),
-                    F.when(F.size(lines) > 1, F.transform(lines, lambda x: part("line", x))).otherwise(none))
+    return F.concat(
+        F.array(part("document", text)),
+        F.when(text.rlike(r"\n[ \n]*\n"), F.transform(paragraphs, lambda p: part("paragraph", p))).otherwise(none),
+        F.when(text.contains("\n"), F.transform(F.split(text, "\n"), lambda x: part("line", x))).otherwise(none))
 
 
 def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",
@@ -159,16 +165,18 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",
     """Documents that are, or contain, one of the ``known`` licence texts (``license_id``, ``text``).
 
     Returns the id, ``scope`` (``document``, ``paragraph`` or ``line``), ``license_id`` and
-    ``matches``, the number of such parts. A part must equal the known text entirely after
+    ``matches``, the number of such parts; each scope counts for itself. A part must equal the known text entirely after
     normalisation. Null and empty texts match nothing; rows with the same id, repeated ones
     included, add up; rows without an id are reported under a null id.
     """
-    digests = (known.select("license_id", normalised(F.col("text")).alias("text")).where("text <> ''")
-               .select("license_id", F.sha2("text", 256).alias("digest")).distinct())
+    digests = (_plain_text(known.select("license_id", "text"))
+               .select("license_id", _digest(F.col("text")).alias("digest")).dropna().distinct())
     if digests.count() <= BROADCAST_DIGESTS:
         digests = F.broadcast(digests)
-    parts = (docs.select(F.col(id_col).alias("id"), F.explode(_units(F.col(text_col).cast("string"))).alias("part"))
-             .select("id", "part.scope", F.sha2(normalised(F.col("part.body")), 256).alias("digest")))
+    texts = _plain_text(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")))
+    parts = (texts.select("id", F.explode(_parts(F.col("text"))).alias("part"))
+             .select("id", "part.scope", "part.body")
+             .select("id", "scope", _digest(F.col("body")).alias("digest")))
     return (parts.join(digests, "digest").groupBy("id", "scope", "license_id")
             .agg(F.count("*").alias("matches")).withColumnRenamed("id", id_col))
 
