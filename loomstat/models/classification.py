@@ -1,4 +1,4 @@
-"""Logistic regression on categorical features, with cross-validated grid search.
+"""Encoding, splits and metrics for classifiers on categorical features.
 
 Splits and folds are hashes of a row key, so they are reproducible whatever the
 partitioning, and repeated copies of a row always land on the same side.
@@ -6,21 +6,16 @@ partitioning, and repeated copies of a row always land on the same side.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
 from typing import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASH_BUCKETS = 10_000
-ROWS_PER_PARTITION = 1_000_000
 
 
 def _hash_bucket(salt: str, key: str, buckets: int) -> Column:
@@ -63,18 +58,6 @@ def feature_pipeline(one_hot: Sequence[str], raw_index: Sequence[str], order: Se
     return Pipeline(stages=[indexer, encoder, assembler])
 
 
-def sized_for_training(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Repartition to about ``rows_per_partition`` rows per task and cache.
-
-    Iterative solvers scan the training rows once per iteration; a partition count sized
-    to the data keeps each pass parallel at scale without per-task overhead dominating
-    small inputs.
-    """
-    n = df.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    return df.repartition(parts).cache()
-
-
 def area_under_roc(scored: DataFrame, score_col: str, label_col: str,
                    num_bins: int = 1000) -> float:
     """Area under ROC of a numeric score (or raw-prediction vector) against a 0/1 label.
@@ -92,94 +75,3 @@ def score_columns(scored: DataFrame) -> list[Column]:
     return [vector_to_array("rawPrediction")[1].alias("raw_score"),
             vector_to_array("probability")[1].alias("probability"),
             F.col("prediction").cast("int").alias("prediction")]
-
-
-@dataclass
-class GridAxes:
-    """Hyper-parameter values searched by ``tune_logistic_regression``."""
-
-    reg_param: Sequence[float] = (0.01, 0.25, 0.5, 1.0, 2.0)
-    elastic_net: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0)
-    tol: Sequence[float] = (0.01, 0.25, 0.5, 1.0, 2.0)
-    max_iter: Sequence[int] = (1, 5, 10, 15, 20)
-    threshold: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0)
-
-
-@dataclass
-class TuningResult:
-    """Grid metrics, the best setting and its model refitted on all training rows."""
-
-    grid: DataFrame
-    best: dict
-    best_avg_auc: float
-    best_model: LogisticRegressionModel = field(repr=False)
-
-
-GRID_SCHEMA = ("reg_param double, elastic_net double, tol double, max_iter int, "
-               "threshold double, avg_auc double")
-
-
-def tune_logistic_regression(spark: SparkSession, train: DataFrame, label_col: str,
-                             key_col: str, axes: GridAxes = GridAxes(), folds: int = 3,
-                             parallelism: int = 2, seed: int = 11,
-                             features_col: str = "features") -> TuningResult:
-    """Mean ``folds``-fold cross-validated ROC area of every grid setting; the best setting
-    is refitted on all of ``train`` (kept in the returned model).
-
-    The decision threshold changes predictions, not the raw scores the ROC area is taken
-    from, so each setting is fitted once per fold and its metric is reported for every
-    threshold. Fits run ``parallelism`` at a time; each fit is a distributed job.
-    """
-    lr = LogisticRegression(labelCol=label_col, featuresCol=features_col)
-    grid = (ParamGridBuilder()
-            .addGrid(lr.regParam, list(axes.reg_param))
-            .addGrid(lr.elasticNetParam, list(axes.elastic_net))
-            .addGrid(lr.tol, list(axes.tol))
-            .addGrid(lr.maxIter, list(axes.max_iter))
-            .build())
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction",
-                                              labelCol=label_col, metricName="areaUnderROC")
-    with_folds = train.withColumn("_fold", fold_index(key_col, folds, seed))
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol="_fold", parallelism=parallelism, seed=seed)
-    model = cv.fit(with_folds)
-    rows = []
-    for params, metric in zip(grid, model.avgMetrics):
-        values = {p.name: v for p, v in params.items()}
-        for threshold in axes.threshold:
-            rows.append((float(values["regParam"]), float(values["elasticNetParam"]),
-                         float(values["tol"]), int(values["maxIter"]), float(threshold),
-                         float(metric)))
-    best_i = max(range(len(grid)), key=lambda i: model.avgMetrics[i])
-    best_values = {p.name: v for p, v in grid[best_i].items()}
-    best = {"reg_param": float(best_values["regParam"]),
-            "elastic_net": float(best_values["elasticNetParam"]),
-            "tol": float(best_values["tol"]), "max_iter": int(best_values["maxIter"]),
-            "threshold": 0.5 if 0.5 in axes.threshold else float(axes.threshold[0])}
-    return TuningResult(grid=spark.createDataFrame(rows, GRID_SCHEMA), best=best,
-                        best_avg_auc=float(model.avgMetrics[best_i]),
-                        best_model=model.bestModel)
-
-
-BEST_SCHEMA = ("reg_param double, elastic_net double, tol double, max_iter int, "
-               "threshold double, avg_auc double")
-
-
-def save_tuning(spark: SparkSession, result: TuningResult, path: str) -> None:
-    """Write the grid metrics, the refitted best model and the best setting under ``path``.
-    The best setting is written last, so its folder marks a complete save."""
-    result.grid.write.parquet(f"{path}/grid")
-    result.best_model.write().save(f"{path}/best_model")
-    b = result.best
-    spark.createDataFrame([(b["reg_param"], b["elastic_net"], b["tol"], b["max_iter"],
-                            b["threshold"], result.best_avg_auc)], BEST_SCHEMA
-                          ).coalesce(1).write.parquet(f"{path}/best")
-
-
-def load_tuning(spark: SparkSession, path: str) -> TuningResult:
-    """Read a search written by ``save_tuning``."""
-    row = spark.read.parquet(f"{path}/best").first()
-    best = {k: row[k] for k in ("reg_param", "elastic_net", "tol", "max_iter", "threshold")}
-    return TuningResult(grid=spark.read.parquet(f"{path}/grid"), best=best,
-                        best_avg_auc=row["avg_auc"],
-                        best_model=LogisticRegressionModel.load(f"{path}/best_model"))

@@ -9,24 +9,21 @@ before the split, so the test part has no unseen category.
 
 from __future__ import annotations
 
-import hashlib
-import threading
-import uuid
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.models.classification import (GridAxes, TuningResult, area_under_roc,
-                                            feature_pipeline, load_tuning, save_tuning,
-                                            score_columns, sized_for_training, split_label,
-                                            tune_logistic_regression)
+from loomstat.models.classification import (area_under_roc, feature_pipeline, score_columns,
+                                            split_label)
+from loomstat.models.tuning import GridAxes, TuningResult, tune_logistic_regression
 from loomstat.operators.aggregate import filter_not_null
 from loomstat.operators.categorical import category_indexes
-from loomstat.session import checkpoint_root, child_folders, path_exists, path_fingerprint
-from loomstat.sources.tables import read_table, table_path
+from loomstat.session import materialize, scratch_path
+from loomstat.sources.tables import read_table
 
 TABLE = "bank_contacts"
 KEY = "contact_id"
@@ -39,9 +36,6 @@ RAW_INDEX = ["credit_default", "housing", "loan", "contact", "month", "day_of_we
 FEATURE_ORDER = ["job", "marital", "education", "credit_default", "housing", "loan", "contact",
                  "month", "day_of_week", "poutcome"]
 SPLIT_SEED = 11
-# Identifies how splits, folds and features are derived; part of a saved search's key, so a
-# change to any of them never reuses a search made the old way.
-SEARCH_LAYOUT = "md5-split-folds,freq-desc-index,onehot-4,raw-6"
 TRAIN_FRACTION = 0.6
 BASELINE_MAX_ITER = 20
 
@@ -162,17 +156,20 @@ def bank_train_test_split(calls: DataFrame, seed: int = SPLIT_SEED) -> DataFrame
 
 @dataclass
 class Prepared:
+    """Encoded training and test rows, and the fitted encoders that made them."""
+
     train: DataFrame
     test: DataFrame
+    encoders: PipelineModel
 
 
-def prepare(calls: DataFrame, seed: int = SPLIT_SEED) -> Prepared:
-    """Encoded kept rows split into a cached training part and a test part."""
-    encoded = with_split(encode_calls(calls).rows, seed).select(KEY, LABEL, "features", "split")
-    train = sized_for_training(encoded.where(F.col("split") == "train")
-                               .withColumn(LABEL, F.col(LABEL).cast("double")))
-    test = encoded.where(F.col("split") == "test").withColumn(LABEL, F.col(LABEL).cast("double"))
-    return Prepared(train=train, test=test)
+def prepare(spark: SparkSession, calls: DataFrame, seed: int = SPLIT_SEED) -> Prepared:
+    """Encode the kept rows, write them once and split them into training and test part."""
+    encoded = encode_calls(calls)
+    rows = with_split(encoded.rows, seed).select(KEY, F.col(LABEL).cast("double").alias(LABEL), "features", "split")
+    rows = materialize(rows, spark, "encoded_calls")
+    return Prepared(train=rows.where(F.col("split") == "train"), test=rows.where(F.col("split") == "test"),
+                    encoders=encoded.model)
 
 
 def fit_baseline(train: DataFrame, max_iter: int = BASELINE_MAX_ITER):
@@ -180,10 +177,10 @@ def fit_baseline(train: DataFrame, max_iter: int = BASELINE_MAX_ITER):
     return LogisticRegression(labelCol=LABEL, maxIter=max_iter, regParam=0.0).fit(train)
 
 
-def bank_holdout_scores(calls: DataFrame) -> DataFrame:
+def bank_holdout_scores(spark: SparkSession, calls: DataFrame) -> DataFrame:
     """Test rows scored by the baseline model: contact_id, y, raw_score, probability,
     prediction."""
-    prepared = prepare(calls)
+    prepared = prepare(spark, calls)
     model = fit_baseline(prepared.train)
     scored = model.transform(prepared.test)
     return scored.select(KEY, F.col(LABEL).cast("int").alias(LABEL), *score_columns(scored))
@@ -205,16 +202,28 @@ def bank_score_auc(spark: SparkSession, calls: DataFrame, score_col: str = "dura
 
 
 def tune(spark: SparkSession, prepared: Prepared, axes: GridAxes = GridAxes()) -> TuningResult:
-    """Cross-validated grid search on the cached training part (two fits at a time)."""
+    """Cross-validated grid search on the training part, two fits at a time."""
     return tune_logistic_regression(spark, prepared.train, LABEL, KEY, axes=axes, folds=3,
                                     parallelism=2, seed=SPLIT_SEED)
 
 
-def bank_grid_metrics(spark: SparkSession, calls: DataFrame) -> DataFrame:
-    return tune(spark, prepare(calls)).grid
+def bank_grid_metrics(spark: SparkSession, calls: DataFrame, axes: GridAxes = GridAxes()) -> DataFrame:
+    """Every grid setting with its mean cross-validated ROC area."""
+    return tune(spark, prepare(spark, calls), axes).grid
+
 
+def save_classifier(prepared: Prepared, result: TuningResult, path: str) -> None:
+    """Save the encoders and the tuned model as one pipeline that accepts raw calls."""
+    PipelineModel([*prepared.encoders.stages, result.best_model]).write().save(path)
 
-def best_setting_row(spark: SparkSession, prepared: Prepared, result: TuningResult) -> DataFrame:
+
+def bank_best_setting(spark: SparkSession, calls: DataFrame, classifier_path: str,
+                      axes: GridAxes = GridAxes()) -> DataFrame:
+    """The best grid setting, its cross-validated ROC area and its test ROC area after
+    refitting on all training rows. The refitted classifier is saved to ``classifier_path``."""
+    prepared = prepare(spark, calls)
+    result = tune(spark, prepared, axes)
+    save_classifier(prepared, result, classifier_path)
     test_auc = area_under_roc(result.best_model.transform(prepared.test), "rawPrediction", LABEL)
     b = result.best
     return spark.createDataFrame(
@@ -224,16 +233,18 @@ def best_setting_row(spark: SparkSession, prepared: Prepared, result: TuningResu
         "avg_auc double, test_auc double")
 
 
-def bank_best_setting(spark: SparkSession, calls: DataFrame) -> DataFrame:
-    """The best grid setting, its cross-validated ROC area and its test ROC area after
-    refitting on all training rows."""
-    prepared = prepare(calls)
-    return best_setting_row(spark, prepared, tune(spark, prepared))
+def bank_call_scores(calls: DataFrame, classifier_path: str) -> DataFrame:
+    """Score raw calls with a classifier saved by ``bank_best_setting``: contact_id, y and the
+    probability that y is 1, one row per call without a null categorical."""
+    classifier = PipelineModel.load(classifier_path)
+    scored = classifier.transform(complete_calls(calls).dropDuplicates([KEY]))
+    return scored.select(KEY, F.col(LABEL).cast("int").alias(LABEL),
+                         vector_to_array("probability")[1].alias("probability"))
 
 
 def bank_tuned_auc(spark: SparkSession, calls: DataFrame, axes: GridAxes = GridAxes()) -> DataFrame:
     """Test ROC area of the baseline model and of the tuned model."""
-    prepared = prepare(calls)
+    prepared = prepare(spark, calls)
     before = area_under_roc(fit_baseline(prepared.train).transform(prepared.test),
                             "rawPrediction", LABEL)
     result = tune(spark, prepared, axes)
@@ -262,77 +273,23 @@ def train_test_split_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def holdout_scores_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bank_holdout_scores(_calls(spark, base_dir))
+    return bank_holdout_scores(spark, _calls(spark, base_dir))
 
 
 def score_auc_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return bank_score_auc(spark, _calls(spark, base_dir))
 
 
-# Finished searches of this process, by (session, dataset key): the grid metrics, the
-# refitted best model and the prepared split are reused instead of searched again.
-_SEARCHES: dict[tuple[int, str], tuple[Prepared, TuningResult]] = {}
-_SEARCH_LOCK = threading.Lock()
-
-
-def dataset_key(spark: SparkSession, base_dir: str) -> str:
-    """Identity of the calls table: its path, size and modification time."""
-    return path_fingerprint(spark, table_path(base_dir, TABLE))
-
-
-def _saved_search_root(spark: SparkSession, key: str) -> str:
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:20]
-    return f"{checkpoint_root(spark)}/loomstat/bank_searches/{digest}"
-
-
-def _load_saved_search(spark: SparkSession, root: str) -> TuningResult | None:
-    for attempt in sorted(child_folders(spark, root)):
-        if path_exists(spark, f"{attempt}/best/_SUCCESS"):
-            return load_tuning(spark, attempt)
-    return None
-
-
-def search_once(spark: SparkSession, calls: DataFrame, dataset_key: str,
-                axes: GridAxes = GridAxes()) -> tuple[Prepared, TuningResult]:
-    """Run the grid search for the dataset identified by ``dataset_key``, or reuse it.
-
-    A finished search is kept in memory for this session and saved (grid metrics, best
-    setting and the refitted best model) under the checkpoint folder, keyed by the dataset
-    identity, the grid and the seed; a later run on the same data loads it instead of
-    fitting the grid again.
-    """
-    key = f"{dataset_key}|{axes}|{SPLIT_SEED}|{SEARCH_LAYOUT}"
-    memo = (id(spark), key)
-    with _SEARCH_LOCK:
-        return _search_locked(spark, calls, key, memo, axes)
-
-
-def _search_locked(spark: SparkSession, calls: DataFrame, key: str, memo: tuple[int, str],
-                   axes: GridAxes) -> tuple[Prepared, TuningResult]:
-    if memo not in _SEARCHES:
-        prepared = prepare(calls)
-        root = _saved_search_root(spark, key)
-        result = _load_saved_search(spark, root)
-        if result is None:
-            result = tune(spark, prepared, axes)
-            save_tuning(spark, result, f"{root}/attempt-{uuid.uuid4().hex[:12]}")
-        _SEARCHES[memo] = (prepared, result)
-    return _SEARCHES[memo]
-
-
-def tuned_auc_for(spark: SparkSession, calls: DataFrame, dataset_key: str) -> DataFrame:
-    """``bank_tuned_auc`` sharing its search with the other queries on the same dataset."""
-    prepared, result = search_once(spark, calls, dataset_key)
-    before = area_under_roc(fit_baseline(prepared.train).transform(prepared.test),
-                            "rawPrediction", LABEL)
-    after = area_under_roc(result.best_model.transform(prepared.test), "rawPrediction", LABEL)
-    return spark.createDataFrame([(before, after)], "auc_before double, auc_after double")
-
-
 def grid_metrics_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    return search_once(spark, _calls(spark, base_dir), dataset_key(spark, base_dir))[1].grid
+    return bank_grid_metrics(spark, _calls(spark, base_dir))
 
 
 def best_setting_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepared, result = search_once(spark, _calls(spark, base_dir), dataset_key(spark, base_dir))
-    return best_setting_row(spark, prepared, result)
+    return bank_best_setting(spark, _calls(spark, base_dir), scratch_path(spark, "call_classifier"))
+
+
+def call_scores_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tune and save a classifier, then load it and score every call."""
+    calls, path = _calls(spark, base_dir), scratch_path(spark, "call_classifier")
+    bank_best_setting(spark, calls, path)
+    return bank_call_scores(calls, path)

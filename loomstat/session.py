@@ -79,18 +79,3 @@ def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_fingerprint(spark: SparkSession, path: str) -> str:
-    """``path`` with its length and modification time, to recognise unchanged inputs."""
-    hpath, fs = _file_system(spark, path)
-    status = fs.getFileStatus(hpath)
-    return f"{path}|{status.getLen()}|{status.getModificationTime()}"
-
-
-def child_folders(spark: SparkSession, path: str) -> list[str]:
-    """Sub-folders of ``path`` (none if it does not exist)."""
-    hpath, fs = _file_system(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [str(st.getPath()) for st in fs.listStatus(hpath) if st.isDirectory()]

@@ -1,9 +1,11 @@
 import math
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
-from loomstat.models.classification import GridAxes
 from loomstat.operators.features import build_vocabulary, term_statistics
+from loomstat.models.tuning import GridAxes, areas_under_roc
 from loomstat.plans import bank, text_models
 
 
@@ -117,8 +119,8 @@ def test_score_auc_close_to_rank_sum(spark, calls):
     assert abs(got.auc - _rank_auc(pairs)) <= 0.005
 
 
-def test_holdout_scores_beat_chance(calls):
-    scored = bank.bank_holdout_scores(calls).collect()
+def test_holdout_scores_beat_chance(spark, calls):
+    scored = bank.bank_holdout_scores(spark, calls).collect()
     assert all(0 < r.probability < 1 for r in scored)
     assert all(r.prediction == int(r.probability > 0.5) for r in scored)
     assert _rank_auc([(r.raw_score, r.y) for r in scored]) > 0.6
@@ -127,7 +129,7 @@ def test_holdout_scores_beat_chance(calls):
 def test_small_grid_search_picks_best(spark, calls):
     axes = GridAxes(reg_param=(0.01, 2.0), elastic_net=(0.0,), tol=(0.01,), max_iter=(1, 10),
                     threshold=(0.25, 0.5))
-    result = bank.tune(spark, bank.prepare(calls), axes)
+    result = bank.tune(spark, bank.prepare(spark, calls), axes)
     grid = result.grid.collect()
     assert len(grid) == 8
     assert result.best_avg_auc == max(r.avg_auc for r in grid)
@@ -176,3 +178,24 @@ def test_review_cluster_samples_law(spark, sf_dir):
     for r in samples:
         shown[r.prediction] = shown.get(r.prediction, 0) + 1
     assert shown == {p: min(5, n) for p, n in sizes.items()}
+
+
+def test_areas_equal_rank_sums(spark):
+    rng = np.random.default_rng(2)
+    x, y = rng.integers(0, 4, (300, 3)).astype(float), rng.integers(0, 2, 300)
+    weights = np.vstack([rng.normal(size=(4, 4)), np.zeros(4)])
+    rows = spark.createDataFrame([(Vectors.dense(a), int(b)) for a, b in zip(x, y)], ["features", "y"])
+    areas = areas_under_roc(rows, weights, "y")
+    for model, w in enumerate(weights):
+        score = x @ w[:3] + w[3]
+        pairs = np.sign(np.round(score[y == 1][:, None] - score[y == 0], 9))
+        assert abs(areas[model] - (pairs.mean() + 1) / 2) < 1e-9
+
+
+def test_saved_classifier_scores_raw_calls(spark, calls, tmp_path):
+    axes = GridAxes(reg_param=(0.01,), elastic_net=(0.0,), tol=(0.01,), max_iter=(10,), threshold=(0.5,))
+    path = str(tmp_path / "classifier")
+    bank.bank_best_setting(spark, calls, path, axes)
+    scores = bank.bank_call_scores(calls, path).collect()
+    assert len(scores) == bank.bank_feature_vectors(calls).count() == len({r.contact_id for r in scores})
+    assert all(0 <= r.probability <= 1 for r in scores)

@@ -1,5 +1,4 @@
-from loomstat.session import (checkpoint_root, child_folders, materialize, path_exists,
-                              path_fingerprint, scratch_path)
+from loomstat.session import (checkpoint_root, materialize, path_exists, scratch_path)
 
 
 def test_scratch_paths_are_new_and_under_the_checkpoint_root(spark):
@@ -14,5 +13,3 @@ def test_materialize_round_trip_and_fingerprint(spark):
     assert sorted(r.n for r in back.collect()) == list(range(10))
     files = back.inputFiles()
     folder = files[0].rsplit("/", 1)[0]
-    assert path_fingerprint(spark, folder).startswith(folder + "|")
-    assert child_folders(spark, folder + "-missing") == []
