@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.session import materialize
@@ -42,19 +42,20 @@ def term_statistics(tokenized: DataFrame, tokens_col: str = "tokens",
             .agg(F.sum("tf").cast("bigint").alias("tf"), F.sum("df").cast("bigint").alias("df")))
 
 
-def _tf_cutoff(qualified: DataFrame, max_size: int) -> int | None:
-    """The smallest tf that can still enter a vocabulary of ``max_size`` terms, or None when
-    every qualified term fits. Reads a histogram of tf values (one row per distinct tf),
-    which is far smaller than the term list."""
-    hist = qualified.groupBy("tf").count().orderBy(F.col("tf").desc()).collect()
-    if sum(row["count"] for row in hist) <= max_size:
-        return None
-    seen = 0
-    for row in hist:
-        seen += row["count"]
+def _frequency_bucket(tf: Column) -> Column:
+    """One of at most 64 x 32 logarithmic buckets of total frequencies."""
+    return F.floor(F.log2(tf) * 32)
+
+
+def _lowest_bucket(qualified: DataFrame, max_size: int) -> int:
+    """The bucket that holds the last term of a vocabulary of ``max_size`` terms."""
+    sizes = qualified.groupBy(_frequency_bucket(F.col("tf")).alias("bucket")).count().collect()
+    seen, lowest = 0, 0
+    for bucket, count in sorted(sizes, reverse=True):
+        seen, lowest = seen + count, bucket
         if seen >= max_size:
-            return int(row["tf"])
-    return None
+            break
+    return lowest
 
 
 def build_vocabulary(spark: SparkSession, stats: DataFrame, min_df: int = DEFAULT_MIN_DF,
@@ -63,9 +64,9 @@ def build_vocabulary(spark: SparkSession, stats: DataFrame, min_df: int = DEFAUL
     0, 1, ... by ``tf`` descending (ties by term). Columns: term_index, term, tf, df.
 
     The qualifying terms are written to the checkpoint folder once, so the text is not
-    tokenised again for each of the following steps. When more terms qualify than fit, a
-    histogram of tf values finds the cut so that only terms at or above it are ranked; the
-    final numbering sorts at most ``max_size`` rows. The vocabulary itself is written too,
+    tokenised again for each of the following steps. Counts of terms in a fixed number of
+    frequency buckets find the cut, so that only terms at or above it are ranked; the final
+    numbering sorts at most ``max_size`` rows. The vocabulary itself is written too,
     since it feeds several joins.
     """
     qualified = materialize(stats.where(F.col("df") >= min_df), spark, "qualified_terms")
@@ -73,10 +74,9 @@ def build_vocabulary(spark: SparkSession, stats: DataFrame, min_df: int = DEFAUL
 
 
 def _index_vocabulary(spark: SparkSession, qualified: DataFrame, max_size: int) -> DataFrame:
-    cutoff = _tf_cutoff(qualified, max_size)
-    if cutoff is not None:
-        qualified = (qualified.where(F.col("tf") >= cutoff)
-                     .orderBy(F.col("tf").desc(), F.col("term").asc()).limit(max_size))
+    lowest = _lowest_bucket(qualified, max_size)
+    qualified = (qualified.where(_frequency_bucket(F.col("tf")) >= lowest)
+                 .orderBy(F.col("tf").desc(), F.col("term").asc()).limit(max_size))
     w = Window.orderBy(F.col("tf").desc(), F.col("term").asc())
     vocab = qualified.select((F.row_number().over(w) - 1).cast("int").alias("term_index"),
                              "term", "tf", "df")

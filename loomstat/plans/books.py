@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstat.functions.text import words
 from loomstat.operators.rank import top_k, top_k_per_group
 from loomstat.operators.words import total_words, with_frequency, word_counts
 from loomstat.sources.delimited import scan_text_lines
@@ -117,3 +118,26 @@ def top_words_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_words_per_book_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_words_per_book(read_table(spark, base_dir, TABLE).select("book_title", "value"))
+
+
+CONCORDANCE_SQL = """
+WITH w AS (SELECT unnest(regexp_extract_all(lower(value), '[A-Za-z0-9_]+')) AS word, book_title, line_no
+           FROM book_lines)
+SELECT word, book_title, count(*) AS n, list_sort(list_distinct(list(line_no))) AS line_nos
+FROM w GROUP BY word, book_title
+"""
+
+
+def concordance(lines: DataFrame) -> DataFrame:
+    """For every word and book: its occurrences and the numbers of the lines that hold it.
+
+    Occurrences are first counted per line, so the lists grow with lines, not with words.
+    """
+    per_line = (lines.select("book_title", "line_no", F.explode(words("value")).alias("word"))
+                .groupBy("word", "book_title", "line_no").agg(F.count(F.lit(1)).alias("n")))
+    return (per_line.groupBy("word", "book_title")
+            .agg(F.sum("n").alias("n"), F.array_sort(F.collect_list("line_no")).alias("line_nos")))
+
+
+def concordance_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    return concordance(read_table(spark, base_dir, TABLE))

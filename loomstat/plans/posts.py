@@ -246,6 +246,41 @@ def _frequent_tags(batches, counters: int):
                         "n": pd.Series([n for _, n in top], dtype="int64")})
 
 
+HASHTAG_PAIRS_SQL = """
+WITH p AS (SELECT DISTINCT post_id, text FROM posts),
+t AS (SELECT row_number() OVER () AS post, list_distinct(list_filter(string_split(text, ' '),
+             lambda x: starts_with(x, '#'))) AS tags FROM p),
+u AS (SELECT post, unnest(tags) AS tag FROM t),
+c AS (SELECT tag, count(*) AS n FROM u GROUP BY tag),
+b AS (SELECT x.tag AS tag_a, y.tag AS tag_b, count(*) AS n_posts
+      FROM u x JOIN u y ON x.post = y.post AND x.tag < y.tag GROUP BY ALL)
+SELECT tag_a, tag_b, n_posts, n_posts / (a.n + d.n - n_posts) AS jaccard
+FROM b JOIN c a ON a.tag = tag_a JOIN c d ON d.tag = tag_b
+"""
+
+
+def hashtag_pairs(posts: DataFrame) -> DataFrame:
+    """Tags used together: posts holding both, and their share of the posts holding either.
+
+    Repeated deliveries of a post count once, as does a tag repeated within a post. Pairs are
+    formed inside each post and counted per task before the shuffle.
+    """
+    tags = (posts.select("post_id", "text").distinct()
+            .select(F.array_sort(F.array_distinct(hashtags("text"))).alias("tags")))
+    single = tags.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (tags.select("tags", F.posexplode("tags").alias("place", "tag_a"))
+             .select("tag_a", F.explode(F.slice("tags", F.col("place") + 2, F.size("tags"))).alias("tag_b"))
+             .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_posts")))
+    first, second = (single.select(F.col("tag").alias(f"tag_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    either = F.col("n_a") + F.col("n_b") - F.col("n_posts")
+    return (pairs.join(first, "tag_a").join(second, "tag_b")
+            .select("tag_a", "tag_b", "n_posts", (F.col("n_posts") / either).alias("jaccard")))
+
+
+def hashtag_pairs_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hashtag_pairs(_posts(spark, base_dir))
+
+
 def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, TABLE)
 

@@ -7,7 +7,7 @@ A document is a review row with a non-null body. Statistics that define the voca
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.functions.text import (STOP_WORDS_ENGLISH, WORD_PATTERN, bigrams,
@@ -119,15 +119,15 @@ def with_body(reviews: DataFrame) -> DataFrame:
 def unique_reviews(reviews: DataFrame, cols: list[str]) -> DataFrame:
     """One row per review_id over ``cols`` (which include review_id).
 
-    Rows sharing a review_id are copies, so a distinct over the projected columns is an
-    exact de-duplication that shuffles only those columns.
+    Rows sharing a review_id are copies, so any of them will do. The rows end up spread by
+    review_id, which later groupings by review reuse.
     """
-    return reviews.select(*cols).distinct()
+    return ensure_parallelism(reviews.select(*cols), key="review_id").dropDuplicates(["review_id"])
 
 
 def tokenize(reviews: DataFrame, keep: tuple[str, ...] = ("review_id",)) -> DataFrame:
     """``tokens``: lower-case words without stop words, followed by their bigrams."""
-    return ensure_parallelism(reviews).select(*keep, review_tokens("review_body").alias("tokens"))
+    return reviews.select(*keep, review_tokens("review_body").alias("tokens"))
 
 
 def review_tokens_table(reviews: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def review_token_counts(reviews: DataFrame) -> DataFrame:
 def review_corpus(spark: SparkSession, reviews: DataFrame, min_df: int = DEFAULT_MIN_DF,
                   max_size: int = DEFAULT_VOCABULARY_SIZE) -> Corpus:
     """Vocabulary and document count over every review row with a body (repeats included)."""
-    return fit_vocabulary(spark, tokenize(with_body(reviews)), min_df=min_df, max_size=max_size)
+    return fit_vocabulary(spark, tokenize(ensure_parallelism(with_body(reviews))), min_df=min_df, max_size=max_size)
 
 
 def review_vocabulary(spark: SparkSession, reviews: DataFrame, min_df: int = DEFAULT_MIN_DF,
@@ -173,7 +173,7 @@ def review_tfidf(corpus: Corpus, reviews: DataFrame) -> DataFrame:
 def top_bigrams(reviews: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` most frequent bigrams (after stop-word removal) with n and df."""
     kept = ensure_parallelism(with_body(reviews)).select(
-        bigrams(remove_stop_words(words("review_body"))).alias("tokens"))
+        remove_stop_words(words("review_body")).alias("words")).select(bigrams("words").alias("tokens"))
     stats = term_statistics(kept).withColumnRenamed("term", "bigram").withColumnRenamed("tf", "n")
     return top_k(stats, "n", k, tie_break="bigram").select("bigram", "n", "df")
 
@@ -206,7 +206,7 @@ def rating_by_category(reviews: DataFrame) -> DataFrame:
 def token_count_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per category: reviews with a body, approximate median and 99th percentile of tokens."""
     docs = unique_reviews(with_body(reviews), ["review_id", "product_category", "review_body"])
-    lengths = ensure_parallelism(docs).select(
+    lengths = docs.select(
         "product_category", F.size(review_tokens("review_body")).alias("n_tokens"))
     q = F.percentile_approx("n_tokens", [0.5, 0.99], accuracy)
     return (lengths.groupBy("product_category")
@@ -278,3 +278,30 @@ def scan_category(spark: SparkSession, base_path: str, category: str = "Electron
     """Read one category folder of the category-partitioned review dataset, keeping the
     category column (only that folder is listed and read)."""
     return scan_partition(spark, base_path, "product_category", category).select(*REVIEW_COLUMNS)
+
+
+MONTHLY_TREND_SQL = """
+WITH u AS (SELECT DISTINCT review_id, product_category, star_rating, review_date
+           FROM product_reviews WHERE review_date IS NOT NULL),
+m AS (SELECT product_category, CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS n_reviews,
+             avg(star_rating) AS mean_rating
+      FROM u GROUP BY ALL)
+SELECT *, CAST(sum(n_reviews) OVER (PARTITION BY product_category ORDER BY month) AS BIGINT) AS total_so_far FROM m
+"""
+
+
+def monthly_trend(reviews: DataFrame) -> DataFrame:
+    """Per category and month: new reviews, their mean rating and all reviews so far.
+
+    Reviews without a date are left out. Only the monthly counts are put in order.
+    """
+    dated = unique_reviews(reviews.where(F.col("review_date").isNotNull()),
+                           ["review_id", "product_category", "star_rating", "review_date"])
+    months = (dated.groupBy("product_category", F.trunc("review_date", "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("star_rating").alias("mean_rating")))
+    so_far = Window.partitionBy("product_category").orderBy("month")
+    return months.withColumn("total_so_far", F.sum("n_reviews").over(so_far))
+
+
+def monthly_trend_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly_trend(read_table(spark, base_dir, TABLE))

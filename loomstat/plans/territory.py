@@ -7,7 +7,7 @@ padding and case are kept, so labels differing only in trailing spaces are separ
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.operators.aggregate import group_count, group_mean
@@ -90,3 +90,41 @@ def mean_population_per_region_from(spark: SparkSession, base_dir: str) -> DataF
 
 def region_summary_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return region_summary(read_table(spark, base_dir, TABLE))
+
+
+INDICATORS = ["pop_density", "coastline", "net_migration", "infant_mortality", "gdp_per_capita", "literacy_pct",
+              "phones_per_1000", "arable_pct", "crops_pct", "other_pct", "birthrate", "deathrate", "agriculture",
+              "industry", "service"]
+
+REGION_INDICATORS_SQL = f"""
+WITH texts AS (SELECT region, {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in INDICATORS if c != "gdp_per_capita")}
+               FROM territory_stats),
+known AS (SELECT region, indicator, CAST(replace(value, ',', '.') AS DOUBLE) AS value
+          FROM (UNPIVOT texts ON COLUMNS(* EXCLUDE region) INTO NAME indicator VALUE value)
+          WHERE regexp_full_match(value, '-?[0-9]+(,[0-9]+)?')
+          UNION ALL SELECT region, 'gdp_per_capita', gdp_per_capita FROM territory_stats
+          WHERE gdp_per_capita IS NOT NULL)
+SELECT region, indicator, count(*) AS n, avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
+FROM known GROUP BY region, indicator
+"""
+
+
+def decimal_comma(text: Column) -> Column:
+    """The number that a text such as '48,0' states; null for any other text."""
+    return F.when(text.rlike(r"^-?[0-9]+(,[0-9]+)?\z"), F.replace(text, F.lit(","), F.lit(".")).cast("double"))
+
+
+def region_indicators(sheet: DataFrame) -> DataFrame:
+    """Per region and indicator: territories with a known value, and its mean, least and largest."""
+    kinds = dict(sheet.dtypes)
+    values = [(decimal_comma(F.col(c)) if kinds[c] == "string" else F.col(c).cast("double")).alias(c)
+              for c in INDICATORS]
+    known = (sheet.select("region", *values).unpivot("region", INDICATORS, "indicator", "value")
+             .where(F.col("value").isNotNull()))
+    return known.groupBy("region", "indicator").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean_value"), F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"))
+
+
+def region_indicators_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    return region_indicators(read_table(spark, base_dir, TABLE))

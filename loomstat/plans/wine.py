@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from loomstat.operators.aggregate import filter_not_null, group_count
 from loomstat.operators.sql import sql_over_views
+from loomstat.session import materialize, scratch_path
 from loomstat.sources.delimited import scan_csv_with_schema
 from loomstat.sources.tables import read_table
 
@@ -71,9 +72,12 @@ def us_sample(spark: SparkSession, reviews: DataFrame, n: int = 5, country: str
 
 
 def count_per_country(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Reviews per country (null is a group), ordered ascending with null first and again
-    descending with null last. Both orderings sort the same small aggregated result."""
-    counts = group_count(reviews, "country")
+    """Reviews per country (null is a group), ordered ascending and again descending."""
+    return in_country_order(group_count(reviews, "country"))
+
+
+def in_country_order(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counts per country ordered ascending with null first, and descending with null last."""
     ascending = counts.orderBy(F.col("country").asc_nulls_first())
     descending = counts.orderBy(F.col("country").desc_nulls_last())
     return ascending, descending
@@ -110,8 +114,18 @@ def us_sample_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return us_sample(spark, read_table(spark, base_dir, TABLE))
 
 
+def deliver_country_counts(spark: SparkSession, reviews: DataFrame, out_path: str) -> DataFrame:
+    """Count once and write the result in both orders, as ``out_path/ascending`` and
+    ``out_path/descending``. Returns the ascending one."""
+    counts = materialize(group_count(reviews, "country"), spark, "country_counts")
+    ascending, descending = in_country_order(counts)
+    ascending.coalesce(1).write.parquet(f"{out_path}/ascending")
+    descending.coalesce(1).write.parquet(f"{out_path}/descending")
+    return ascending
+
+
 def count_per_country_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    return count_per_country(read_table(spark, base_dir, TABLE))[0]
+    return deliver_country_counts(spark, read_table(spark, base_dir, TABLE), scratch_path(spark, "country_counts"))
 
 
 def complete_rows_from(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,3 +138,23 @@ def points_by_variety_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_quantiles_by_country_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_quantiles_by_country(read_table(spark, base_dir, TABLE))
+
+
+REVIEW_COLUMNS = ["country", "description", "designation", "points", "price", "province", "region_1", "region_2",
+                  "taster_twitter_handle", "title", "variety", "winery"]
+
+DISTINCT_REVIEWS_SQL = f"""
+SELECT min(id) AS id, {", ".join(REVIEW_COLUMNS)}, count(*) AS n_copies
+FROM wine_reviews GROUP BY {", ".join(REVIEW_COLUMNS)}
+"""
+
+
+def distinct_reviews(reviews: DataFrame) -> DataFrame:
+    """One row per review that the export repeats under several ids: the smallest id and the
+    number of copies. Copies agree in every other column, nulls included."""
+    return (reviews.groupBy(*REVIEW_COLUMNS).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n_copies"))
+            .select("id", *REVIEW_COLUMNS, "n_copies"))
+
+
+def distinct_reviews_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    return distinct_reviews(read_table(spark, base_dir, TABLE))

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(1, 32)}
+"""Characters that Spark writes as % and two hexadecimal digits in partition folder names."""
+
+
 def partition_folder(base_path: str, key: str, value: str) -> str:
-    return f"{base_path.rstrip('/')}/{key}={value}"
+    name = "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in value)
+    return f"{base_path.rstrip('/')}/{key}={name}"
 
 
 def scan_partition(spark: SparkSession, base_path: str, key: str | None = None,
