@@ -38,33 +38,36 @@ def preview_batch(df: DataFrame, batch_id: int, n: int = 10, echo: bool = True)
     return rows
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session to read a stream in, with the settings of ``spark``.
+
+    ``state_partitions`` sets how many partitions a stateful step keeps its state in; it is
+    fixed when the query first starts (later restarts read it from the checkpoint), so size
+    it for the largest expected state. Without it the shuffle partition count applies.
+    """
+    if state_partitions is None:
+        return spark
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return own
+
+
 def start(stream: DataFrame, on_batch: BatchFn, checkpoint: str, trigger: dict | None = None,
-          output_mode: str = "append", name: str | None = None,
-          state_partitions: int | None = None) -> StreamingQuery:
+          output_mode: str = "append", name: str | None = None) -> StreamingQuery:
     """Start ``stream`` with a ``foreachBatch`` sink and its own checkpoint folder.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"processingTime": "2 seconds"}``); by default all available input is processed in
-    micro-batches and the query stops. ``state_partitions`` sets how many partitions a
-    stateful step keeps its state in; it is fixed when the query first starts (later
-    restarts read it from the checkpoint), so size it for the largest expected state.
-    Without it the session's shuffle partition count applies.
+    micro-batches and the query stops.
     """
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if state_partitions is None:
-        return writer.start()
-    # A query runs in its own copy of the session, taken when it starts.
-    spark = stream.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:

@@ -20,7 +20,7 @@ from loomstat.functions.geo import BoundingBox, in_box
 from loomstat.functions.text import flatten_whitespace, hashtags
 from loomstat.operators.windows import window_distinct_keys, window_key_counts, window_top_k
 from loomstat.streaming.feed import read_post_feed
-from loomstat.streaming.sinks import read_batches, start, write_batch
+from loomstat.streaming.sinks import read_batches, start, stream_session, write_batch
 
 # (window length, slide, report label in seconds)
 REPORTS = (("60 seconds", "10 seconds", 60), ("10 seconds", "2 seconds", 10))
@@ -69,8 +69,9 @@ def start_trending_reports(spark: SparkSession, feed_path: str, out: ReportOutpu
                            file_format: str = "parquet",
                            state_partitions: int | None = None) -> list[StreamingQuery]:
     """Start both window reports from one post stream; returns the running queries.
-    ``state_partitions`` sizes each report's window state (see ``sinks.start``)."""
-    posts = read_post_feed(spark, feed_path, file_format=file_format)
+    ``state_partitions`` sizes each report's window state (see ``sinks.stream_session``)."""
+    posts = read_post_feed(stream_session(spark, state_partitions), feed_path,
+                           file_format=file_format)
     tags = tag_stream(posts, box, flatten, lateness)
     queries = []
     for size, slide, seconds in REPORTS:
@@ -86,7 +87,7 @@ def start_trending_reports(spark: SparkSession, feed_path: str, out: ReportOutpu
             batch.unpersist()
 
         queries.append(start(counts, on_batch, out.checkpoint(seconds), trigger,
-                             output_mode="append", state_partitions=state_partitions))
+                             output_mode="append"))
     return queries
 
 

@@ -5,9 +5,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from loomstat.plans import posts as post_plans
-from loomstat.streaming import trending
+from loomstat.streaming import archive, surges, trending
 from loomstat.streaming.feed import POST_SCHEMA
-from loomstat.streaming.posts import run_to_end
+from loomstat.streaming.posts import StreamOutput, run_to_end
 
 T0 = datetime.datetime(2026, 3, 14, 8, 0, 0, tzinfo=datetime.timezone.utc)
 
@@ -76,3 +76,36 @@ def test_box_report_flattens_text_and_filters(spark):
         run_to_end(query)
     tags = {r.tag for r in trending.read_reports(spark, out).collect()}
     assert tags == {"#in", "#side"}
+
+
+def test_surges_compare_a_minute_with_the_one_before(spark):
+    root = tempfile.mkdtemp(prefix="loomstat-stream-")
+    feed, out = os.path.join(root, "feed"), StreamOutput(os.path.join(root, "out"))
+    # made-up posts: #up grows, #down shrinks, #new appears late in the feed
+    batches = [[_post(1, 5, "#up #down #down #down"), _post(2, 65, "#up #up #up")],
+               [_post(3, 70, "#down #new", received=1200), _post(-1, 120 + 32 * 60, "")]]
+    for rows in batches:
+        _deliver(spark, feed, rows)
+        run_to_end(surges.start_surge_report(spark, feed, out, state_partitions=3))
+    rows = surges.read_surges(spark, out).collect()
+    minute = int(T0.timestamp()) + 60
+    second = {r.tag: (r.n, r.n_before, r.rise) for r in rows if int(r.window_start.timestamp()) == minute}
+    assert second == {"#up": (3, 1, 2), "#new": (1, 0, 1)}
+    assert all(r.rise == r.n - r.n_before > 0 for r in rows)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_archive_keeps_first_deliveries(spark):
+    root = tempfile.mkdtemp(prefix="loomstat-stream-")
+    feed, out = os.path.join(root, "feed"), StreamOutput(os.path.join(root, "out"))
+    # made-up posts: one delivered three times over two runs, one id used by two posts
+    first = [_post(1, 0, "a", received=9), _post(1, 0, "a", received=2), _post(2, 0, "b")]
+    second = [_post(1, 0, "a", received=1800), _post(2, 0, "B"), _post(3, 1800, "c", received=1)]
+    closing = [_post(-1, 1800 + 32 * 60, "")]
+    for rows in (first, second, closing):
+        _deliver(spark, feed, rows)
+        run_to_end(archive.start_post_archive(spark, feed, out, state_partitions=3))
+    got = archive.read_archive(spark, out)
+    want = spark.createDataFrame([first[1], first[2], second[1], second[2]], POST_SCHEMA)
+    assert got.columns == want.columns
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
