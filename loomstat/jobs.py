@@ -9,7 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomstat.plans import bank, books, friends, posts, reviews, territory, text_models, wine
+from loomstat.plans import (bank, books, friends, posts, review_models, reviews, territory,
+                            text_models, wine)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -46,6 +47,8 @@ JOBS: dict[str, Job] = {
     "review-cluster-top-terms": text_models.review_cluster_top_terms_from,
     "review-cluster-samples": text_models.review_cluster_samples_from,
     "review-topic-mixtures": text_models.review_topic_mixtures_from,
+    "review-sentiment": review_models.review_sentiment_scores_from,
+    "review-recommendations": review_models.review_recommendations_from,
     "post-hashtags": posts.post_hashtags_from,
     "post-text-flattened": posts.post_text_flattened_from,
     "post-location-label": posts.post_location_label_from,

@@ -147,18 +147,25 @@ class TfIdfFeatures:
 
 
 def tfidf_vectors(spark: SparkSession, tokenized: DataFrame, vocabulary: DataFrame,
-                  tokens_col: str = "tokens", features_col: str = "features") -> TfIdfFeatures:
+                  tokens_col: str = "tokens", features_col: str = "features",
+                  n_docs: int | None = None) -> TfIdfFeatures:
     """Sparse TF-IDF vectors (index = term_index) for every row of ``tokenized``.
 
-    The term list is at most the vocabulary cap, so it can be collected and shipped to the
-    JVM-side count vectoriser; IDF weights are fitted by a tree aggregation over the counts.
+    The vocabulary is capped, so its terms and document counts can be collected and shipped to
+    the JVM-side count vectoriser. ``n_docs`` is the number of documents it was counted over
+    (by default the rows of ``tokenized``).
     """
-    from pyspark.ml.feature import IDF, CountVectorizerModel
+    from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+    from pyspark.ml.linalg import Vectors
 
-    terms = [r.term for r in vocabulary.orderBy("term_index").select("term").collect()]
+    if n_docs is None:
+        n_docs = tokenized.count()
+    weighted = idf_table(vocabulary, n_docs).orderBy("term_index").select("term", "idf").collect()
+    terms = [r.term for r in weighted]
     counter = CountVectorizerModel.from_vocabulary(terms, inputCol=tokens_col,
                                                    outputCol="_term_counts")
     counted = counter.transform(tokenized)
-    idf_model = IDF(inputCol="_term_counts", outputCol=features_col).fit(counted)
-    vectors = idf_model.transform(counted).drop("_term_counts")
+    weigh = ElementwiseProduct(scalingVec=Vectors.dense([r.idf for r in weighted]),
+                               inputCol="_term_counts", outputCol=features_col)
+    vectors = weigh.transform(counted).drop("_term_counts")
     return TfIdfFeatures(vocabulary=vocabulary, terms=terms, vectors=vectors)

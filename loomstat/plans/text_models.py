@@ -23,6 +23,7 @@ from loomstat.operators.partitioning import ensure_parallelism
 from loomstat.operators.rank import top_k_per_group
 from loomstat.plans.wine import complete_rows
 from loomstat.session import materialize, path_exists
+from loomstat.sources.partitioned import scan_partition
 from loomstat.sources.sinks import write_csv, write_csv_by_key
 from loomstat.sources.tables import read_table
 
@@ -32,8 +33,8 @@ TOPIC_TERMS = 20
 
 @dataclass
 class DocumentFeatures:
-    """Tokenised documents with TF-IDF ``features``, the vocabulary behind them and the
-    number of documents."""
+    """Documents with TF-IDF ``features`` (and, where kept, their tokens), the vocabulary behind
+    them and the number of documents."""
 
     documents: DataFrame
     vocabulary: DataFrame
@@ -42,12 +43,16 @@ class DocumentFeatures:
 
 def document_features(spark: SparkSession, docs: DataFrame, text_col: str,
                       keep: list[str], min_df: int = DEFAULT_MIN_DF,
-                      max_size: int = DEFAULT_VOCABULARY_SIZE) -> DocumentFeatures:
-    """Tokens and TF-IDF vectors for every row of ``docs`` (one row, one document)."""
+                      max_size: int = DEFAULT_VOCABULARY_SIZE,
+                      keep_tokens: bool = True) -> DocumentFeatures:
+    """Tokens and TF-IDF vectors for every row of ``docs`` (one row, one document). Without
+    ``keep_tokens`` only the vectors are written beside the ``keep`` columns."""
     tokenized = ensure_parallelism(docs).select(*keep, review_tokens(text_col).alias("tokens"))
     tokenized = materialize(tokenized, spark, "tokens")
     corpus = fit_vocabulary(spark, tokenized, min_df=min_df, max_size=max_size)
-    vectors = tfidf_vectors(spark, tokenized, corpus.vocabulary).vectors
+    vectors = tfidf_vectors(spark, tokenized, corpus.vocabulary, n_docs=corpus.n_docs).vectors
+    if not keep_tokens:
+        vectors = vectors.drop("tokens")
     # Small written tables are read back as few tasks; iterative fits need every core.
     documents = ensure_parallelism(materialize(vectors, spark, "tfidf"))
     return DocumentFeatures(documents=documents, vocabulary=corpus.vocabulary,
@@ -63,8 +68,9 @@ class Clustering:
 
 
 def fit_document_clusters(spark: SparkSession, docs: DataFrame, text_col: str, keep: list[str],
-                          k: int = 3, seed: int = 4, max_iter: int = 20) -> Clustering:
-    feats = document_features(spark, docs, text_col, keep)
+                          k: int = 3, seed: int = 4, max_iter: int = 20,
+                          keep_tokens: bool = True) -> Clustering:
+    feats = document_features(spark, docs, text_col, keep, keep_tokens=keep_tokens)
     model = fit_bisecting_kmeans(feats.documents, k=k, seed=seed, max_iter=max_iter)
     return Clustering(assigned=assign_clusters(model, feats.documents).drop("features"),
                       features=feats)
@@ -108,8 +114,14 @@ def wine_clusters(spark: SparkSession, reviews: DataFrame) -> DataFrame:
                        "wine_clusters")
 
 
-def wine_cluster_sizes(spark: SparkSession, reviews: DataFrame) -> DataFrame:
-    return cluster_sizes(wine_clusters(spark, reviews))
+def wine_cluster_report(spark: SparkSession, reviews: DataFrame,
+                        per_cluster: int = SAMPLES_PER_CLUSTER) -> tuple[DataFrame, DataFrame]:
+    """Members per cluster, and up to ``per_cluster`` members of each (tokens, variety, points,
+    price), both from one fit."""
+    assigned = wine_clusters(spark, reviews)
+    shown = top_k_per_group(assigned.withColumn("_order", -F.col("id")), "prediction",
+                            "_order", per_cluster)
+    return cluster_sizes(assigned), shown.select("tokens", "variety", "points", "price", "prediction")
 
 
 def wine_clusters_by_country(spark: SparkSession, reviews: DataFrame) -> DataFrame:
@@ -122,15 +134,6 @@ def wine_clusters_by_country(spark: SparkSession, reviews: DataFrame) -> DataFra
             .select("prediction", "country", "n", (F.col("n") / F.col("_size")).alias("share")))
 
 
-def wine_cluster_samples(spark: SparkSession, reviews: DataFrame,
-                         per_cluster: int = SAMPLES_PER_CLUSTER) -> DataFrame:
-    """Up to ``per_cluster`` members of each cluster: tokens, variety, points, price."""
-    assigned = wine_clusters(spark, reviews)
-    shown = top_k_per_group(assigned.withColumn("_order", -F.col("id")), "prediction",
-                            "_order", per_cluster)
-    return shown.select("tokens", "variety", "points", "price", "prediction")
-
-
 # Product reviews ---------------------------------------------------------------------
 
 REVIEW_KEEP = ["review_id"]
@@ -146,17 +149,21 @@ def review_clusters(spark: SparkSession, reviews: DataFrame) -> DataFrame:
 
 
 def review_cluster_sizes(spark: SparkSession, reviews: DataFrame) -> DataFrame:
-    return cluster_sizes(review_clusters(spark, reviews))
+    clustering = fit_document_clusters(spark, review_documents(reviews), "review_body", REVIEW_KEEP,
+                                       keep_tokens=False)
+    return cluster_sizes(clustering.assigned)
 
 
 def review_cluster_samples(spark: SparkSession, reviews: DataFrame,
                            per_cluster: int = SAMPLES_PER_CLUSTER) -> DataFrame:
     """Up to ``per_cluster`` member reviews of each review cluster (the first by review_id),
-    with their star rating and tokens, to read what each cluster holds.
+    with their star rating and tokens, to read what each cluster holds. Repeated rows are
+    shown once.
     Columns: prediction, review_id, star_rating, tokens."""
     docs = reviews.where(F.col("review_body").isNotNull()).select(
         "review_id", "star_rating", "review_body")
     assigned = cluster_documents(spark, docs, "review_body", ["review_id", "star_rating"])
+    assigned = assigned.dropDuplicates(["review_id"])
     shown = top_k_per_group(assigned.withColumn("_order", F.lit(0)), "prediction", "_order",
                             per_cluster, tie_break="review_id")
     return shown.select("prediction", "review_id", "star_rating", "tokens")
@@ -195,7 +202,8 @@ class TopicModel:
 
 def review_topic_model(spark: SparkSession, reviews: DataFrame, k: int = 3, seed: int = 4,
                        max_iter: int = 20) -> TopicModel:
-    feats = document_features(spark, review_documents(reviews), "review_body", REVIEW_KEEP)
+    feats = document_features(spark, review_documents(reviews), "review_body", REVIEW_KEEP,
+                              keep_tokens=False)
     return TopicModel(features=feats, model=fit_lda(feats.documents, k=k, seed=seed,
                                                     max_iter=max_iter))
 
@@ -203,7 +211,9 @@ def review_topic_model(spark: SparkSession, reviews: DataFrame, k: int = 3, seed
 def export_review_topics(spark: SparkSession, reviews: DataFrame, out_path: str,
                          n_terms: int = TOPIC_TERMS) -> DataFrame:
     """Fit three topics and write each topic's top terms, weights and words as header-less
-    CSV with arrays rendered as text. Returns the rows written."""
+    CSV with arrays rendered as text. Fails if ``out_path`` exists. Returns the rows written."""
+    if path_exists(spark, out_path):
+        raise FileExistsError(f"output folder already exists: {out_path}")
     tm = review_topic_model(spark, reviews)
     terms = materialize(topic_terms(tm.model, tm.features.vocabulary, n_terms), spark, "topic_terms")
     write_csv(terms.orderBy("topic").coalesce(1), out_path)
@@ -217,8 +227,26 @@ def review_topic_mixtures(spark: SparkSession, reviews: DataFrame) -> DataFrame:
     return topic_mixtures(tm.model, unique_docs, "review_id")
 
 
+def _stored_reviews(spark: SparkSession, in_path: str, category: str | None) -> DataFrame:
+    return scan_partition(spark, in_path, "product_category" if category else None, category)
+
+
+def export_stored_review_clusters(spark: SparkSession, in_path: str, out_path: str,
+                                  category: str | None = None) -> DataFrame:
+    """``export_review_clusters`` for a review dataset stored by category under ``in_path``, or
+    for the folder of one ``category`` only."""
+    return export_review_clusters(spark, _stored_reviews(spark, in_path, category), out_path)
+
+
+def export_stored_review_topics(spark: SparkSession, in_path: str, out_path: str,
+                                category: str | None = None) -> DataFrame:
+    """``export_review_topics`` for a review dataset stored by category under ``in_path``, or
+    for the folder of one ``category`` only."""
+    return export_review_topics(spark, _stored_reviews(spark, in_path, category), out_path)
+
+
 def wine_cluster_sizes_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wine_cluster_sizes(spark, read_table(spark, base_dir, "wine_reviews"))
+    return wine_cluster_report(spark, read_table(spark, base_dir, "wine_reviews"))[0]
 
 
 def review_cluster_sizes_from(spark: SparkSession, base_dir: str) -> DataFrame:
