@@ -8,10 +8,6 @@ included, as it would in the streaming reports (``loomstat.streaming.trending``)
 
 from __future__ import annotations
 
-from collections import Counter
-from functools import partial
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +24,7 @@ TIME_COL = "created_at"
 LONG_WINDOW = ("60 seconds", "10 seconds", 60)
 SHORT_WINDOW = ("10 seconds", "2 seconds", 10)
 TOP_K = 20
-# Tags each task keeps in its summary for the approximate top list (error <= T / this).
+# Accuracy of the approximate top list: counts err by at most T / this.
 HEAVY_HITTER_COUNTERS = 2000
 
 POST_TEXT_COLUMNS = ["post_id", "received_at", "lat", "lon", "place_name", "place_lat",
@@ -223,27 +219,14 @@ def hashtag_top_approx(posts: DataFrame, k: int = TOP_K,
                        counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
     """Approximate ``k`` most frequent tags of the whole feed with approximate counts.
 
-    Each task counts its own tags and keeps only its ``counters`` most frequent ones; the
-    summaries are merged by one small shuffle and summed. A tag dropped by a task had at
-    most (task rows / counters) occurrences there, so every count is low by at most
-    T / counters overall (T the number of tag occurrences), and the shuffle carries at most
-    ``counters`` rows per task however many distinct tags the feed holds.
+    Every task sums its tags up in a sketch of fixed size and only the sketches are merged,
+    so memory and shuffle don't grow with the number of distinct tags. Counts are wrong by at
+    most T / counters (T the number of tag occurrences).
     """
-    summaries = tag_occurrences(posts, keep=()).mapInPandas(
-        partial(_frequent_tags, counters=counters), "tag string, n long")
-    merged = summaries.groupBy("tag").agg(F.sum("n").alias("n_approx"))
-    return top_k(merged, "n_approx", k, tie_break="tag")
-
-
-def _frequent_tags(batches, counters: int):
-    counts: Counter = Counter()
-    for batch in batches:
-        counts.update(batch["tag"].value_counts().to_dict())
-    if not counts:
-        return
-    top = counts.most_common(counters)
-    yield pd.DataFrame({"tag": pd.Series([t for t, _ in top], dtype=object),
-                        "n": pd.Series([n for _, n in top], dtype="int64")})
+    # The sketch errs by up to 3.5 / (its slots, three quarters of which it may fill).
+    top = F.expr(f"approx_top_k(tag, {int(k)}, {4 * int(counters)})")
+    return (tag_occurrences(posts, keep=()).agg(top.alias("top"))
+            .select(F.inline("top")).select(F.col("item").alias("tag"), F.col("count").alias("n_approx")))
 
 
 HASHTAG_PAIRS_SQL = """
