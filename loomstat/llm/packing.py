@@ -10,7 +10,6 @@ the number of possible cuts only.
 from __future__ import annotations
 
 import zlib
-from collections import deque
 from collections.abc import Iterator
 from functools import partial
 
@@ -43,36 +42,45 @@ def choose_cuts(positions: np.ndarray, penalties: np.ndarray, length: int) -> np
     part is padded to ``length`` unless its own length is a power of two. The sum of padding
     and of the penalties of the chosen positions is the least possible.
     """
-    exact: dict[int, list[int]] = {}
-    part = 1
-    while part < length:
-        before = np.searchsorted(positions, positions - part)
-        for j in np.flatnonzero(positions[before] == positions - part).tolist():
-            exact.setdefault(j, []).append(int(before[j]))
-        part *= 2
-    at, price = positions.tolist(), penalties.tolist()
+    ends, begins = _exact_parts(positions, length)
+    edges = np.searchsorted(ends, np.arange(len(positions) + 1)).tolist()
+    at, price, begins = positions.tolist(), (penalties + SEQUENCE_COST).tolist(), begins.tolist()
     cost, previous = [0] * len(at), [0] * len(at)
-    queue: deque[tuple[int, int]] = deque()
+    # The queue lies between head and tail; its values rise, so the best cut is at the head.
+    values, places, head, tail = [0] * len(at), [0] * len(at), 0, 0
     for j in range(1, len(at)):
-        here = at[j]
         value = cost[j - 1] + at[j - 1]
-        while queue and queue[-1][0] >= value:
-            queue.pop()
-        queue.append((value, j - 1))
-        while at[queue[0][1]] < here - length:
-            queue.popleft()
-        value, chosen = queue[0]
-        least = value + length - here
-        for i in exact.get(j, ()):
+        while tail > head and values[tail - 1] >= value:
+            tail -= 1
+        values[tail], places[tail] = value, j - 1
+        tail += 1
+        while at[places[head]] < at[j] - length:
+            head += 1
+        least, chosen = values[head] + length - at[j], places[head]
+        for i in begins[edges[j]:edges[j + 1]]:
             if cost[i] < least:
                 least, chosen = cost[i], i
-        cost[j], previous[j] = least + price[j] + SEQUENCE_COST, chosen
+        cost[j], previous[j] = least + price[j], chosen
     cuts = [len(at) - 1]
     while cuts[-1]:
         cuts.append(previous[cuts[-1]])
     return positions[cuts[::-1]]
 
 
+def _exact_parts(positions: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ends and begins, as indexes ordered by end, of all parts whose length is a power of two
+    below ``length``; they need no padding."""
+    ends, begins, part = [positions[:0]], [positions[:0]], 1
+    while part < length:
+        before = np.searchsorted(positions, positions - part)
+        found = np.flatnonzero(positions[before] == positions - part)
+        ends.append(found)
+        begins.append(before[found])
+        part *= 2
+    order = np.argsort(np.concatenate(ends), kind="stable")
+    return np.concatenate(ends)[order], np.concatenate(begins)[order]
+
+
 class _Packer:
     """The documents of one task that are not yet packed."""
 
