@@ -139,7 +139,8 @@ def train_on_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     About ``TRAINING_ROWS`` documents of each of the ``TRAINED_LANGUAGES`` most frequent
     languages take part, chosen by a hash of their id, so that rare languages count as much as
-    common ones.
+    common ones. Rows that share an id, or have none, count as one per language, so the sample
+    stays bounded.
     """
     labelled = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                             F.col(lang_col).cast("string").alias("lang"))
@@ -147,7 +148,8 @@ def train_on_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(TRAINED_LANGUAGES)
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
     rows = (labelled.join(F.broadcast(sizes), "lang").where(draw * F.col("count") < TRAINING_ROWS)
-            .select("id", "text", "lang").toPandas().sort_values(["id", "text"]))
+            .groupBy("id", "lang").agg(F.min("text").alias("text"))
+            .toPandas().sort_values(["id", "text"]))
     return fit_language_model(rows["text"].tolist(), rows["lang"].tolist())
 
 

@@ -73,7 +73,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     """Learn from the documents that ``labels`` (id, 0/1 label) marks.
 
     At most ``max_rows`` labelled ids take part, chosen by a hash of the id so that the choice
-    repeats. Null labels and labels without a document are ignored; texts are used whole.
+    repeats. Null labels and labels without a document are ignored; texts are used whole. Rows
+    that share an id count as one, so the sample stays bounded however often an id repeats.
     """
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
               .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
@@ -83,6 +84,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     rows = (marked.select("text", F.struct("label", "id").alias("label"))
             .mapInArrow(_feature_batches, "features array<double>, "
                         f"label struct<label:int,id:{marked.schema['id'].dataType.simpleString()}>")
+            .groupBy("label").agg(F.min("features").alias("features"))
             .select("features", "label.label", "label.id").toPandas()
             .sort_values("id", kind="stable"))
     features = np.array(rows["features"].tolist(), float).reshape(-1, len(FEATURES))

@@ -169,10 +169,12 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataF
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores rank by smaller id. A
     query never finds rows with its own id, and only vectors of equally many dimensions are
     compared. Rows with a null id or vector take no part. Queries with fewer than ``k`` other
-    vectors return all of them.
+    vectors return all of them. A repeated query id is one query, with the smallest of its
+    vectors; repeated candidates each take a rank.
     """
     queries, candidates = (t.select("id", "vector").where("id IS NOT NULL AND vector IS NOT NULL")
                            for t in (queries, candidates))
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     parts = max(1, -(-queries.count() // QUERIES_PER_PASS))
     results = []
     for part in range(parts):

@@ -65,5 +65,7 @@ def test_odd_vectors(spark):
     table = spark.createDataFrame(rows, "id long, v array<float>").select("id", topk.scaled_components("v").alias("vector"))
     assert {r.id: r.vector for r in table.collect() if r.vector} == {250: [128, -1], 251: [256, 256], None: [256, 256]}
     assert [tuple(r) for r in topk.top_products(table.where("id % 50 = 0"), table).collect()] == [(250, 1, 251, 32512)]
+    twice = table.where("id = 250").union(table.where("id = 250"))
+    assert [tuple(r) for r in topk.top_products(twice, table).collect()] == [(250, 1, 251, 32512)]
     assert topk.top_products(table.limit(0), table).collect() == []
     assert topk.top_products(table, table.limit(0)).collect() == []
