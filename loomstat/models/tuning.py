@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.models.classification import fold_index
+from loomstat.session import materialize
 
 _SCORED_ROWS = 1000
 
@@ -60,6 +61,18 @@ def _regression(setting: tuple, label_col: str, features_col: str) -> LogisticRe
                               elasticNetParam=elastic_net, tol=tol, maxIter=max_iter)
 
 
+def _fitting_session(spark: SparkSession) -> SparkSession:
+    """A session for thousands of short fits, where planning takes longer than computing.
+
+    Fits shuffle nothing that adaptive execution could improve, and nobody reads their plans.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.enabled", "false")
+    own.conf.set("spark.sql.ui.explainMode", "simple")
+    own.conf.set("spark.sql.maxPlanStringLength", "100")
+    return own
+
+
 def _fit_weights(spark: SparkSession, train: DataFrame, settings: list[tuple], label_col: str,
                  features_col: str, parallelism: int) -> np.ndarray:
     """Coefficients and intercept of every setting's model, one row each."""
@@ -114,15 +127,18 @@ def tune_logistic_regression(spark: SparkSession, train: DataFrame, label_col: s
 
     Settings that differ only in the decision threshold share their fits and their metric,
     since the area is taken from raw scores. Folds without both classes are left out of the
-    mean. The training rows of a fold stay in memory while it is searched.
+    mean. The training rows are written once, and those of a fold stay in memory while it is
+    searched.
     """
     settings = axes.fits()
     marked = train.withColumn("fold", fold_index(key_col, folds, seed))
+    fitting = _fitting_session(spark)
+    rows = materialize(marked.select(features_col, label_col, "fold"), fitting, "folds")
     areas: list[list[float]] = [[] for _ in settings]
     for fold in range(folds):
-        kept = marked.where(F.col("fold") != fold).select(features_col, label_col).cache()
+        kept = rows.where(F.col("fold") != fold).select(features_col, label_col).cache()
         try:
-            weights = _fit_weights(spark, kept, settings, label_col, features_col, parallelism)
+            weights = _fit_weights(fitting, kept, settings, label_col, features_col, parallelism)
         finally:
             kept.unpersist()
         for model, area in areas_under_roc(marked.where(F.col("fold") == fold), weights, label_col,
@@ -130,10 +146,10 @@ def tune_logistic_regression(spark: SparkSession, train: DataFrame, label_col: s
             areas[model].append(area)
     means = [float(np.mean(a)) if a else 0.5 for a in areas]
     chosen = int(np.argmax(means))
-    rows = [(*setting, threshold, mean) for setting, mean in zip(settings, means)
+    grid = [(*setting, threshold, mean) for setting, mean in zip(settings, means)
             for threshold in axes.threshold]
     names = ["reg_param", "elastic_net", "tol", "max_iter"]
     best = {**dict(zip(names, settings[chosen])),
             "threshold": 0.5 if 0.5 in axes.threshold else float(axes.threshold[0])}
     model = _regression(settings[chosen], label_col, features_col).fit(train)
-    return TuningResult(spark.createDataFrame(rows, GRID_SCHEMA), best, means[chosen], model)
+    return TuningResult(spark.createDataFrame(grid, GRID_SCHEMA), best, means[chosen], model)
