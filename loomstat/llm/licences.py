@@ -4,10 +4,17 @@ Whole documents, paragraphs and single lines are normalised the same way as know
 texts: copyright lines, letter case, punctuation and equivalent spellings no longer matter.
 Equal text then means equal digest, so one hash join finds every licence, however many are
 known.
+
+Longer texts are also found amid other text and over any number of paragraphs. A join on their
+longest words gives the documents that may hold them, and a search for the whole text decides.
 """
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +22,10 @@ from loomstat.sources.tables import read_table
 
 BROADCAST_DIGESTS = 100_000
 """Up to this many known texts are sent to every task; more are joined by a shuffle."""
+NOTICE_CHARACTERS = 150
+"""Shorter texts are notices, which must fill a line, a paragraph or a document."""
+TEXTS_PER_PASS = 1_000
+"""Longer texts searched for in one scan of the documents; this bounds what each task holds."""
 
 _NO_WARRANTY = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING '
@@ -77,7 +88,16 @@ LICENCE_TEXTS = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
         "the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
 }
-"""Full texts and file headers of common licences, without their title and copyright lines."""
+"""Short licences and file headers, without their title and copyright lines."""
+
+_GNU_HEADER = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    "{name}General Public License as published by the Free Software Foundation, either version {version} "
+    "of the License, or (at your option) any later version.")
+_GNU_NAMES = {"GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("Lesser ", "2.1"),
+              "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3")}
+_TERMS_FOLDER = Path(__file__).parent / "licence_texts"
+"""One file for each long licence: its terms, without title, preamble and appendix."""
 
 LICENCE_NAMES = {
     "MIT": ["MIT License"],
@@ -89,6 +109,7 @@ LICENCE_NAMES = {
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
     "GPL-2.0": ["GNU General Public License, Version 2", "GPL 2", "GNU GPL 2"],
     "GPL-3.0": ["GNU General Public License, Version 3", "GPL 3", "GNU GPL 3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, Version 2.1", "LGPL 2.1", "GNU LGPL 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, Version 3", "LGPL 3", "GNU LGPL 3"],
     "AGPL-3.0": ["GNU Affero General Public License, Version 3", "AGPL 3", "GNU AGPL 3"],
     "CC0-1.0": ["CC0 1.0"],
@@ -100,7 +121,12 @@ LICENCE_NAMES = {
 """Names by which one-line notices ("Licensed under ...") refer to a licence."""
 
 _COPYRIGHT_SIGNS = ["copyright", "(c)", "©", "rights reserved"]
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$|\ball rights reserved\b"
+_RUNNING_TEXT = ("notices?|holders?|owners?|ownership|and|or|laws?|licen[cs]es?|permission|interest|on|in|treaty|statement|"
+                 "disclaimer|if|doctrines|are|patent|line|also|protection|those|including|resulting|the software")
+_COPYRIGHT_LINE = (rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:copyright\b(?=[^\n]*[\p{{L}}\p{{N}}])(?![^\p{{L}}\p{{N}}\n]*(?:{_RUNNING_TEXT})\b)"
+                   r"|\(c\)(?=[^\p{L}\n]*(?:copyright|\d{4}))|©)[^\n]*$|\ball rights reserved\b")
+"""Lines that name an owner; a licence's own sentences may also start a line with these words."""
+_PARAGRAPH_END = r"\n[ \n]*\n"
 _SAME_WORDS = {"licence": "license", "copyright owner": "copyright holder", "https": "http", "organisation": "organization"}
 """Spellings that mean the same in a licence."""
 _NOTICE_WORDS = [
@@ -135,14 +161,27 @@ def _digest(body: Column) -> Column:
     notice = F.trim(body)
     for pattern, word in _NOTICE_WORDS:
         notice = F.regexp_replace(notice, pattern, word)
-    worded = F.when(body.contains(" under ") & ~body.contains("\n"), notice).otherwise(body)
-    letters = F.replace(F.replace(worded, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))
-    return F.when(F.trim(body) != "", F.sha2(letters, 256))
+    short = F.length(F.trim(body)) < NOTICE_CHARACTERS
+    worded = F.when(short & body.contains(" under ") & ~body.contains("\n"), notice).otherwise(body)
+    return F.when(F.trim(body) != "", F.sha2(_letters(worded), 256))
+
+
+def _letters(body: Column) -> Column:
+    return F.replace(F.replace(body, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """Terms of the long licences, GNU file headers, and BSD conditions without numbers."""
+    terms = [(file.stem, file.read_text(encoding="utf-8")) for file in sorted(_TERMS_FOLDER.glob("*.txt"))]
+    headers = [(key, _GNU_HEADER.format(work=work, name=name, version=version))
+               for key, (name, version) in _GNU_NAMES.items() for work in ("program", "library")]
+    listed = [(key, re.sub(r"\b\d\. ", "", LICENCE_TEXTS[key])) for key in ("BSD-2-Clause", "BSD-3-Clause")]
+    return terms + headers + listed
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in licence texts and notices: ``license_id`` and ``text``."""
-    rows = [*LICENCE_TEXTS.items(), *((key, f"SPDX-License-Identifier: {key}") for key in LICENCE_NAMES),
+    rows = [*LICENCE_TEXTS.items(), *_long_texts(), *((key, f"SPDX-License-Identifier: {key}") for key in LICENCE_NAMES),
             *((key, f"Licensed under {name}") for key, names in LICENCE_NAMES.items() for name in names)]
     return spark.createDataFrame(rows, "license_id string, text string")
 
@@ -152,33 +191,77 @@ def _parts(text: Column) -> Column:
     def part(scope: str, body: Column) -> Column:
         return F.struct(F.lit(scope).alias("scope"), body.alias("body"))
 
-    paragraphs = F.filter(F.split(text, r"\n[ \n]*\n"), lambda p: p.contains("\n"))
+    paragraphs = F.filter(F.split(text, _PARAGRAPH_END), lambda p: p.contains("\n"))
     none = F.array().cast("array<struct<scope:string,body:string>>")
     return F.concat(
         F.array(part("document", text)),
-        F.when(text.rlike(r"\n[ \n]*\n"), F.transform(paragraphs, lambda p: part("paragraph", p))).otherwise(none),
+        F.when(text.rlike(_PARAGRAPH_END), F.transform(paragraphs, lambda p: part("paragraph", p))).otherwise(none),
         F.when(text.contains("\n"), F.transform(F.split(text, "\n"), lambda x: part("line", x))).otherwise(none))
 
 
+def _passages(text: Column, wanted: Column) -> Column:
+    """How often the letters ``wanted`` occur in a plain text, besides parts that equal them."""
+    def others(parts: Column, is_part) -> Column:
+        return F.array_join(F.transform(parts, lambda p: F.when(is_part(p) & (_letters(p) == wanted), "|").otherwise(p)), "\n\n")
+
+    rest = others(F.split(text, _PARAGRAPH_END), lambda p: p.contains("\n"))
+    rest = _letters(others(F.split(rest, "\n"), lambda p: F.lit(True)))
+    count = (F.length(rest) - F.length(F.replace(rest, wanted, F.lit("")))) / F.length(wanted)
+    return F.when(_letters(text) == wanted, 0).otherwise(count).cast("long")
+
+
+def _find_passages(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Long ``known`` texts in plain ``texts``, wherever they begin and end.
+
+    Texts must never be null, or the join's null filter would compute each plain text twice.
+    A text's three longest words stand for it in the join, so one of them may be spelt apart.
+    """
+    def words(body: Column) -> Column:
+        return F.split(F.translate(body, "\n", " "), " ")
+
+    longest = F.slice(F.array_sort(F.transform(F.array_distinct(words(F.col("text"))), lambda w: F.struct((-F.length(w)).alias("size"), w.alias("word")))), 1, 3)
+    sought = (known.where(F.length(F.trim("text")) >= NOTICE_CHARACTERS)
+              .select("license_id", _letters(F.col("text")).alias("wanted"), longest["word"].alias("signs")).distinct())
+    parts = max(1, -(-sought.count() // TEXTS_PER_PASS))
+
+    def search(part: int) -> DataFrame:
+        mine = sought.where(F.pmod(F.xxhash64("wanted"), F.lit(parts)) == part).select("*", F.explode("signs").alias("word"))
+        signs = F.array(*(F.lit(r.word) for r in mine.select("word").distinct().collect())).cast("array<string>")
+        # explode_outer, as explode would filter by the words and so compute them twice.
+        found = (texts.withColumn("held", F.array_intersect(signs, words(F.col("text"))))
+                 .select("*", F.explode_outer("held").alias("word")))
+        # A document with several of a text's words is searched once, for the first of them.
+        return (found.join(F.broadcast(mine), "word")
+                .where((F.element_at(F.array_intersect("signs", "held"), 1) == F.col("word"))
+                       & _letters(F.col("text")).contains(F.col("wanted")))
+                .select("id", F.lit("passage").alias("scope"), "license_id", _passages(F.col("text"), F.col("wanted")).alias("matches"))
+                .where("matches > 0"))
+
+    return reduce(DataFrame.union, map(search, range(parts)))
+
+
 def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Documents that are, or contain, one of the ``known`` licence texts (``license_id``, ``text``).
 
-    Returns the id, ``scope`` (``document``, ``paragraph`` or ``line``), ``license_id`` and
+    Returns the id, ``scope`` (``document``, ``paragraph``, ``line`` or ``passage``), ``license_id`` and
     ``matches``, the number of such parts; each scope counts for itself. A part must equal the known text entirely after
-    normalisation. Null and empty texts match nothing; rows with the same id, repeated ones
+    normalisation. A passage is a text of at least ``NOTICE_CHARACTERS`` that runs over several paragraphs or stands
+    amid other text; a file header quoted inside a licence counts too. Null and empty texts match nothing; rows with the same id, repeated ones
     included, add up; rows without an id are reported under a null id.
     """
-    digests = (_plain_text(known.select("license_id", "text"))
+    known = _plain_text(known.select("license_id", "text"))
+    digests = (known
                .select("license_id", _digest(F.col("text")).alias("digest")).dropna().distinct())
     if digests.count() <= BROADCAST_DIGESTS:
         digests = F.broadcast(digests)
-    texts = _plain_text(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")))
+    texts = _plain_text(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")))
     parts = (texts.select("id", F.explode(_parts(F.col("text"))).alias("part"))
              .select("id", "part.scope", "part.body")
              .select("id", "scope", _digest(F.col("body")).alias("digest")))
-    return (parts.join(digests, "digest").groupBy("id", "scope", "license_id")
-            .agg(F.count("*").alias("matches")).withColumnRenamed("id", id_col))
+    equal = parts.join(digests, "digest").select("id", "scope", "license_id", F.lit(1).cast("long").alias("matches"))
+    return (equal.union(_find_passages(texts, known)).groupBy("id", "scope", "license_id")
+            .agg(F.sum("matches").alias("matches")).withColumnRenamed("id", id_col))
 
 
 def document_licences_from(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Licence search: rewordings that count as equal, embedded texts and odd rows."""
 
 import re
+import textwrap
 
 from loomstat.llm import licences
 
@@ -26,6 +27,27 @@ def test_equal_wordings(spark):
                      (6, "document", "BSD-3-Clause"): 1}
 
 
+def test_texts_over_several_paragraphs(spark):
+    mit = licences.LICENCE_TEXTS["MIT"].replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    apache = licences.LICENCE_TEXTS["Apache-2.0"].replace("at http", "at\n\n    http").replace("2.0 Unless", "2.0\n\nUnless")
+    bsd = re.sub(r"\d\. ", "\n\n* ", licences.LICENCE_TEXTS["BSD-3-Clause"])
+    titled = f"MIT License\n\nCopyright (c) 2020 Someone\n\n{mit}\n"
+    commented = "\n".join(f"# {line}" for line in textwrap.fill(apache, 60, replace_whitespace=False).split("\n"))
+    found = find(spark, [(1, titled), (2, f"# Tool\n\nWhat it does.\n\n{mit}\n\nThanks!\n\n{mit}"), (3, f"{commented}\nimport os\n"),
+                         (4, f"Copyright The Authors\n\n{bsd}"), (5, mit.replace("free of charge", "for a fee")), (6, f"So: {mit} Bye.")])
+    assert found == {(1, "passage", "MIT"): 1, (2, "passage", "MIT"): 2, (3, "passage", "Apache-2.0"): 1,
+                     (4, "document", "BSD-3-Clause"): 1, (6, "passage", "MIT"): 1}
+
+
+def test_long_licences_in_any_line_width(spark):
+    texts = dict(licences._long_texts()[:8])
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} < set(texts)
+    names = [(name, width) for name in texts for width in (50, 72, 79, 100)]
+    docs = [(n, "Terms\n\n" + "\n\n".join(textwrap.fill(p, width) for p in texts[name].split("\n\n")))
+            for n, (name, width) in enumerate(names)]
+    assert find(spark, docs) == {(n, "passage", name): 1 for n, (name, _) in enumerate(names)}
+
+
 def test_every_notice_of_the_sample_documents(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").collect()
     wanted = {(d.doc_id, n) for d in docs for n, line in enumerate((d.text or "").split("\n"))
