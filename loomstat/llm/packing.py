@@ -142,7 +142,7 @@ class _Packer:
 
 def _pack_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, schema: pa.Schema):
     encoding = load_encoding(vocabulary)
-    closing = np.zeros(encoding.n_vocab, bool)
+    closing = np.zeros(encoding.size, bool)
     closing[list(sentence_ends(vocabulary))] = True
     packer = _Packer(length, closing, TaskContext.get().partitionId())
 
@@ -151,7 +151,7 @@ def _pack_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, length: in
 
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = encoding.encode_ordinary(text.as_py() or "")
+            ids = encoding.encode(text.as_py() or "")
             packer.add(key, np.array([*ids, END_OF_DOCUMENT], np.dtype("<u4")))
             if packer.waiting >= _WINDOW_TOKENS:
                 yield emit(last=False)

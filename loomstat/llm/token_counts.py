@@ -96,7 +96,7 @@ def apply_edit(text: str, tree: TokenTree, start: int, end: int, new: str, count
 
 
 def _counter(vocabulary: str):
-    encode = load_encoding(vocabulary).encode_ordinary
+    encode = load_encoding(vocabulary).encode
     return lambda text: len(encode(text))
 
 

@@ -14,9 +14,7 @@ from loomstat.llm.tokens import load_encoding, vocabulary_path
 
 @lru_cache
 def reference_tokenizer():
-    tokenizer = Tokenizer.from_file(vocabulary_path())
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(vocabulary_path())
 
 
 def reference_ids(text):
@@ -29,10 +27,10 @@ def padding(length, limit):
 
 def test_encoder_equals_tokenizers_library():
     texts = ["", " ", "Hello  world\n\n x", "été naïve ß 日本語 🙂👍🏽", "a b c\r\n\td", "<|endoftext|> x",
-             "it's I'LL 123 4,5 --- ...", "x" * 3000, "\x00\x01", "́e 1٠ ﻿"]
+             "it's I'LL 123 4,5 --- ...", "x" * 3000, "\x00\x01", "see <|endoftext|> here", "\n" * 1_000_000, "a" + " " * 1_000_000 + "b", "́e 1٠ ﻿"]
     encoding = load_encoding(vocabulary_path())
     for text in texts:
-        assert encoding.encode_ordinary(text) == reference_ids(text)
+        assert encoding.encode(text) == reference_ids(text)
 
 
 def test_cuts_are_the_cheapest():
@@ -87,7 +85,8 @@ def test_every_id_is_packed_once_with_little_padding(spark, sf_dir):
 
 
 def test_odd_rows(spark):
-    texts = {1: None, 2: "", 3: "one long run " * 40000, 4: "x" * 5000, 5: "Short. Text!\nYes?"}
+    texts = {1: None, 2: "", 3: "one long run " * 40000, 4: "x" * 5000, 5: "Short. Text!\nYes?",
+             6: "One.<|endoftext|>Two."}
     docs = spark.createDataFrame([(k, v, 1) for k, v in texts.items()],
                                  "doc_id long, text string, length int")
     assert check_packing(packing.pack_documents(docs, vocabulary_path()).collect(), texts, 1024) < 0.05

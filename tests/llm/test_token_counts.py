@@ -10,7 +10,7 @@ PIECES = ["word", "Don't", " ", "  ", "\n", "\n\n ", "12", "345", "...", "é", "
 
 
 def count(text):
-    return len(load_encoding(vocabulary_path()).encode_ordinary(text))
+    return len(load_encoding(vocabulary_path()).encode(text))
 
 
 def random_text(rng, n):
