@@ -134,7 +134,7 @@ def _edit_batches(batches: Iterator[pa.RecordBatch], vocabulary: str):
             for edit in reversed(row["edits"] or []):
                 if 0 <= edit["start"] <= edit["end"] <= limit:
                     text, encoded = apply_edit(text, tree, edit["start"], edit["end"], edit["new"] or "", count)
-                    again, applied, limit = again + encoded, applied + 1, edit["start"]
+                    again, applied, limit = again + encoded, applied + edit["count"], edit["start"]
             rows.append((before, int(tree.tokens[1]), applied, again))
         columns = list(zip(*rows)) or [[]] * 4
         yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, pa.int64()) for c in columns)],
@@ -142,18 +142,28 @@ def _edit_batches(batches: Iterator[pa.RecordBatch], vocabulary: str):
 
 
 def recount_tokens(counted: DataFrame, edits: DataFrame, vocabulary: str) -> DataFrame:
-    """Update the counts of ``count_tokens`` for ``edits`` (``id``, ``start``, ``end``, ``new``).
+    """Update the counts of ``count_tokens`` for ``edits`` (``id``, ``start``, ``end``, ``new``, and
+    optionally ``number``).
 
     An edit replaces the characters from ``start`` up to ``end`` of the stored text by ``new``.
     Returns, per row of ``counted``, ``tokens_before``, ``tokens`` after its edits, the number of
     ``edits`` applied and the ``encoded_characters`` they needed. Edits are applied from the end
     of a text backwards; one that overlaps a later edit, or lies outside the text, is skipped.
-    Several edits of one place count as one, the one with the smallest new text, so a
-    document never gathers more edits than it has places.
+    Insertions at one place are all made, in the order of their ``number`` or else of their new
+    text; equal ones count once. Replacements of the same characters overlap, so only the first
+    in that order is made. Insertions are joined first, so a document never gathers more edits
+    than it has places.
     """
+    number = F.col("number") if "number" in edits.columns else F.lit(0)
+    change = F.struct(number.alias("number"), F.col("new").isNull().alias("empty"), F.col("new"))
+    inserted = F.sort_array(F.collect_set(F.when(F.col("start") == F.col("end"), change)))
+    replaced = F.min(F.when(F.col("start") != F.col("end"), change))
     places = (edits.where("id IS NOT NULL AND start IS NOT NULL AND end IS NOT NULL")
-              .groupBy("id", "start", "end").agg(F.min("new").alias("new"))
-              .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "new"))).alias("edits")))
+              .groupBy("id", "start", "end").agg(inserted.alias("inserted"), replaced.alias("replaced"))
+              .select("id", "start", "end",
+                      F.when(F.col("start") == F.col("end"), F.array_join("inserted.new", "")).otherwise(F.col("replaced.new")).alias("new"),
+                      F.greatest(F.size("inserted"), F.lit(1)).alias("count"))
+              .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "new", "count"))).alias("edits")))
     columns = (f"id {counted.schema['id'].dataType.simpleString()}, tokens_before long, tokens long, "
                "edits long, encoded_characters long")
     return (counted.select("id", "text", "tree_characters", "tree_tokens").join(places, "id", "left")

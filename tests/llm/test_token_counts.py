@@ -52,3 +52,18 @@ def test_tables_and_odd_rows(spark):
     assert rows[None].tokens == rows[None].tokens_before == count("no id")
     assert recount_tokens(counted, edits.limit(0), vocabulary_path()).count() == 6
     assert recount_tokens(counted.limit(0), edits, vocabulary_path()).count() == 0
+
+
+def test_all_insertions_at_one_place_are_made(spark):
+    docs = spark.createDataFrame([(1, "log:"), (2, None), (3, "abc")], "doc_id long, text string")
+    counted = count_tokens(docs, vocabulary_path())
+    edits = [(1, 4, 4, f" entry {n}", 900 - n) for n in range(300)] + [(1, 4, 4, " again", n) for n in (1000, 1001)]
+    edits += [(2, 0, 0, "b c", 1), (2, 0, 0, "a ", 2), (3, 1, 1, "x", 1), (3, 1, 2, "y", 1), (3, 1, 2, "z z", 2)]
+    numbered = spark.createDataFrame(edits, "id long, start long, end long, new string, number long")
+    rows = {r.id: r for r in recount_tokens(counted, numbered, vocabulary_path()).collect()}
+    log = "log:" + "".join(f" entry {n}" for n in reversed(range(300)))
+    assert (rows[1].tokens, rows[1].edits) == (count(log + " again again"), 302)
+    assert (rows[2].tokens, rows[2].edits) == (count("b ca "), 2)
+    assert (rows[3].tokens, rows[3].edits) == (count("axyc"), 2)
+    rows = {r.id: r for r in recount_tokens(counted, numbered.drop("number"), vocabulary_path()).collect()}
+    assert (rows[1].edits, rows[2].tokens, rows[2].edits) == (301, count("a b c"), 2)
