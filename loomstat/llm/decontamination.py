@@ -1,15 +1,14 @@
 """Training documents that contain test items, exact, edited or paraphrased.
 
-Runs of a few words (n-grams) that occur in a test item are looked up in every document. How
-many documents hold each run is counted over the whole corpus, and rare runs weigh more. A
-document and an item that share enough weight become a candidate, and a Smith-Waterman
-alignment of their words decides: it finds the best matching stretch and allows for changed,
-added and missing words.
+Runs of a few words (n-grams) that occur in a test item are looked up in every document. Where
+a document shares a run with an item, and enough of the item's words lie around it, a
+Smith-Waterman alignment of their words decides: it finds the best matching stretch and allows
+for changed, added and missing words.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial, reduce
@@ -26,8 +25,6 @@ from loomstat.sources.tables import read_table
 SEED_WORDS = 3
 MIN_SIMILARITY = 0.5
 """Alignment score at which an item counts as contained, as a share of the item's own score."""
-SEED_WEIGHT = 6.0
-"""Rarity that the shared runs need together: one run in a 400th of all documents, or more runs."""
 ITEMS_PER_PASS = 5_000
 """Test items looked up in one scan of the documents; this bounds what each task holds."""
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -140,30 +137,23 @@ def align(document: np.ndarray, item: np.ndarray) -> tuple[float, int]:
     return best / (MATCH * len(item)), end
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch], index: ItemIndex):
-    holders: Counter = Counter()
-    for batch in batches:
-        for text in batch.column(1):
-            _, _, found = index.find_runs(word_hashes(text.as_py()))
-            holders.update(np.unique(found).tolist())
-    yield pa.RecordBatch.from_pydict({"run": pa.array(list(holders), pa.int64()),
-                                      "docs": pa.array(list(holders.values()), pa.int64())})
-
-
-def _candidates(index: ItemIndex, at: np.ndarray, found: np.ndarray, weights: np.ndarray):
-    """Items that share enough rare runs with a document, with the places the runs suggest.
+def _candidates(index: ItemIndex, at: np.ndarray, found: np.ndarray):
+    """Items that share a run with a document, with the places the runs suggest.
 
     A place is where the item's first word would lie in the document.
     """
-    shared: dict[int, dict[int, float]] = defaultdict(dict)
     origins: dict[int, set[int]] = defaultdict(set)
     for position, run in zip(at.tolist(), found.tolist()):
         for item, offset in index.places[run]:
-            shared[item][run] = weights[run]
             origins[item].add(position - offset)
-    for item, runs in shared.items():
-        if sum(runs.values()) >= SEED_WEIGHT or len(runs) * 4 >= len(index.items[item][1]):
-            yield item, sorted(origins[item])
+    for item, places in origins.items():
+        yield item, sorted(places)
+
+
+def _may_match(stretch: np.ndarray, item: np.ndarray, min_similarity: float) -> bool:
+    """Whether enough of the item's words occur in the stretch for an alignment to reach the score."""
+    words = set(stretch.tolist())
+    return sum(word in words for word in item.tolist()) >= min_similarity * len(item)
 
 
 def _windows(origins: list[int], size: int, limit: int):
@@ -181,16 +171,17 @@ def _windows(origins: list[int], size: int, limit: int):
         yield begin, end
 
 
-def _matches(text: str | None, index: ItemIndex, weights: np.ndarray, min_similarity: float):
+def _matches(text: str | None, index: ItemIndex, min_similarity: float):
     """Yield (item id, similarity, words before the end of the match) for one document."""
     words = word_hashes(text)
     numbers, at, found = index.find_runs(words)
-    for item, origins in _candidates(index, at, found, weights):
+    for item, origins in _candidates(index, at, found):
         name, wanted = index.items[item]
         score, end = max(((score, low + end)
                           for low, high in _windows(origins, len(wanted), len(words))
+                          if _may_match(numbers[low:high], wanted, min_similarity)
                           for score, end in [align(numbers[low:high], wanted)]),
-                         key=lambda m: (m[0], -m[1]))
+                         key=lambda m: (m[0], -m[1]), default=(-1, 0))
         if score >= min_similarity:
             yield name, score, end
 
@@ -210,24 +201,13 @@ def _clean_batches(batches: Iterator[pa.RecordBatch], column: int, **how):
                                      for t in batch.column(column)], pa.bool_()))
 
 
-def _passes(docs: DataFrame, items: DataFrame, text_col: str, item_col: str, item_text_col: str):
-    """Yield an index and the rarity of its runs for one bounded part of the items after another.
-
-    Document counts come from all of ``docs``. The driver holds the items of one part and one
-    count for each of their runs.
-    """
+def _passes(items: DataFrame, item_col: str, item_text_col: str):
+    """Yield an index for one bounded part of the items after another; the driver holds one part."""
     items = items.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("string").alias("text"))
-    texts = docs.select(F.lit(0), F.col(text_col).cast("string"))
-    total = docs.count()
     parts = -(-items.count() // ITEMS_PER_PASS)
     for part in range(parts):
         mine = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part)
-        index = index_items(sorted(map(tuple, mine.collect()), key=repr))
-        counts = (texts.mapInArrow(partial(_count_batches, index=index), "run long, docs long")
-                  .groupBy("run").agg(F.sum("docs").alias("docs")).toPandas())
-        weights = np.full(len(index.runs), np.log(max(total, 1)))
-        weights[counts["run"]] -= np.log(counts["docs"].to_numpy(float))
-        yield index, weights
+        yield index_items(sorted(map(tuple, mine.collect()), key=repr))
 
 
 def contaminated_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
@@ -246,9 +226,9 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc
              "similarity": DoubleType(), "end_word": LongType()}
     schema = pa.schema([(name, to_arrow_type(kind)) for name, kind in kinds.items()])
     columns = ", ".join(f"`{name}` {kind.simpleString()}" for name, kind in kinds.items())
-    found = [slim.mapInArrow(partial(_match_batches, schema=schema, index=index, weights=weights,
+    found = [slim.mapInArrow(partial(_match_batches, schema=schema, index=index,
                                      min_similarity=min_similarity), columns)
-             for index, weights in _passes(docs, items, text_col, item_col, item_text_col)]
+             for index in _passes(items, item_col, item_text_col)]
     return reduce(DataFrame.union, found) if found else slim.sparkSession.createDataFrame([], columns)
 
 
@@ -257,9 +237,9 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text",
                       min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that contain no test item."""
     clean = docs
-    for index, weights in _passes(docs, items, text_col, item_col, item_text_col):
+    for index in _passes(items, item_col, item_text_col):
         clean = clean.mapInArrow(partial(_clean_batches, column=docs.columns.index(text_col),
-                                         index=index, weights=weights, min_similarity=min_similarity),
+                                         index=index, min_similarity=min_similarity),
                                  docs.schema)
     return clean
 

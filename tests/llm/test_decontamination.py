@@ -76,6 +76,16 @@ def test_planted_copies_are_found_and_clean_documents_left_alone(spark, monkeypa
     assert {r.doc_id for r in clean} == {d for d, _ in docs} - {d for d, _ in planted}
 
 
+def test_edited_copies_of_a_widespread_item(spark):
+    item = [f"q{n}" for n in range(24)]
+    copy = " ".join(w for n, w in enumerate(item) if n % 4 != 3)  # every fourth word is missing
+    one_run = " ".join(item[n] if n < 3 or n % 3 else f"other{n}" for n in range(24))
+    texts = [copy, one_run, " ".join(item[:3]) + " and nothing else"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = leaks.contaminated_documents(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {n for n in range(60) if n % 3 != 2}
+
+
 def test_odd_rows(spark):
     item = "which word comes next after this rather short and plain question of ours"
     docs = spark.createDataFrame(
