@@ -58,15 +58,14 @@ def feature_pipeline(one_hot: Sequence[str], raw_index: Sequence[str], order: Se
     return Pipeline(stages=[indexer, encoder, assembler])
 
 
-def area_under_roc(scored: DataFrame, score_col: str, label_col: str,
-                   num_bins: int = 1000) -> float:
+def area_under_roc(scored: DataFrame, score_col: str, label_col: str) -> float:
     """Area under ROC of a numeric score (or raw-prediction vector) against a 0/1 label.
 
-    Spark sorts scores in a distributed way and integrates the curve over at most
-    ``num_bins`` thresholds (0 means every distinct score).
+    Spark sorts scores in a distributed way; every distinct score is a threshold, so the area
+    is exact and equal scores count half.
     """
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score_col, labelCol=label_col,
-                                              metricName="areaUnderROC", numBins=num_bins)
+                                              metricName="areaUnderROC", numBins=0)
     return evaluator.evaluate(scored)
 
 

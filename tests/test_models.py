@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from loomstat.operators.features import build_vocabulary, term_statistics
+from loomstat.models.classification import area_under_roc
 from loomstat.models.tuning import GridAxes, areas_under_roc
 from loomstat.plans import bank, text_models
 
@@ -112,11 +113,21 @@ def _rank_auc(pairs):
     return wins / (len(pos) * len(neg))
 
 
-def test_score_auc_close_to_rank_sum(spark, calls):
+def test_score_auc_equals_rank_sum(spark, calls):
     got = bank.bank_score_auc(spark, calls).first()
     pairs = [(r.duration, r.y) for r in calls.select("duration", "y").collect() if r.duration is not None]
     assert got.n_pos == sum(1 for _, y in pairs if y == 1)
-    assert abs(got.auc - _rank_auc(pairs)) <= 0.005
+    assert math.isclose(got.auc, _rank_auc(pairs), rel_tol=1e-9)
+
+
+def test_area_is_exact_for_many_scores(spark):
+    rng = np.random.default_rng(4)
+    scores = np.round(rng.normal(size=6000), 3)  # some scores are equal
+    labels = (rng.normal(size=6000) < scores).astype(float)
+    rows = list(zip(scores.tolist(), labels.tolist()))
+    table = spark.createDataFrame(rows, "score double, y double")
+    assert len(set(scores)) > 2000
+    assert math.isclose(area_under_roc(table, "score", "y"), _rank_auc(rows), rel_tol=1e-9)
 
 
 def test_holdout_scores_beat_chance(spark, calls):
