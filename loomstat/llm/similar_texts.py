@@ -19,7 +19,7 @@ from math import exp
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.llm.components import connected_components
@@ -29,7 +29,7 @@ from loomstat.sources.tables import read_table
 
 NGRAM_WORDS = 3
 MIN_PERCENT = 90
-BLOCK_NGRAMS = 1 << 20
+BLOCK_NGRAMS = 1 << 18
 """N-grams compared in one piece; a longer text still forms a piece of its own."""
 SHARED_PART = 16
 """One in so many sets of a block, on average, is compared in every block of its family."""
@@ -66,7 +66,7 @@ def _size_classes(percent: int) -> np.ndarray:
     """Smallest size of each class; similar sets lie in the same or in neighbouring classes."""
     bounds = [1]
     while bounds[-1] < 1 << 40:
-        bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100 // percent) + 1, int(bounds[-1] * 1.25)))
+        bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100 // percent) + 1, int(bounds[-1] * 1.5)))
     return np.array(bounds)
 
 
@@ -104,9 +104,12 @@ def signatures(ngrams: np.ndarray, percent: int = MIN_PERCENT) -> np.ndarray:
 def _mark_batches(batches: Iterator[pa.RecordBatch], words_each: int, percent: int):
     for batch in batches:
         sets = [ngram_set(t.as_py(), words_each) for t in batch.column(1).cast(pa.binary())]
-        marks = [signatures(s, percent).view(np.int64) for s in sets]
-        values = np.concatenate([*marks, np.zeros(0, np.int64)])
         keys = [xxhash.xxh3_64_intdigest(s.tobytes()) if len(s) else None for s in sets]
+        # Of equal sets one gets signatures, so that many copies don't crowd the search.
+        first = {key: i for i, key in reversed(list(enumerate(keys)))}
+        marks = [signatures(s if first[key] == i else s[:0], percent).view(np.int64)
+                 for i, (key, s) in enumerate(zip(keys, sets))]
+        values = np.concatenate([*marks, np.zeros(0, np.int64)])
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
              pa.array(keys, pa.uint64()).view(pa.int64()),
@@ -114,12 +117,6 @@ def _mark_batches(batches: Iterator[pa.RecordBatch], words_each: int, percent: i
             names=["id", "text", "n", "set", "marks"])
 
 
-def _shared_marks(marks: DataFrame, by: str) -> DataFrame:
-    """Signatures (``mark``) whose sets have different values of ``by``, with the smallest."""
-    return (marks.groupBy("mark").agg(F.min(by).alias("first"), F.max(by).alias("last"))
-            .where(F.col("first") < F.col("last")).select("mark", "first"))
-
-
 def _link_batches(batches: Iterator[pa.RecordBatch], words_each: int, percent: int):
     """Compare the texts of each block; blocks arrive one after another and stay whole."""
     held: list = []
@@ -154,7 +151,8 @@ def _compare(placed: DataFrame, texts: DataFrame, words_each: int, percent: int)
 def _set_links(spark: SparkSession, marked: DataFrame, words_each: int, percent: int, block: int) -> DataFrame:
     """Links (``a``, ``b``) between sets, as spanning trees of all their similar pairs."""
     marks = marked.where("set is not null").select("set", F.explode("marks").alias("mark"))
-    near = marks.join(_shared_marks(marks, "set"), "mark").select(F.col("set").alias("a"), F.col("first").alias("b"))
+    first = F.min("set").over(Window.partitionBy("mark").orderBy("set"))
+    near = marks.select(F.col("set").alias("a"), first.alias("b")).where("a > b")
     families = connected_components(spark, near).select(F.col("node").alias("set"), F.col("root").alias("family"))
     one_each = marked.groupBy("set").agg(F.min("row").alias("row"), F.first("n").alias("n"))
     members = families.join(one_each, "set")
@@ -176,8 +174,10 @@ def _set_links(spark: SparkSession, marked: DataFrame, words_each: int, percent:
     groups = connected_components(spark, links).select(F.col("node").alias("set"), F.col("root").alias("group"))
     large = (large.drop("blocks").join(groups, "set", "left")
              .withColumn("group", F.coalesce("group", "set")))
-    large_marks = marks.join(large.select("set", "group"), "set")
-    apart = large_marks.join(_shared_marks(large_marks, "group"), "mark").select("set").distinct()
+    mark = Window.partitionBy("mark")
+    apart = (marks.join(large.select("set", "group"), "set")
+             .withColumn("differ", F.min("group").over(mark) < F.max("group").over(mark))
+             .where("differ").select("set").distinct())
     left = materialize(large.join(apart, "set"), spark, "apart")
     blocks = left.groupBy("family").agg(F.ceil(2 * F.sum("n") / block).cast("int").alias("blocks"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
