@@ -141,50 +141,56 @@ def _links(rows: list, percent: int):
                                          schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
-def _compare(placed: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """Links between similar sets that share a ``block``. ``placed`` has ``row``, ``set``, ``group``, ``block``."""
-    return (placed.join(texts, "row").repartition("block").sortWithinPartitions("block")
-            .select("block", "set", "group", "text")
+def _compare(placed: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Links between similar sets that share a ``block``. ``placed`` has ``block``, ``set``, ``group``, ``text``."""
+    return (placed.select("block", "set", "group", "text").repartition("block").sortWithinPartitions("block")
             .mapInArrow(partial(_link_batches, words_each=words_each, percent=percent), "a long, b long"))
 
 
-def _set_links(spark: SparkSession, marked: DataFrame, words_each: int, percent: int, block: int) -> DataFrame:
-    """Links (``a``, ``b``) between sets, as spanning trees of all their similar pairs."""
-    marks = marked.where("set is not null").select("set", F.explode("marks").alias("mark"))
+def _families(spark: SparkSession, marked: DataFrame, marks: DataFrame, block: int) -> DataFrame:
+    """Sets connected by common signatures (``family``), each with one of its texts."""
     first = F.min("set").over(Window.partitionBy("mark").orderBy("set"))
     near = marks.select(F.col("set").alias("a"), first.alias("b")).where("a > b")
     families = connected_components(spark, near).select(F.col("node").alias("set"), F.col("root").alias("family"))
     one_each = marked.groupBy("set").agg(F.min("row").alias("row"), F.first("n").alias("n"))
     members = families.join(one_each, "set")
     sizes = members.groupBy("family").agg(F.ceil(F.sum("n") / block).cast("int").alias("blocks"))
-    members = materialize(members.join(sizes, "family"), spark, "families")
-    texts = marked.select("row", "text")
+    # A large corpus has too many members to broadcast; the hint gives small ones the same plan.
+    members = members.join(sizes, "family").hint("merge").join(marked.select("row", "text"), "row")
+    return materialize(members, spark, "families")
+
+
+def _set_links(spark: SparkSession, marked: DataFrame, words_each: int, percent: int, block: int) -> DataFrame:
+    """Links (``a``, ``b``) between sets, as spanning trees of all their similar pairs."""
+    marks = marked.where("set is not null").select("set", F.explode("marks").alias("mark"))
+    members = _families(spark, marked, marks, block)
 
     # In a family of several blocks, a few sets take part in each block and so link the blocks.
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     everywhere = F.pmod(F.xxhash64("set", F.lit("everywhere")), SHARED_PART * F.col("blocks")) == 0
     numbers = F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
-    placed = members.select("row", "set", F.col("set").alias("group"), "family", F.explode(numbers).alias("number"))
+    placed = members.select("set", F.col("set").alias("group"), "text", "family", F.explode(numbers).alias("number"))
     placed = placed.withColumn("block", F.xxhash64("family", "number"))
-    links = materialize(_compare(placed, texts, words_each, percent), spark, "similar")
-    large = members.where("blocks > 1")
+    links = materialize(_compare(placed, words_each, percent), spark, "similar")
+    large = members.where("blocks > 1").select("set", "family", "n")
     if large.isEmpty():
         return links
 
+    # What is still apart from a set with a common signature is compared across all blocks.
     groups = connected_components(spark, links).select(F.col("node").alias("set"), F.col("root").alias("group"))
-    large = (large.drop("blocks").join(groups, "set", "left")
-             .withColumn("group", F.coalesce("group", "set")))
+    large = large.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     mark = Window.partitionBy("mark")
     apart = (marks.join(large.select("set", "group"), "set")
              .withColumn("differ", F.min("group").over(mark) < F.max("group").over(mark))
              .where("differ").select("set").distinct())
-    left = materialize(large.join(apart, "set"), spark, "apart")
-    blocks = left.groupBy("family").agg(F.ceil(2 * F.sum("n") / block).cast("int").alias("blocks"))
+    apart = materialize(large.join(apart, "set"), spark, "apart")
+    blocks = apart.groupBy("family").agg(F.ceil(2 * F.sum("n") / block).cast("int").alias("blocks"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    placed = left.join(blocks, "family").select("row", "set", "group", "family", F.explode(pairs).alias("p"))
-    placed = placed.withColumn("block", F.xxhash64("family", "p.low", "p.high"))
-    return links.union(materialize(_compare(placed, texts, words_each, percent), spark, "similar"))
+    placed = apart.join(blocks, "family").select("set", "group", "family", F.explode(pairs).alias("p"))
+    placed = (placed.withColumn("block", F.xxhash64("family", "p.low", "p.high"))
+              .join(members.select("set", "text"), "set"))
+    return links.union(materialize(_compare(placed, words_each, percent), spark, "similar"))
 
 
 def similar_text_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
