@@ -2,10 +2,11 @@ import datetime
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from loomstat.plans import posts as post_plans
-from loomstat.streaming import archive, surges, trending
+from loomstat.streaming import archive, redelivery, sessions, silence, surges, trending
 from loomstat.streaming.feed import POST_SCHEMA
 from loomstat.streaming.posts import StreamOutput, run_to_end
 
@@ -109,3 +110,61 @@ def test_archive_keeps_first_deliveries(spark):
     want = spark.createDataFrame([first[1], first[2], second[1], second[2]], POST_SCHEMA)
     assert got.columns == want.columns
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _seconds(when):
+    return int(when.timestamp()) - int(T0.timestamp())
+
+
+def test_sessions_end_after_two_quiet_minutes(spark):
+    root = tempfile.mkdtemp(prefix="loomstat-stream-")
+    feed, out = os.path.join(root, "feed"), StreamOutput(os.path.join(root, "out"))
+    # made-up posts: a pause of exactly two minutes, and a late post that joins two sessions
+    first = [_post(1, 0, "a"), _post(2, 119, "b"), _post(3, 239, "c"), _post(4, 1000, "d"), _post(5, 1200, "e")]
+    second = [_post(6, 1100, "late", received=1700), _post(5, 1200, "e", received=1500), _post(7, 1800, "f")]
+    for rows in (first, second, [_post(-1, 1800 + 34 * 60, "")]):
+        _deliver(spark, feed, rows)
+        run_to_end(sessions.start_session_report(spark, feed, out, state_partitions=3))
+    got = sorted((_seconds(r.session_start), _seconds(r.session_end), r.n) for r in sessions.read_sessions(spark, out).collect())
+    assert got == [(0, 119, 2), (239, 239, 1), (1000, 1200, 4), (1800, 1800, 1)]
+
+
+def test_redeliveries_are_measured_from_the_first(spark):
+    root = tempfile.mkdtemp(prefix="loomstat-stream-")
+    feed, out = os.path.join(root, "feed"), StreamOutput(os.path.join(root, "out"))
+    # made-up posts: three deliveries out of order over two runs, an exact copy, an id used by two posts
+    first = [_post(1, 0, "a", received=9), _post(1, 0, "a", received=2.5), _post(2, 0, "b"), _post(2, 0, "b")]
+    second = [_post(1, 0, "a", received=1800), _post(2, 0, "B", received=50), _post(3, 1800, "c")]
+    for rows in (first, second, [_post(-1, 1800 + 32 * 60, "")]):
+        _deliver(spark, feed, rows)
+        run_to_end(redelivery.start_redelivery_report(spark, feed, out, state_partitions=3))
+    rows = redelivery.read_redelivery_delays(spark, out).collect()
+    assert sorted((r.post_id, r.delay_seconds) for r in rows) == [(1, 6.5), (1, 1797.5), (2, 0.0)]
+    assert all((r.received_at - r.first_received_at).total_seconds() == r.delay_seconds for r in rows)
+
+
+def test_silent_tags_raise_one_alert(spark):
+    root = tempfile.mkdtemp(prefix="loomstat-stream-")
+    feed, out = os.path.join(root, "feed"), StreamOutput(os.path.join(root, "out"))
+    # made-up posts: #end falls silent twice, #late is saved by a late post, #rare is hardly used
+    first = [_post(1, 0, "#end #end #rare"), _post(2, 100, "#end #late #late #late"), _post(3, 1000, "#end #end #end")]
+    second = [_post(4, 650, "#late", received=1700), _post(5, 3100, "x"), _post(6, 3300, "#now #now #now")]
+    found = []
+    for rows in (first, second, [_post(7, 3300 + 1900, "")], [_post(8, 3400 + 1900, "")]):
+        _deliver(spark, feed, rows)
+        run_to_end(silence.start_silence_alerts(spark, feed, out, state_partitions=3))
+        alerts = silence.read_silence_alerts(spark, out).collect()
+        found.append(sorted((r.tag, _seconds(r.last_used), r.n_uses) for r in alerts))
+    decided = [("#end", 100, 3), ("#late", 650, 4)]
+    assert found == [[], decided, *[sorted([*decided, ("#end", 1000, 3)])] * 2]
+
+
+def test_silences_equal_a_plain_search():
+    rng = np.random.default_rng(5)
+    for _ in range(50):
+        times = np.sort(rng.integers(0, 400, rng.integers(0, 60)))
+        want = [(t, n) for t in sorted(set(times.tolist())) if not any(t < x < t + 10 for x in times)
+                and (n := sum(t - 10 < x <= t for x in times)) >= 3]
+        steps = [0, 90, 200, 201, 500]
+        got = [a for low, high in zip(steps, steps[1:]) for a in silence.ended_uses(times, low, high, 10, 3)]
+        assert got == want
