@@ -35,6 +35,37 @@ LAYOUTS = [
     '<head><title>{w}</title></head><nav><a>{w}</a></nav><article><header data-main><h1>{w}</h1></header>'
     '<div data-main><p>{p}</p><p>{w}</p><p>{p}</p></div><aside class="ad"><p>{s}</p></aside><div data-main><p>{s}</p>'
     "</div><footer><p>{s}</p></footer></article><footer><p>{w}</p></footer>",
+    # Without telling names.
+    "<head><title>{w}</title></head><div><a>{w}</a> <a>{w}</a> <a>{w}</a></div><div data-main><h1>{w}</h1><p>{s}</p>"
+    "<p>{p}</p><h2>{w}</h2><p>{p}</p><p>{w}</p><p>{p}</p></div><div><a>{w}</a><br><a>{w}</a></div><div>&copy; {w}</div>",
+    "<head><title>{w}</title></head><table><tr><td><a>{w}</a><br><a>{w}</a><br><a>{w}</a></td><td data-main><h1>{w}</h1>"
+    "<p>{p}</p><p>{p}</p><p>{s}</p></td></tr></table><p><small>&copy; {w}</small></p>",
+    "<head><title>{w}</title></head><ul><li><a>{w}</a></li><li><a>{w}</a></li></ul><div data-main><h1>{w}</h1>{p}<br>{p}"
+    "<br><br>{s}<ul><li>{w}</li><li>{s}</li></ul>{p}</div><ul><li><a>{w}</a></li><li><a>{s}</a></li></ul>",
+    "<head><title>{w}</title></head><div data-main><h1>{w}</h1><p>{s}</p><p>{p}</p><blockquote>{s}</blockquote><p>{p}</p></div>"
+    "<p><a>{w}</a> <a>{w}</a></p>",
+    # As common publishing systems write them.
+    '<head><title>{w}</title></head><div id="page" class="hfeed site"><header id="masthead" class="site header"><p><a>{w}</a></p>'
+    '</header><nav id="site navigation" class="main navigation"><ul class="menu"><li><a>{w}</a></li><li><a>{w}</a></li></ul></nav>'
+    '<main id="main" class="site main"><article class="post type hentry"><header class="entry header" data-main><h1 class="entry title">{w}'
+    '</h1></header><div class="entry content" data-main><p>{p}</p><p>{p}</p><h2>{w}</h2><p>{s}</p></div><footer class="entry footer">'
+    '<a>{w}</a> {w}</footer></article><div id="comments" class="comments area"><h2 class="comments title">{w}</h2><ol class="comment list">'
+    '<li class="comment"><p>{p}</p><a class="comment reply link">{w}</a></li></ol><div id="respond" class="comment respond"><h3>{w}</h3>'
+    '<form class="comment form"><p>{s}</p><p>{w}</p></form></div></div></main><aside id="secondary" class="widget area"><section '
+    'class="widget"><h2>{w}</h2><ul><li><a>{s}</a></li></ul></section></aside><footer class="site footer"><p>{s}</p></footer></div>',
+    '<head><title>{w}</title></head><div class="top bar"><a>{w}</a></div><div class="container"><div class="row"><div class="col main">'
+    '<div class="article body" data-main><h1>{w}</h1><p class="lead">{s}</p><p>{p}</p><p>{p}</p></div><div class="tags"><a>{w}</a><a>{w}</a>'
+    '</div><div class="related posts"><h4>{w}</h4><a>{s}</a><a>{s}</a></div></div><div class="col sidebar"><div class="widget"><h4>{w}</h4>'
+    '<p>{s}</p></div></div></div></div><div class="footer"><p>&copy; {w}</p><a>{w}</a></div>',
+    '<head><title>{w}</title></head><div class="cookie banner consent"><p>{p}</p><button>{w}</button></div><div role="navigation"><a>{w}</a>'
+    '<a>{w}</a></div><div role="main"><div class="story text" data-main><h1>{w}</h1><p>{s}</p><p>{p}</p><p>{p}</p></div><div '
+    'class="newsletter signup"><p>{s}</p><form><label>{w}</label></form></div></div><div role="contentinfo"><p>{s}</p></div>',
+    '<head><title>{w}</title></head><header><nav><a>{w}</a><a>{w}</a></nav></header><section data-main><h1>{w}</h1><p>{p}</p><figure><figcaption>'
+    '{s}</figcaption></figure><p>{p}</p><p>{s}</p></section><section class="comments discussion"><h2>{w}</h2><div class="comment"><b>{w}</b>'
+    '<p>{p}</p></div><div class="comment"><b>{w}</b><p>{s}</p></div></section><aside><p>{s}</p></aside><footer><small>&copy; {w}</small></footer>',
+    '<head><title>{w}</title></head><div id="header"><h2><a>{w}</a></h2></div><div id="nav"><a>{w}</a><a>{w}</a></div><div class="notice alert">{s}'
+    '</div><div id="main"><div class="post body" data-main><h1>{w}</h1><div>{p}</div><div>{w}</div><div>{p}</div></div><div class="ad sponsored">'
+    '<p>{s}</p></div></div><div id="sidebar" class="sidebar"><p>{p}</p></div><div id="footer"><p>{p}</p></div>',
 ]
 
 _SIZES = {"w": (1, 8), "s": (3, 25), "p": (12, 160)}

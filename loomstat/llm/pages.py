@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from html.parser import HTMLParser
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from loomstat.llm.page_layouts import example_pages
 from loomstat.sources.tables import read_table
 
-_HIDDEN = {"script", "style", "noscript", "template"}
+_HIDDEN = {"noscript", "template", "textarea", "select", "datalist", "svg", "iframe", "object"}
+_RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
-           "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+           "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+           "script", "style", *_HIDDEN}
 _MAIN_MARK = "data-main"
 _NAME_PART = re.compile(r"[a-z]+")
 
@@ -41,36 +43,62 @@ class Block:
     main: bool
 
 
-class _BlockReader(HTMLParser):
+# Comments and declarations, end tags, and start tags with their attributes. What is never closed
+# runs to the end of the page, so that any page is read in one pass.
+_MARKUP = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*(?:>|\Z) | </(?P<end>[a-z][^\s/>]*)?[^>]*(?:>|\Z)
+    | <(?P<start>[a-z][^\s/>]*)(?P<attributes>(?:=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))|[^>])*)(?P<closed>>|\Z)""",
+                     re.I | re.S | re.X)
+_ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']\S*)))?""")
+
+
+class _BlockReader:
     """Collects leaf blocks; tolerates tags that are never closed or never opened."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, frozenset[str]]] = [("", frozenset())]
         self.depth: Counter = Counter()
         self.parts: list[str] = []
         self.linked = 0
 
-    def handle_starttag(self, tag, attrs):
-        if tag not in _INLINE:
+    def read(self, html: str) -> list[Block]:
+        place = 0
+        while markup := _MARKUP.search(html, place):
+            self.add_text(html[place:markup.start()])
+            place = markup.end()
+            if markup["end"]:
+                self.end_tag(markup["end"].lower())
+            elif markup["start"] and markup["closed"]:
+                tag = markup["start"].lower()
+                self.start_tag(tag, markup["attributes"])
+                if tag in _RAW:
+                    end = re.compile(f"</{tag}", re.I).search(html, place)
+                    inside, place = place, end.start() if end else len(html)
+                    if tag == "title":
+                        self.add_text(html[inside:place])
+        self.add_text(html[place:])
+        self.finish_block()
+        return self.blocks
+
+    def start_tag(self, tag: str, attributes: str) -> None:
+        if tag not in _INLINE and not self.hidden():
             self.finish_block()
             if tag in ("p", "li") or self.depth["p"] and tag != "br":
                 self._close("li" if tag == "li" else "p", until={"ul", "ol", "table", "div", "article"})
         if tag in _VOID:
             return
         own = {"<" + tag} if tag not in _INLINE else set()
-        for name, value in attrs:
+        for name, *values in _ATTRIBUTE.findall(attributes):
             if name == _MAIN_MARK:
                 own.add(_MAIN_MARK)
-            elif name in ("class", "id", "role") and value:
-                own.update(_NAME_PART.findall(value.lower()))
+            elif name.lower() in ("class", "id", "role"):
+                own.update(_NAME_PART.findall("".join(values).lower()))
         around = self.open[-1][1]
         self.open.append((tag, around | own if own - around else around))
         self.depth[tag] += 1
 
-    def handle_endtag(self, tag):
-        if tag not in _INLINE:
+    def end_tag(self, tag: str) -> None:
+        if tag not in _INLINE and not self.hidden():
             self.finish_block()
         self._close(tag)
 
@@ -86,13 +114,17 @@ class _BlockReader(HTMLParser):
             self.depth[name] -= 1
         del self.open[place:]
 
-    def handle_data(self, data):
-        if self.open[-1][0] not in _HIDDEN:
+    def hidden(self) -> bool:
+        return any(self.depth[tag] for tag in _HIDDEN)
+
+    def add_text(self, data: str) -> None:
+        if data and not self.hidden():
+            data = unescape(data)
             self.parts.append(data)
             if self.depth["a"]:
                 self.linked += len(data)
 
-    def finish_block(self):
+    def finish_block(self) -> None:
         whole = "".join(self.parts)
         text = " ".join(whole.split())
         if text:
@@ -102,21 +134,31 @@ class _BlockReader(HTMLParser):
 
 
 def read_blocks(html: str | None) -> list[Block]:
-    """The leaf blocks of a page in order; character references are decoded."""
-    reader = _BlockReader()
-    # Marked sections such as <![CDATA[ have no meaning in HTML; as comments they are passed over.
-    reader.feed(re.sub(r"<!\[([^>]*)>", r"<!--\1-->", html or ""))
-    reader.close()
-    reader.finish_block()
-    return reader.blocks
-
-
-def block_features(block: Block) -> list[str]:
-    words = block.text.count(" ") + 1
-    features = ["any", f"words {min(words.bit_length(), 7)}", f"linked {round(block.linked * 2)}",
-                f"ends {block.text[-1] in '.!?:;'}", *(block.around - {_MAIN_MARK})]
-    if "©" in block.text:
-        features.append("copyright sign")
+    """The leaf blocks of a page in order; character references are decoded.
+
+    Any text is read, however broken its markup. Scripts, styles, hidden parts and the contents of
+    form fields hold no blocks.
+    """
+    return _BlockReader().read(html or "")
+
+
+def page_features(blocks: list[Block]) -> list[list[str]]:
+    """What is known of each block: its own text, the tags and names around it, and its neighbours."""
+    sizes = [min((b.text.count(" ") + 1).bit_length(), 7) for b in blocks]
+    links = [round(b.linked * 2) for b in blocks]
+    titles = [i for i, b in enumerate(blocks) if "<h1" in b.around]
+    features = []
+    for i, block in enumerate(blocks):
+        own = ["any", f"words {sizes[i]}", f"linked {links[i]}", f"ends {block.text[-1] in '.!?:;'}",
+               *(block.around - {_MAIN_MARK})]
+        if "©" in block.text:
+            own.append("copyright sign")
+        if titles and i < titles[0]:
+            own.append("before the title")
+        for side, near in (("after", i - 1), ("before", i + 1)):
+            known = 0 <= near < len(blocks)
+            own.append(f"{side} words {sizes[near]} linked {links[near]}" if known else f"{side} nothing")
+        features.append(own)
     return features
 
 
@@ -140,8 +182,8 @@ class BlockModel:
         (oo, om), (mo, mm) = self.stay.tolist()
         other = main = 0.0
         came: list[tuple[bool, bool]] = []
-        for block in blocks:
-            own = self.scores(block_features(block))
+        for features in page_features(blocks):
+            own = self.scores(features)
             came.append((main + mo > other + oo, main + mm > other + om))
             other, main = max(other + oo, main + mo), max(other + om, main + mm) + own
         label, labels = main > other, []
@@ -158,7 +200,7 @@ def fit_block_model(pages: list[list[Block]], epochs: int = 15, rate: float = 0.
     Random features are left out in every step, so that no single tag decides alone.
     """
     numbers: dict[str, int] = {}
-    coded = [([np.array([numbers.setdefault(f, len(numbers)) for f in block_features(b)]) for b in page],
+    coded = [([np.array([numbers.setdefault(f, len(numbers)) for f in features]) for features in page_features(page)],
               np.array([int(b.main) for b in page])) for page in pages if page]
     weights, stay = np.zeros(len(numbers)), np.zeros((2, 2))
     rng = np.random.default_rng(seed)

@@ -1,6 +1,8 @@
 """Main-text extraction on held-out layouts, on real-looking pages and on broken markup."""
 
+import random
 import re
+import time
 from itertools import product
 
 import numpy as np
@@ -18,7 +20,7 @@ def test_held_out_layouts_are_labelled():
         for blocks in read[left_out::len(LAYOUTS)]:
             right += sum(a == b.main for a, b in zip(model.main_blocks(blocks), blocks))
             total += len(blocks)
-    assert right / total > 0.8
+    assert right / total >= 0.95
 
 
 def test_decoding_and_marginals_match_enumeration():
@@ -53,6 +55,26 @@ def test_article_of_every_sample_page(spark, sf_dir):
     assert all(r.n_chars == len(r.text) for r in rows)
 
 
+def test_any_markup_is_read_in_one_pass():
+    """Random broken markup raises nothing, and long junk takes no longer than its length allows."""
+    rng = random.Random(6)
+    bits = ["<", "</", ">", "<!", "<!--", "-->", "<![", "]]>", "p", "div", " class='", '"', "'", "=", "&amp;", "&#99999999999;",
+            "text ", "script", "<p>", "</p>", "<li>", "<template>", "\n", "/", "<a href=", "é", "\0"]
+    for _ in range(5000):
+        pages.read_blocks("".join(rng.choices(bits, k=rng.randint(1, 30))))
+    for junk in ("<a ", "<![ if x ", "<a href='x", "<!--", "</", "<a = ", "<script>", "&#x", "< "):
+        start = time.process_time()
+        pages.read_blocks(junk * (1_000_000 // len(junk)))
+        assert time.process_time() - start < 1
+
+
+def test_hidden_parts_and_tag_endings():
+    page = ("<p title='a > b' class=don't>One<noscript><b>no</b></noscript> two</p><template><div><p>no</p></div></template>"
+            "<select><option>no</select><textarea><p>no</textarea><![CDATA[no]]><!-- <p>no --><SCRIPT>'<p>no'</SCRIPT >"
+            "<p>5 < 6 &lt; 7<p>three</p><p")
+    assert [b.text for b in pages.read_blocks(page)] == ["One two", "5 < 6 < 7", "three"]
+
+
 def test_odd_pages(spark):
     page = ("<html><nav><a href=x>Home</a></nav><div class='cookie notice'>We use cookies here.</div><article><h1>A &amp; B"
             "</h1><p>First&nbsp;line\n of text that is long enough to read.<p>Yes.<script>var x='<p>no</p>'</script></article>"
