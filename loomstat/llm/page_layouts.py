@@ -45,8 +45,8 @@ LAYOUTS = [
     "<head><title>{w}</title></head><div data-main><h1>{w}</h1><p>{s}</p><p>{p}</p><blockquote>{s}</blockquote><p>{p}</p></div>"
     "<p><a>{w}</a> <a>{w}</a></p>",
     "<article data-main><p>{p}</p></article>",
-    "<div data-main><p>{p}</p><p>{s}</p></div>",
-    "<body data-main><h1>{w}</h1>{p}<p>{p}</body>",
+    "<head><title>{w}</title></head><nav><a>{w}</a></nav><main><section data-main><h1>{w}</h1><p>{s}</p></section><section data-main>"
+    "<h2>{w}</h2><p>{p}</p><p>{p}</p></section></main><footer>{s}</footer>",
     # As common publishing systems write them.
     '<head><title>{w}</title></head><div id="page" class="hfeed site"><header id="masthead" class="site header"><p><a>{w}</a></p>'
     '</header><nav id="site navigation" class="main navigation"><ul class="menu"><li><a>{w}</a></li><li><a>{w}</a></li></ul></nav>'

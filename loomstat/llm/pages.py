@@ -156,8 +156,8 @@ def page_features(blocks: list[Block]) -> list[list[str]]:
         if titles and i < titles[0]:
             own.append("before the title")
         for side, near in (("after", i - 1), ("before", i + 1)):
-            known = 0 <= near < len(blocks)
-            own.append(f"{side} words {sizes[near]} linked {links[near]}" if known else f"{side} nothing")
+            if 0 <= near < len(blocks):
+                own.append(f"{side} words {sizes[near]} linked {links[near]}")
         features.append(own)
     return features
 
