@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.geo import PHILIPPINES_BOX, BoundingBox, in_box, location_label
 from loomstat.functions.text import flatten_whitespace, hashtags, split_on_space
+from loomstat.models.centrality import centrality
+from loomstat.operators.nearby import count_nearby
 from loomstat.operators.rank import top_k
 from loomstat.operators.windows import (window_distinct_keys, window_distinct_keys_approx,
                                         window_key_counts, window_top_k)
+from loomstat.session import materialize
 from loomstat.sources.tables import read_table
 
 TABLE = "posts"
@@ -24,6 +27,7 @@ TIME_COL = "created_at"
 LONG_WINDOW = ("60 seconds", "10 seconds", 60)
 SHORT_WINDOW = ("10 seconds", "2 seconds", 10)
 TOP_K = 20
+NEARBY_KM = 25.0
 # Accuracy of the approximate top list: counts err by at most T / this.
 HEAVY_HITTER_COUNTERS = 2000
 
@@ -318,3 +322,28 @@ def hashtag_top_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hashtag_top_approx_from(spark: SparkSession, base_dir: str) -> DataFrame:
     return hashtag_top_approx(_posts(spark, base_dir))
+
+
+def hashtag_centrality(spark: SparkSession, posts: DataFrame) -> DataFrame:
+    """Tags scored by the importance of the tags they are used with: tag, n_partners, score.
+    Scores sum to 1; tags never used together with another are left out."""
+    pairs = hashtag_pairs(posts).select(F.col("tag_a").alias("a"), F.col("tag_b").alias("b"), F.col("n_posts").alias("weight"))
+    return centrality(spark, pairs).withColumnRenamed("node", "tag")
+
+
+def hashtag_centrality_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hashtag_centrality(spark, _posts(spark, base_dir))
+
+
+def post_density(spark: SparkSession, posts: DataFrame, km: float = NEARBY_KM) -> DataFrame:
+    """Every post that has a point of its own, with the number of other such posts within ``km``:
+    post_id, lat, lon, n_near. Repeated deliveries of a post count once."""
+    located = (posts.drop("received_at").distinct().select("post_id", "lat", "lon")
+               .where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)))
+    located = materialize(located, spark, "located")
+    near = count_nearby(spark, located.groupBy("lat", "lon").agg(F.count("*").alias("n")), km)
+    return located.join(near, ["lat", "lon"]).select("post_id", "lat", "lon", (F.col("n_near") - 1).alias("n_near"))
+
+
+def post_density_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    return post_density(spark, _posts(spark, base_dir))
