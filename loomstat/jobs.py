@@ -9,8 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomstat.plans import (bank, books, friends, posts, review_models, reviews, territory,
-                            text_models, wine)
+from loomstat.plans import (bank, book_search, books, friends, posts, review_history, review_models,
+                            reviews, territory, text_models, wine)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -69,5 +69,11 @@ JOBS: dict[str, Job] = {
     "bank-holdout-scores": bank.holdout_scores_from,
     "bank-score-auc": bank.score_auc_from,
     "bank-grid-metrics": bank.grid_metrics_from,
+    "hashtag-centrality": posts.hashtag_centrality_from,
+    "post-density": posts.post_density_from,
+    "book-passage-search": book_search.passage_search_from,
+    "product-rating-shifts": review_history.rating_shifts_from,
+    "review-customer-cohorts": review_history.customer_cohorts_from,
+    "bank-campaign-gains": bank.campaign_gains_from,
     "bank-best-setting": bank.best_setting_from,
 }

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomstat.session import materialize
+
 
 def _list(x: str | Sequence[str]) -> list[str]:
     return [x] if isinstance(x, str) else list(x)
@@ -38,3 +40,17 @@ def top_k_per_group(df: DataFrame, group: str | Sequence[str], score: str, k: in
     if rank_col:
         return ranked.withColumnRenamed("_rank", rank_col)
     return ranked.drop("_rank")
+
+
+def with_position(spark: SparkSession, df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
+    """Add each row's place, from 0, in the order of the whole table.
+
+    Rows are sorted across tasks; only the number of rows per task is added up.
+    """
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    placed = materialize(placed, spark, "sorted").withColumn("_task", F.shiftright("_at", 33))
+    before = F.sum("_rows").over(Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
+    tasks = placed.groupBy("_task").agg(F.count("*").alias("_rows"), F.min("_at").alias("_start"))
+    tasks = tasks.select("_task", (F.coalesce(before, F.lit(0)) - F.col("_start")).alias("_shift"))
+    return (placed.join(tasks, "_task").withColumn(name, F.col("_at") + F.col("_shift"))
+            .drop("_at", "_task", "_shift"))

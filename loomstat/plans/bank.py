@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.models.classification import (area_under_roc, feature_pipeline, score_columns,
@@ -22,6 +22,7 @@ from loomstat.models.classification import (area_under_roc, feature_pipeline, sc
 from loomstat.models.tuning import GridAxes, TuningResult, tune_logistic_regression
 from loomstat.operators.aggregate import filter_not_null
 from loomstat.operators.categorical import category_indexes
+from loomstat.operators.rank import with_position
 from loomstat.session import materialize, scratch_path
 from loomstat.sources.tables import read_table
 
@@ -38,6 +39,7 @@ FEATURE_ORDER = ["job", "marital", "education", "credit_default", "housing", "lo
 SPLIT_SEED = 11
 TRAIN_FRACTION = 0.6
 BASELINE_MAX_ITER = 20
+CALL_GROUPS = 10
 
 _CALL_COUNTS_CTE = """
 WITH kept AS (
@@ -293,3 +295,27 @@ def call_scores_from(spark: SparkSession, base_dir: str) -> DataFrame:
     calls, path = _calls(spark, base_dir), scratch_path(spark, "call_classifier")
     bank_best_setting(spark, calls, path)
     return bank_call_scores(calls, path)
+
+
+def campaign_gains(spark: SparkSession, scores: DataFrame, groups: int = CALL_GROUPS) -> DataFrame:
+    """Subscribers reached by calling the most promising clients first.
+
+    ``scores`` has contact_id, y and raw_score. Calls are cut into ``groups`` of equal size, give or take
+    one, from the highest score down: call_group, n_calls, n_subscribed, subscribed_share, and
+    reached_share, the subscribers so far among all. Equal scores go by a hash of the contact.
+    """
+    order = [F.col("raw_score").desc(), F.xxhash64(KEY), F.col(KEY)]
+    placed = with_position(spark, scores.select(KEY, LABEL, "raw_score"), *order)
+    size, larger = divmod(placed.count(), groups)
+    beyond = F.col("position") - larger * (size + 1)
+    group = F.when(beyond < 0, F.floor(F.col("position") / (size + 1))).otherwise(larger + F.floor(beyond / max(size, 1)))
+    calls = placed.groupBy((group + 1).cast("int").alias("call_group")).agg(
+        F.count("*").alias("n_calls"), F.sum(LABEL).cast("long").alias("n_subscribed"))
+    so_far = F.sum("n_subscribed").over(Window.orderBy("call_group"))
+    every = F.sum("n_subscribed").over(Window.partitionBy())
+    return calls.select("*", (F.col("n_subscribed") / F.col("n_calls")).alias("subscribed_share"),
+                        F.try_divide(so_far, every).alias("reached_share"))
+
+
+def campaign_gains_from(spark: SparkSession, base_dir: str) -> DataFrame:
+    return campaign_gains(spark, holdout_scores_from(spark, base_dir))
