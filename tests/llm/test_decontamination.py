@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 
@@ -27,7 +28,7 @@ def test_alignment_matches_plain_version():
 
 def test_word_hashes_name_words():
     text = "The  same word, THE same_word the; été ÉTÉ 12 日本 x" + " pad" * 70000 + " the"
-    words = re.findall(r"\w+", text.lower())
+    words = re.findall(r"[日本]|\w+", text.lower())
     hashes = leaks.word_hashes(text).tolist()
     assert len(hashes) == len(words)
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
@@ -86,6 +87,39 @@ def test_edited_copies_of_a_widespread_item(spark):
     assert {r.doc_id for r in found.collect()} == {n for n in range(60) if n % 3 != 2}
 
 
+def test_copies_with_inserted_words(spark):
+    item = [f"q{n}" for n in range(20)]
+    copy = [w for n, word in enumerate(item) for w in ([word, "so"] if n % 2 else [word])]  # no three words stay together
+    docs = spark.createDataFrame([(1, " ".join(copy)), (2, " ".join(item[::-1]))], "id long, text string")
+    items = spark.createDataFrame([(5, " ".join(item))], "id long, text string")
+    found = leaks.contaminated_documents(docs, items, id_col="id", item_col="id").collect()
+    assert [(r.id, r.item_id) for r in found] == [(1, 5)] and 0.5 <= found[0].similarity < 1
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "Paris"), (2, "New York"), (3, "東京の人口は何人ですか"), (4, "何人")]
+    docs = [(1, "paris!"), (2, "In Paris and New York."), (3, "new york"), (4, "質問：東京の人口は何人ですか？答え"), (5, "何人")]
+    found = leaks.contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"),
+                                         spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2), (4, 3), (5, 4)}
+
+
+def test_items_with_a_common_opening_cost_little():
+    rng = random.Random(9)
+    opening = "which of the following statements is true about".split()
+    bodies = [[f"w{rng.randint(1, 50000)}" for _ in range(20)] for _ in range(5000)]
+    text = " ".join(prose(rng, 400) + opening + prose(rng, 400))
+    seconds = []
+    for start in ([], opening):
+        index = leaks.index_items([(n, " ".join(start + body)) for n, body in enumerate(bodies)])
+        documents = [text + " ".join(bodies[n]) for n in range(50)]
+        begin = time.process_time()
+        found = [[item for item, _, _ in leaks._matches(d, index, 0.5)] for d in documents]
+        seconds.append(time.process_time() - begin)
+        assert found == [[n] for n in range(50)]
+    assert seconds[1] <= 3 * seconds[0]
+
+
 def test_odd_rows(spark):
     item = "which word comes next after this rather short and plain question of ours"
     docs = spark.createDataFrame(
