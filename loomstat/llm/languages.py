@@ -23,9 +23,10 @@ from loomstat.sources.tables import read_table
 UNDETERMINED = "und"
 TRAINING_ROWS = 800
 """Documents per language that training reads, on average."""
-TRAINING_CHARACTERS = 20_000
-"""Longer documents are not used for training, which bounds its memory; all are predicted."""
-TRAINED_LANGUAGES = 200
+TRAINING_CHARACTERS = 2_000
+"""Training reads a stretch of so many characters of each of them, which bounds its memory."""
+TRAINING_ROWS_IN_ALL = 100_000
+"""Beyond 125 languages, each gets an equal share of so many documents."""
 BUCKETS = 1 << 16
 DIMENSIONS = 12
 RELIABLE_ACCURACY = 0.98
@@ -56,19 +57,22 @@ def subwords(text: str | None) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Languages, and per bucket the share it adds to each language's log-odds.
+    """Languages, embeddings per bucket, and the weights that turn their average into log-odds.
 
-    Embeddings and output weights are multiplied out after training; averages stay the same.
+    For few languages the weights are multiplied out after training (``output`` is None): then
+    ``table`` holds what each bucket adds to each language's log-odds, and averages stay the same.
     """
 
     languages: list[str]
     table: np.ndarray
+    output: np.ndarray | None
     bias: np.ndarray
     temperature: float = 1.0
     reliable: float = 0.0
 
     def probabilities(self, buckets: np.ndarray) -> np.ndarray:
-        odds = (self.table[buckets].mean(axis=0, dtype=float) + self.bias) / self.temperature
+        mean = self.table[buckets].mean(axis=0, dtype=float)
+        odds = ((mean if self.output is None else mean @ self.output) + self.bias) / self.temperature
         odds = np.exp(odds - odds.max())
         return odds / odds.sum()
 
@@ -80,6 +84,7 @@ def fit_language_model(texts: list[str], languages: list[str], epochs: int = 12,
     known = [(subwords(t), names.index(lang)) for t, lang in zip(texts, languages)]
     known = [(b, y) for b, y in known if len(b)]
     rng = np.random.default_rng(seed)
+    known = [known[i] for i in rng.permutation(len(known))]
     embeddings = rng.normal(scale=0.1, size=(BUCKETS, DIMENSIONS))
     output, bias = np.zeros((DIMENSIONS, len(names))), np.zeros(len(names))
     train = [known[i] for i in range(len(known)) if i % 5 != 4]
@@ -95,7 +100,9 @@ def fit_language_model(texts: list[str], languages: list[str], epochs: int = 12,
             output -= step * np.outer(mean, error)
             bias -= step * 0.1 * error
             np.subtract.at(embeddings, part, step * 10 * back / len(part))
-    model = LanguageModel(names, (embeddings @ output).astype(np.float32), bias)
+    if len(names) <= DIMENSIONS:
+        embeddings, output = embeddings @ output, None
+    model = LanguageModel(names, embeddings.astype(np.float32), output, bias)
     _calibrate(model, [(_excerpt(b, rng), y) for b, y in known[4::5] for _ in range(3)])
     return model
 
@@ -137,17 +144,20 @@ def train_on_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        lang_col: str = "lang") -> LanguageModel:
     """Train on a bounded sample of the documents whose language is given.
 
-    About ``TRAINING_ROWS`` documents of each of the ``TRAINED_LANGUAGES`` most frequent
-    languages take part, chosen by a hash of their id, so that rare languages count as much as
-    common ones. Rows that share an id, or have none, count as one per language, so the sample
-    stays bounded.
+    About ``TRAINING_ROWS`` documents of every language take part, chosen by a hash of their id, so
+    that rare languages count as much as common ones, each with one stretch of its text. Rows that
+    share an id, or have none, count as one per language, so the sample stays bounded.
     """
-    labelled = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
-                            F.col(lang_col).cast("string").alias("lang"))
-                .where(F.col("lang").isNotNull() & F.length("text").between(1, TRAINING_CHARACTERS)))
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(TRAINED_LANGUAGES)
+    text = F.col(text_col).cast("string")
+    start = F.pmod(F.xxhash64(F.col(id_col), F.lit("start")), F.greatest(F.length(text) - TRAINING_CHARACTERS, F.lit(0)) + 1)
+    labelled = (docs.where(F.col(lang_col).isNotNull() & (F.length(text) > 0))
+                .select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
+                        text.substr(start.cast("int") + 1, F.lit(TRAINING_CHARACTERS)).alias("text")))
+    sizes = labelled.groupBy("lang").count()
+    wanted = min(TRAINING_ROWS, TRAINING_ROWS_IN_ALL / max(sizes.count(), 1))
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
-    rows = (labelled.join(F.broadcast(sizes), "lang").where(draw * F.col("count") < TRAINING_ROWS)
+    # One short row per language, of which the model holds as many.
+    rows = (labelled.join(F.broadcast(sizes), "lang").where(draw * F.col("count") < wanted)
             .groupBy("id", "lang").agg(F.min("text").alias("text"))
             .toPandas().sort_values(["id", "text"]))
     return fit_language_model(rows["text"].tolist(), rows["lang"].tolist())
