@@ -117,6 +117,12 @@ def _mark_batches(batches: Iterator[pa.RecordBatch], words_each: int, percent: i
             names=["id", "text", "n", "set", "marks"])
 
 
+def _mark(texts: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Add the size, the hash (``set``) and the signatures (``marks``) of each text's set to ``id`` and ``text``."""
+    columns = f"id {texts.schema['id'].dataType.simpleString()}, text string, n long, set long, marks array<long>"
+    return texts.mapInArrow(partial(_mark_batches, words_each=words_each, percent=percent), columns)
+
+
 def _link_batches(batches: Iterator[pa.RecordBatch], words_each: int, percent: int):
     """Compare the texts of each block; blocks arrive one after another and stay whole."""
     held: list = []
@@ -172,15 +178,18 @@ def _set_links(spark: SparkSession, marked: DataFrame, words_each: int, percent:
     placed = members.select("set", F.col("set").alias("group"), "text", "family", F.explode(numbers).alias("number"))
     placed = placed.withColumn("block", F.xxhash64("family", "number"))
     links = materialize(_compare(placed, words_each, percent), spark, "similar")
-    large = members.where("blocks > 1").select("set", "family", "n")
+    large = members.where("blocks > 1")
     if large.isEmpty():
         return links
+    # Signatures are made again, for these texts only: fetching them would move those of all sets.
+    large_marks = _mark(large.select(F.col("set").alias("id"), "text"), words_each, percent)
+    large_marks = large_marks.select("set", F.explode("marks").alias("mark"))
 
     # What is still apart from a set with a common signature is compared across all blocks.
     groups = connected_components(spark, links).select(F.col("node").alias("set"), F.col("root").alias("group"))
-    large = large.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    large = large.select("set", "family", "n").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     mark = Window.partitionBy("mark")
-    apart = (marks.join(large.select("set", "group"), "set")
+    apart = (large_marks.join(large.select("set", "group"), "set")
              .withColumn("differ", F.min("group").over(mark) < F.max("group").over(mark))
              .where("differ").select("set").distinct())
     apart = materialize(large.join(apart, "set"), spark, "apart")
@@ -206,10 +215,7 @@ def similar_text_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc
     Sets are told apart by 64-bit hashes.
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    id_type = slim.schema["id"].dataType.simpleString()
-    marked = slim.mapInArrow(partial(_mark_batches, words_each=words_each, percent=percent),
-                             f"id {id_type}, text string, n long, set long, marks array<long>")
-    marked = materialize(marked.withColumn("row", F.monotonically_increasing_id()), spark, "ngram_sets")
+    marked = materialize(_mark(slim, words_each, percent).withColumn("row", F.monotonically_increasing_id()), spark, "ngram_sets")
     labels = connected_components(spark, _set_links(spark, marked, words_each, percent, block))
     sets = marked.where("set is not null").groupBy("set").agg(F.min("id").alias("first_id"))
     named = sets.join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
