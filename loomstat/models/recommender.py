@@ -68,7 +68,7 @@ def _unseen_items(model: ALSModel, ratings: DataFrame, k: int) -> DataFrame:
     lengthen everyone's list.
     """
     level = F.ceil(F.log(4.0, F.count(F.lit(1)))).cast("int").alias("_level")
-    users = ratings.groupBy("_user").agg(level).persist()
+    users = materialize(ratings.groupBy("_user").agg(level), ratings.sparkSession, "user_levels")
     levels = sorted(r["_level"] for r in users.select("_level").distinct().collect())
     best = [model.recommendForUserSubset(users.where(F.col("_level") == n), k + 4 ** n) for n in levels]
     pairs = reduce(DataFrame.unionByName, best).select("_user", F.explode("recommendations").alias("r"))
