@@ -1,8 +1,9 @@
 """Packing of documents into fixed-length training sequences, in document order.
 
 Each task joins the token ids of its documents into one stream and chooses where to cut it.
-Cuts fall at the ends of documents or sentences, or else at a coarse grid, and each kind has a
-penalty. Dynamic programming finds the cuts with the least padding plus penalties; the best
+Cuts fall at the ends of documents or sentences. Inside a sentence they are so dear that they are
+chosen only where much padding would be lost otherwise, or where a sentence exceeds a sequence.
+Dynamic programming finds the cuts with the least padding plus penalties; the best
 previous cut within one sequence length comes from a monotone queue, so the time grows with
 the number of possible cuts only.
 """
@@ -26,7 +27,7 @@ from loomstat.sources.tables import read_table
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 SENTENCE_PENALTY = 4
-ROUGH_PENALTY = 16
+ROUGH_PENALTY = 48
 """Cost, in padding tokens, of a cut between two sentences and of one inside a sentence."""
 SEQUENCE_COST = 8
 """Cost of each further sequence, which keeps short ones rare."""
@@ -104,7 +105,7 @@ class _Packer:
         ends = np.cumsum([len(i) for i in self.ids])
         starts = ends - [len(i) for i in self.ids]
         penalty = np.full(len(stream) + 1, -1)
-        penalty[::max(1, self.length // 8)] = ROUGH_PENALTY
+        penalty[::max(1, self.length // 32)] = ROUGH_PENALTY
         penalty[1:][self.closing[stream]] = SENTENCE_PENALTY
         penalty[ends] = penalty[0] = 0
         positions = np.flatnonzero(penalty >= 0)

@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from loomstat.llm import packing
-from loomstat.llm.tokens import load_encoding, vocabulary_path
+from loomstat.llm.tokens import load_encoding, sentence_ends, vocabulary_path
 
 
 @lru_cache
@@ -17,6 +17,7 @@ def reference_tokenizer():
     return Tokenizer.from_file(vocabulary_path())
 
 
+@lru_cache(maxsize=2000)
 def reference_ids(text):
     return reference_tokenizer().encode(text or "", add_special_tokens=False).ids
 
@@ -84,6 +85,15 @@ def test_every_id_is_packed_once_with_little_padding(spark, sf_dir):
     assert check_packing(packing.packed_documents_from(spark, sf_dir).collect(), texts, 1024) < 0.01
 
 
+def test_cuts_fall_between_sentences(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    cuts = [r for r in packing.packed_documents_from(spark, sf_dir).collect() if r.start]
+    closing = sentence_ends(vocabulary_path())
+    inside = [r for r in cuts if reference_ids(texts[r.doc_id])[r.start - 1] not in closing]
+    assert len(cuts) > 500 and len(inside) < 0.1 * len(cuts)
+
+
 def test_odd_rows(spark):
     texts = {1: None, 2: "", 3: "one long run " * 40000, 4: "x" * 5000, 5: "Short. Text!\nYes?",
              6: "One.<|endoftext|>Two."}
