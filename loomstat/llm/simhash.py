@@ -6,7 +6,8 @@ differ in at most ``max_distance`` bits are linked, and linked documents form a
 
 Distinct fingerprints are compared only inside buckets. The 64 bits are cut into
 ``max_distance + 2`` bands; two fingerprints within the distance agree on at least two of
-them, so a bucket per pair of bands misses no link. Inside a bucket the comparison is
+them, so a bucket per pair of bands misses no link. Crowded buckets are split by further bits in
+the same way. Inside a bucket the comparison is
 bit-sliced: fingerprints are stored as bit planes, one machine word holds the same bit of 64
 fingerprints, and binary counters held in further words add up 64 distances at once. A word
 is given up as soon as all of its fingerprints exceed the distance.
@@ -32,7 +33,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 BUCKET_BLOCK = 4096
-"""Fingerprints of one bucket compared in one piece; larger buckets are split into pairs of blocks."""
+"""Fingerprints of one bucket compared in one piece; larger buckets are split further."""
 
 _ROWS_PER_PASS = 1 << 17
 _WORDS_PER_PASS = 1 << 19
@@ -83,33 +84,60 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def _bucket_keys(max_distance: int) -> list:
     """One expression per pair of bands: the pair's number and the bits of both bands."""
-    bounds = np.linspace(0, 64, max_distance + 3).round().astype(int)
-    bands = [F.shiftrightunsigned("fp", int(lo)).bitwiseAND(F.lit((1 << int(hi - lo)) - 1))
-             for lo, hi in zip(bounds, bounds[1:])]
+    bands = [F.shiftrightunsigned("fp", int(bits[0])).bitwiseAND(F.lit((1 << len(bits)) - 1))
+             for bits in np.array_split(np.arange(64), max_distance + 2)]
     return [F.struct(F.lit(n).alias("pair"), x.alias("x"), y.alias("y"))
             for n, (x, y) in enumerate(combinations(bands, 2))]
 
 
-def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE,
-                      block: int = BUCKET_BLOCK) -> DataFrame:
-    """Links (``a``, ``b``) that connect all fingerprints within ``max_distance`` bits.
+def _crowded(keyed: DataFrame, block: int) -> DataFrame:
+    """Each ``key`` with more than ``block`` rows, and the number of ``blocks`` that hold them."""
+    return (keyed.groupBy("key").count().where(F.col("count") > block)
+            .select("key", F.ceil(F.col("count") / block).cast("int").alias("blocks")))
 
-    ``prints`` has one row per distinct ``fp``. A bucket returns a spanning set of links, not
-    all its pairs: fingerprints within the distance always end up connected.
+
+def _further_masks(max_distance: int) -> list[list[int]]:
+    """For each pair of bands, the other bits cut into ``max_distance + 1`` masks (signed longs).
+
+    Fingerprints within the distance that agree on the pair agree on at least one mask too.
     """
+    bands = np.array_split(np.arange(64), max_distance + 2)
+    masks = []
+    for pair in combinations(range(len(bands)), 2):
+        rest = np.setdiff1d(np.arange(64), np.concatenate([bands[b] for b in pair]))
+        parts = np.array_split(rest, max_distance + 1)
+        masks.append([int(np.bitwise_or.reduce(_ONE << p.astype(np.uint64)).view(np.int64)) for p in parts])
+    return masks
+
+
+def comparison_buckets(prints: DataFrame, max_distance: int, block: int) -> DataFrame:
+    """Rows (``fp``, ``bucket``) such that all fingerprints within the distance meet in a bucket."""
     keyed = (prints.select("fp", F.explode(F.array(*_bucket_keys(max_distance))).alias("k"))
-             .select("fp", F.xxhash64("k.pair", "k.x", "k.y").alias("key")))
-    crowded = (keyed.groupBy("key").count().where(F.col("count") > block)
-               .select("key", F.ceil(F.col("count") / block).cast("int").alias("blocks")))
-    # A crowded bucket is cut into blocks, and each pair of blocks becomes a group of its own.
+             .select("fp", F.col("k.pair").cast("byte").alias("pair"), F.xxhash64("k.pair", "k.x", "k.y").alias("key")))
+    # A crowded bucket is first split by further bits, once for each mask.
+    masks = F.array(*(F.array(*map(F.lit, m)) for m in _further_masks(max_distance)))
+    finer = F.transform(masks[F.col("pair")], lambda mask, n: F.xxhash64("key", n, F.col("fp").bitwiseAND(mask)))
+    split = (keyed.join(_crowded(keyed, block), "key", "left")
+             .select("fp", F.col("blocks").isNotNull().alias("finer"),
+                     F.explode(F.when(F.col("blocks").isNull(), F.array("key")).otherwise(finer)).alias("key")))
+    # What is still crowded is cut into blocks, and each pair of blocks becomes a group of its own.
     blocks = F.coalesce("blocks", F.lit(1))
     mine = F.pmod(F.xxhash64("fp"), blocks).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
         F.least(mine, other).alias("low"), F.greatest(mine, other).alias("high")))
-    grouped = (keyed.join(crowded, "key", "left")
-               .select("fp", "key", F.explode(pairs).alias("p"))
-               .select("fp", F.xxhash64("key", "p.low", "p.high").alias("bucket")))
-    return (grouped.repartition("bucket").sortWithinPartitions("bucket")
+    return (split.join(_crowded(split.where("finer"), block), "key", "left")
+            .select("fp", "key", F.explode(pairs).alias("p"))
+            .select("fp", F.xxhash64("key", "p.low", "p.high").alias("bucket")))
+
+
+def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE,
+                      block: int = BUCKET_BLOCK) -> DataFrame:
+    """Links (``a``, ``b``) that connect all fingerprints within ``max_distance`` bits.
+
+    ``prints`` has one row per distinct ``fp``. A bucket returns a spanning set of links, not
+    all its pairs: fingerprints within the distance always end up connected.
+    """
+    return (comparison_buckets(prints, max_distance, block).repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(partial(_link_batches, max_distance=max_distance), "a long, b long"))
 
 

@@ -78,6 +78,26 @@ def test_links_connect_like_brute_force(spark):
         assert [prints.index(root.get(p, p)) for p in prints] == want
 
 
+def test_crowded_bucket_is_split_by_further_bits(spark):
+    rng = random.Random(4)
+    shared = rng.getrandbits(26)  # the first two bands agree in all rows
+    prints = [shared | rng.getrandbits(38) << 26 for _ in range(2000)]
+    prints += [p ^ sum(1 << b for b in rng.sample(range(26, 64), 3)) for p in prints[:500]]
+    prints = np.unique(np.array(prints, np.uint64))
+    table = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "fp long")
+    block = 50
+    assert simhash.comparison_buckets(table, 3, block).count() < 20 * len(prints)  # pairs of blocks alone: 50 and more
+    root = np.arange(len(prints))
+    for left, right in simhash.near_pairs(prints, np.full(len(prints), len(prints)), 3):
+        root = simhash._merge(root, left, right)
+    labels = connected_components(spark, simhash.fingerprint_links(table, block=block))
+    found = {r.node: r.root for r in labels.collect()}
+    groups = {}
+    for p, r in zip(prints.view(np.int64).tolist(), root.tolist()):
+        groups.setdefault(r, set()).add(found.get(p, p))
+    assert all(len(g) == 1 for g in groups.values()) and len(set.union(*groups.values())) == len(groups) < len(prints)
+
+
 def test_groups_of_odd_rows(spark):
     base = " ".join(f"word{i}" for i in range(400))
     rows = [(5, base, "x"), (3, base, "x"), (9, base.upper(), "x"), (7, base + " tail", "x"),
