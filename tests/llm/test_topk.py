@@ -57,6 +57,25 @@ def test_pruning_by_coordinate_loses_nothing(monkeypatch):
         assert [(-int(s), int(c)) for c, s in zip(candidate[query == q], score[query == q])] == want
 
 
+def test_clustered_vectors_need_few_products():
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(50, 32)) * 100
+    vectors = np.floor(centres[rng.integers(0, 50, 40000)] + rng.normal(size=(40000, 32)) * 10).astype(np.int64)
+    best = topk.BestScores(np.arange(800), vectors[:800], 5)
+    best.add(np.arange(40000), vectors)
+    assert best.computed < 0.4 * 800 * 40000
+    products = vectors[:800] @ vectors.T
+    products[np.arange(800), np.arange(800)] = -2 ** 62
+    assert (-np.sort(-products, axis=1)[:, :5] == best.found[2].reshape(800, 5)).all()
+
+
+def test_scores_beyond_64_bits():
+    huge = np.array([[2 ** 62, 2 ** 62], [-2 ** 62, -2 ** 62], [1, 0]])
+    best = topk.BestScores(np.array([0]), huge[:1], 2)
+    best.add(np.arange(3), huge)
+    assert best.found[1].tolist() == [2, 1] and best.found[2].tolist() == [2 ** 62, -2 ** 63]
+
+
 def test_odd_vectors(spark):
     vectors = {0: [0, 0], 1: [0, 0], 2: [-5, -1], 3: [2 ** 40, 3], 4: [2 ** 20, 2 ** 21], 5: [1, 2, 3], 6: [], 7: []}
     assert search(spark, vectors, vectors, 3) == brute_force(vectors, vectors, 3)
