@@ -1,7 +1,8 @@
 """Licence texts and notices in documents, found by digests of their normalised text.
 
 Whole documents, paragraphs and single lines are normalised the same way as known licence
-texts: copyright lines, letter case, punctuation and equivalent spellings no longer matter.
+texts: titles, copyright lines, owners' names, letter case, punctuation and equivalent spellings no
+longer matter.
 Equal text then means equal digest, so one hash join finds every licence, however many are
 known.
 
@@ -49,6 +50,9 @@ _BSD_CONDITIONS = (
 _BSD_THIRD = (
     "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
     "or promote products derived from this software without specific prior written permission. ")
+_BSD_AUTHOR = (
+    "3. The name of the author may not be used to endorse or promote products derived from this software without "
+    "specific prior written permission. ")
 _BSD_WARRANTY = (
     'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR '
     "IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND "
@@ -124,11 +128,16 @@ _COPYRIGHT_SIGNS = ["copyright", "(c)", "©", "rights reserved"]
 _RUNNING_TEXT = ("notices?|holders?|owners?|ownership|and|or|laws?|licen[cs]es?|permission|interest|on|in|treaty|statement|"
                  "disclaimer|if|doctrines|are|patent|line|also|protection|those|including|resulting|the software")
 _COPYRIGHT_LINE = (rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:copyright\b(?=[^\n]*[\p{{L}}\p{{N}}])(?![^\p{{L}}\p{{N}}\n]*(?:{_RUNNING_TEXT})\b)"
-                   r"|\(c\)(?=[^\p{L}\n]*(?:copyright|\d{4}))|©)[^\n]*$|\ball rights reserved\b")
+                   r"|\(c\)(?=[^\p{L}\n]*(?:copyright|\d{4}))|©)[^\n]*$|(?:\ball )?\brights reserved\b")
 """Lines that name an owner; a licence's own sentences may also start a line with these words."""
 _PARAGRAPH_END = r"\n[ \n]*\n"
-_SAME_WORDS = {"licence": "license", "copyright owner": "copyright holder", "https": "http", "organisation": "organization"}
+_SAME_WORDS = {"licence": "license", "https": "http", "organisation": "organization"}
 """Spellings that mean the same in a licence."""
+_OWNER = re.sub(" ", r"\\s+", r"\b(?:names? of|provided by|event shall) (?:\S+ ){1,15}?"
+                r"(nor the names of|may not be used to endorse|as is and any|be liable for any direct)")
+"""Where BSD licences name their owner; all owners count as equal."""
+_TITLE = r"\A\s*(?:(?:\S+ +){0,6}license(?: +\S+){0,4} *\n\s*)"
+"""A short first line with the name of a licence."""
 _NOTICE_WORDS = [
     (r"^(?:this|the) (?:\w+ ){1,3}is ", ""),
     (r"^(?:released|distributed|available|published|provided) under ", "licensed under "),
@@ -151,9 +160,16 @@ def _plain_text(texts: DataFrame) -> DataFrame:
     plain = F.regexp_replace("text", r"[^\p{L}\p{N}\n]+", " ")
     for word, same in _SAME_WORDS.items():
         plain = F.replace(plain, F.lit(word), F.lit(same))
+    owned = F.regexp_replace("text", _OWNER, "holder $1")
     return (texts.withColumn("text", F.lower("text"))
             .withColumn("text", F.when(signed, F.regexp_replace("text", _COPYRIGHT_LINE, " ")).otherwise(F.col("text")))
-            .withColumn("text", plain))
+            .withColumn("text", plain)
+            .withColumn("text", F.when(F.col("text").contains("contributors"), owned).otherwise(F.col("text"))))
+
+
+def _untitled(text: Column) -> Column:
+    """A plain text without the title of a licence at its start."""
+    return F.regexp_replace(text, _TITLE, "")
 
 
 def _digest(body: Column) -> Column:
@@ -171,12 +187,13 @@ def _letters(body: Column) -> Column:
 
 
 def _long_texts() -> list[tuple[str, str]]:
-    """Terms of the long licences, GNU file headers, and BSD conditions without numbers."""
+    """Terms of the long licences, GNU file headers, and further forms of the BSD conditions."""
     terms = [(file.stem, file.read_text(encoding="utf-8")) for file in sorted(_TERMS_FOLDER.glob("*.txt"))]
     headers = [(key, _GNU_HEADER.format(work=work, name=name, version=version))
                for key, (name, version) in _GNU_NAMES.items() for work in ("program", "library")]
-    listed = [(key, re.sub(r"\b\d\. ", "", LICENCE_TEXTS[key])) for key in ("BSD-2-Clause", "BSD-3-Clause")]
-    return terms + headers + listed
+    bsd = [("BSD-2-Clause", LICENCE_TEXTS["BSD-2-Clause"]), ("BSD-3-Clause", LICENCE_TEXTS["BSD-3-Clause"]),
+           ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_AUTHOR + _BSD_WARRANTY)]
+    return terms + headers + bsd[2:] + [(key, re.sub(r"\b\d\. ", "", text)) for key, text in bsd]
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -194,7 +211,7 @@ def _parts(text: Column) -> Column:
     paragraphs = F.filter(F.split(text, _PARAGRAPH_END), lambda p: p.contains("\n"))
     none = F.array().cast("array<struct<scope:string,body:string>>")
     return F.concat(
-        F.array(part("document", text)),
+        F.array(part("document", _untitled(text))),
         F.when(text.rlike(_PARAGRAPH_END), F.transform(paragraphs, lambda p: part("paragraph", p))).otherwise(none),
         F.when(text.contains("\n"), F.transform(F.split(text, "\n"), lambda x: part("line", x))).otherwise(none))
 
@@ -207,7 +224,7 @@ def _passages(text: Column, wanted: Column) -> Column:
     rest = others(F.split(text, _PARAGRAPH_END), lambda p: p.contains("\n"))
     rest = _letters(others(F.split(rest, "\n"), lambda p: F.lit(True)))
     count = (F.length(rest) - F.length(F.replace(rest, wanted, F.lit("")))) / F.length(wanted)
-    return F.when(_letters(text) == wanted, 0).otherwise(count).cast("long")
+    return F.when(_letters(_untitled(text)) == wanted, 0).otherwise(count).cast("long")
 
 
 def _find_passages(texts: DataFrame, known: DataFrame) -> DataFrame:

@@ -35,10 +35,21 @@ def test_texts_over_several_paragraphs(spark):
     commented = "\n".join(f"# {line}" for line in textwrap.fill(apache, 60, replace_whitespace=False).split("\n"))
     found = find(spark, [(1, titled), (2, f"# Tool\n\nWhat it does.\n\n{mit}\n\nThanks!\n\n{mit}"), (3, f"{commented}\nimport os\n"),
                          (4, f"Copyright The Authors\n\n{bsd}"), (5, mit.replace("free of charge", "for a fee")), (6, f"So: {mit} Bye.")])
-    assert found == {(1, "passage", "MIT"): 1, (2, "passage", "MIT"): 2, (3, "passage", "Apache-2.0"): 1,
+    assert found == {(1, "document", "MIT"): 1, (2, "passage", "MIT"): 2, (3, "passage", "Apache-2.0"): 1,
                      (4, "document", "BSD-3-Clause"): 1, (6, "passage", "MIT"): 1}
 
 
+def test_owners_of_bsd_licences(spark):
+    bsd = licences.LICENCE_TEXTS["BSD-3-Clause"]
+    named = (bsd.replace("name of the copyright holder nor", "name of Example Works, Inc. nor")
+             .replace("BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "BY EXAMPLE WORKS").replace("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR"))
+    named = textwrap.fill(named, 72)
+    titled = f"The BSD 3-Clause License\n\nCopyright (c) 2020, Example Works\n\n{named}"
+    other = named.replace("Neither", "Unless paid, neither")
+    assert find(spark, [(1, titled), (2, f"Intro text.\n\n{named}\n\nMore."), (3, other)]) == {
+        (1, "document", "BSD-3-Clause"): 1, (1, "paragraph", "BSD-3-Clause"): 1, (2, "paragraph", "BSD-3-Clause"): 1}
+
+
 def test_long_licences_in_any_line_width(spark):
     texts = dict(licences._long_texts()[:8])
     assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} < set(texts)
