@@ -1,7 +1,8 @@
 """Cross-validated grid search for logistic regression.
 
-Every setting is fitted once per fold, a few fits at a time. All models of a fold are then
-scored in one pass over its held-out rows, and their exact ROC areas come from one ranking.
+Settings are fitted per fold, a few at a time. Those that must lead to the same model share a fit: the
+tolerance and the largest number of iterations only decide how far a fit goes. All models of a fold are
+then scored in one pass over its held-out rows, and their exact ROC areas come from one ranking.
 """
 
 from __future__ import annotations
@@ -73,17 +74,52 @@ def _fitting_session(spark: SparkSession) -> SparkSession:
     return own
 
 
-def _fit_weights(spark: SparkSession, train: DataFrame, settings: list[tuple], label_col: str,
+def _fit_penalty(train: DataFrame, penalty: tuple[float, float], axes: GridAxes, label_col: str,
+                 features_col: str) -> dict[tuple, np.ndarray]:
+    """Coefficients and intercept of the model of every tolerance and largest number of iterations.
+
+    Fits under one penalty take the same steps, so a model is known by how many it took. A
+    looser tolerance never takes more steps than a stricter one.
+    """
+    after: dict[int, np.ndarray] = {}
+
+    def fit(tol: float, max_iter: int) -> int:
+        model = _regression((*penalty, tol, max_iter), label_col, features_col).fit(train)
+        steps = max(len(model.summary.objectiveHistory) - 1, 0)
+        after[steps] = np.append(model.coefficients.toArray(), model.intercept)
+        return steps
+
+    tols, longest = sorted(set(axes.tol)), max(axes.max_iter)
+    steps = {tol: fit(tol, longest) for tol in {tols[0], tols[-1]}}
+    spans = [(0, len(tols) - 1)]
+    while spans:
+        low, high = spans.pop()
+        middle = (low + high) // 2
+        if middle == low:
+            continue
+        same = steps[tols[low]] == steps[tols[high]]
+        steps[tols[middle]] = steps[tols[low]] if same else fit(tols[middle], longest)
+        spans += [(low, middle), (middle, high)]
+    for tol, max_iter in product(tols, axes.max_iter):
+        if min(steps[tol], max_iter) not in after:
+            fit(tol, max_iter)
+    return {(*penalty, tol, max_iter): after[min(steps[tol], max_iter)] for tol, max_iter in product(tols, axes.max_iter)}
+
+
+def _fit_weights(spark: SparkSession, train: DataFrame, axes: GridAxes, label_col: str,
                  features_col: str, parallelism: int) -> np.ndarray:
     """Coefficients and intercept of every setting's model, one row each."""
-    def fit(setting: tuple) -> np.ndarray:
-        model = _regression(setting, label_col, features_col).fit(train)
-        return np.append(model.coefficients.toArray(), model.intercept)
+    def fit(penalty: tuple[float, float]) -> dict[tuple, np.ndarray]:
+        return _fit_penalty(train, penalty, axes, label_col, features_col)
 
+    weights: dict[tuple, np.ndarray] = {}
     with ThreadPoolExecutor(parallelism) as pool:
         # Each fit gets its own copy of the thread's Spark properties.
-        fits = [pool.submit(inheritable_thread_target(spark)(partial(fit, s))) for s in settings]
-        return np.stack([f.result() for f in fits])
+        fits = [pool.submit(inheritable_thread_target(spark)(partial(fit, p)))
+                for p in product(axes.reg_param, axes.elastic_net)]
+        for f in fits:
+            weights |= f.result()
+    return np.stack([weights[s] for s in axes.fits()])
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], weights: np.ndarray):
@@ -126,7 +162,7 @@ def tune_logistic_regression(spark: SparkSession, train: DataFrame, label_col: s
     is refitted on all of ``train``.
 
     Settings that differ only in the decision threshold share their fits and their metric,
-    since the area is taken from raw scores. Folds without both classes are left out of the
+    since the area is taken from raw scores; so do those whose fits end after the same steps. Folds without both classes are left out of the
     mean. The training rows are written once, and those of a fold stay in memory while it is
     searched.
     """
@@ -138,7 +174,7 @@ def tune_logistic_regression(spark: SparkSession, train: DataFrame, label_col: s
     for fold in range(folds):
         kept = rows.where(F.col("fold") != fold).select(features_col, label_col).cache()
         try:
-            weights = _fit_weights(fitting, kept, settings, label_col, features_col, parallelism)
+            weights = _fit_weights(fitting, kept, axes, label_col, features_col, parallelism)
         finally:
             kept.unpersist()
         for model, area in areas_under_roc(marked.where(F.col("fold") == fold), weights, label_col,

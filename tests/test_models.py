@@ -2,10 +2,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from loomstat.operators.features import build_vocabulary, term_statistics
 from loomstat.models.classification import area_under_roc
+from loomstat.models import tuning
 from loomstat.models.tuning import GridAxes, areas_under_roc
 from loomstat.plans import bank, text_models
 
@@ -151,6 +153,20 @@ def test_small_grid_search_picks_best(spark, calls):
     assert result.best_avg_auc > 0.6
 
 
+def test_settings_share_fits_and_keep_their_models(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(200, 3)) * [1, 5, 0.2]
+    labels = (x @ [1.0, 0.3, -4.0] + rng.normal(size=200) > 0).astype(float)
+    train = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, labels)], ["features", "y"]).cache()
+    axes = GridAxes(reg_param=(0.01, 2.0), elastic_net=(0.0, 0.5), tol=(0.5, 0.0001, 0.01, 2.0), max_iter=(9, 1, 3))
+    alone = [tuning._regression(setting, "y", "features").fit(train) for setting in axes.fits()]
+    fits, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, rows: fits.append(1) or fit(self, rows))
+    weights = tuning._fit_weights(spark, train, axes, "y", "features", parallelism=2)
+    assert np.allclose(weights, [[*m.coefficients, m.intercept] for m in alone], rtol=1e-9, atol=1e-12)
+    assert len(fits) <= len(alone) / 2
+
+
 def test_cluster_top_terms_and_country_shares(spark, sf_dir):
     reviews = spark.read.parquet(f"{sf_dir}/product_reviews.parquet")
     terms = text_models.review_cluster_top_terms(spark, reviews, n_terms=5).collect()
