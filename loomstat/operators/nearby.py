@@ -4,6 +4,9 @@ Places are put into cubic cells in space, so neither the poles nor the 180th mer
 Pairs of cells that lie wholly within the distance are counted by their totals, and pairs with
 few places are compared place by place. Crowded pairs across the edge are cut into smaller cells and
 looked at again, so a crowd in one spot costs no comparison of all with all.
+
+Cells and places grow with the input, however small their files are, so their joins merge sorted rows
+instead of sending one side to every executor by way of the driver, and each count is written before the next.
 """
 
 from __future__ import annotations
@@ -57,24 +60,27 @@ def count_nearby(spark: SparkSession, places: DataFrame, km: float) -> DataFrame
     for axis in "xyz":
         pairs = pairs.withColumn(f"d{axis}", F.explode(steps))
     pairs = pairs.withColumn("b", F.struct(*[(F.col(f"a.{axis}") + F.col(f"d{axis}")).alias(axis) for axis in "xyz"]))
-    pairs = pairs.join(_cells(places, side, "b"), "b")
+    pairs = pairs.join(_cells(places, side, "b").hint("merge"), "b")
     while True:
         few = F.col("places_a") * F.col("places_b") <= FEW_COMPARISONS
         kind = F.when(_apart(side, 1) <= reach ** 2, "whole").when(few, "few").otherwise("many")
         pairs = materialize(pairs.where(_apart(side, -1) <= reach ** 2).select("a", "b", "n_b", kind.alias("kind")), spark, "pairs")
 
         whole = pairs.where("kind = 'whole'").groupBy("a").agg(F.sum("n_b").alias("near"))
-        found.append(places.withColumn("a", _cell(side)).join(whole, "a").select("lat", "lon", "near"))
+        inner = places.withColumn("a", _cell(side)).join(whole.hint("merge"), "a").select("lat", "lon", "near")
+        found.append(materialize(inner, spark, "near"))
         one = places.select(_cell(side).alias("a"), "lat", "lon", *[F.col(axis).alias(f"{axis}_a") for axis in "xyz"])
         other = places.select(_cell(side).alias("b"), "n", *[F.col(axis).alias(f"{axis}_b") for axis in "xyz"])
         distance = sum(((F.col(f"{axis}_a") - F.col(f"{axis}_b")) ** 2 for axis in "xyz"), F.lit(0.0))
-        found.append(pairs.where("kind = 'few'").select("a", "b").join(one, "a").join(other, "b")
-                     .where(distance <= reach ** 2).groupBy("lat", "lon").agg(F.sum("n").alias("near")))
+        compared = pairs.where("kind = 'few'").select("a", "b").join(one.hint("merge"), "a").join(other.hint("merge"), "b")
+        edge = compared.where(distance <= reach ** 2).groupBy("lat", "lon").agg(F.sum("n").alias("near"))
+        found.append(materialize(edge, spark, "near"))
 
         crowded = pairs.where("kind = 'many'").select("a", "b")
         if crowded.isEmpty():
             break
         parts = [_cells(places, side / SPLIT, name, _cell(side)).withColumnRenamed("outer", f"outer_{name}") for name in "ab"]
-        pairs = (crowded.toDF("outer_a", "outer_b").join(parts[0], "outer_a").join(parts[1], "outer_b"))
+        pairs = (crowded.toDF("outer_a", "outer_b").join(parts[0].hint("merge"), "outer_a")
+                 .join(parts[1].hint("merge"), "outer_b"))
         side /= SPLIT
     return reduce(DataFrame.union, found).groupBy("lat", "lon").agg(F.sum("near").alias("n_near"))

@@ -342,7 +342,7 @@ def post_density(spark: SparkSession, posts: DataFrame, km: float = NEARBY_KM) -
                .where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)))
     located = materialize(located, spark, "located")
     near = count_nearby(spark, located.groupBy("lat", "lon").agg(F.count("*").alias("n")), km)
-    return located.join(near, ["lat", "lon"]).select("post_id", "lat", "lon", (F.col("n_near") - 1).alias("n_near"))
+    return located.join(near.hint("merge"), ["lat", "lon"]).select("post_id", "lat", "lon", (F.col("n_near") - 1).alias("n_near"))
 
 
 def post_density_from(spark: SparkSession, base_dir: str) -> DataFrame:

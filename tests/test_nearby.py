@@ -35,3 +35,9 @@ def test_feed(spark, odd_dir):
     assert [r.n_near for r in rows] == all_pairs([(r.lat, r.lon) for r in rows]).tolist()
     none = located(spark, [(91, 0), (0, 181), (float("nan"), 0)])
     assert posts.post_density(spark, none).collect() == []
+
+
+def test_places_are_not_broadcast(spark, capsys):
+    posts.post_density(spark, located(spark, [(10, 120), (10.1, 120), (50, 5)])).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
