@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loomstat.functions.text import review_tokens, token_text
 from loomstat.models.clustering import assign_clusters, cluster_sizes, fit_bisecting_kmeans
-from loomstat.models.topics import fit_lda, topic_mixtures, topic_terms
+from loomstat.models.topics import Topics, fit_lda, topic_mixtures, topic_terms
 from loomstat.operators.features import (DEFAULT_MIN_DF, DEFAULT_VOCABULARY_SIZE,
                                          fit_vocabulary, idf_table, tfidf_vectors)
 from loomstat.operators.partitioning import ensure_parallelism
@@ -197,15 +197,15 @@ def export_review_clusters(spark: SparkSession, reviews: DataFrame, out_path: st
 @dataclass
 class TopicModel:
     features: DocumentFeatures
-    model: object
+    model: Topics
 
 
 def review_topic_model(spark: SparkSession, reviews: DataFrame, k: int = 3, seed: int = 4,
                        max_iter: int = 20) -> TopicModel:
     feats = document_features(spark, review_documents(reviews), "review_body", REVIEW_KEEP,
                               keep_tokens=False)
-    return TopicModel(features=feats, model=fit_lda(feats.documents, k=k, seed=seed,
-                                                    max_iter=max_iter))
+    model = fit_lda(feats.documents, feats.vocabulary.count(), k=k, seed=seed, max_iter=max_iter)
+    return TopicModel(features=feats, model=model)
 
 
 def export_review_topics(spark: SparkSession, reviews: DataFrame, out_path: str,
