@@ -162,8 +162,12 @@ def tfidf_vectors(spark: SparkSession, tokenized: DataFrame, vocabulary: DataFra
         n_docs = tokenized.count()
     weighted = idf_table(vocabulary, n_docs).orderBy("term_index").select("term", "idf").collect()
     terms = [r.term for r in weighted]
-    counter = CountVectorizerModel.from_vocabulary(terms, inputCol=tokens_col,
-                                                   outputCol="_term_counts")
+    if not terms:
+        raise ValueError("no term is found in enough documents")
+    # All terms go to the JVM as one text: from_vocabulary sends them one by one, 15 s for 100,000 terms.
+    split = spark.sparkContext._jvm.java.util.regex.Pattern.compile("\0").split("\0".join(terms))
+    counter = CountVectorizerModel._create_from_java_class("org.apache.spark.ml.feature.CountVectorizerModel", split)
+    counter.setInputCol(tokens_col).setOutputCol("_term_counts")
     counted = counter.transform(tokenized)
     weigh = ElementwiseProduct(scalingVec=Vectors.dense([r.idf for r in weighted]),
                                inputCol="_term_counts", outputCol=features_col)

@@ -3,11 +3,12 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.linalg import Vectors
 
-from loomstat.operators.features import build_vocabulary, term_statistics
+from loomstat.operators.features import build_vocabulary, term_statistics, tfidf_vectors
 from loomstat.models.classification import area_under_roc
-from loomstat.models import tuning
+from loomstat.models import topics, tuning
 from loomstat.models.tuning import GridAxes, areas_under_roc
 from loomstat.plans import bank, text_models
 
@@ -71,6 +72,24 @@ def test_topics_terms_and_mixtures(spark):
     assert all(abs(sum(v) - 1) < 1e-6 for k, v in mixes.items() if k.startswith("R0"))
 
 
+def test_topics_do_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(3)
+    docs = [(i, Vectors.sparse(9, [(i % 3) * 3 + j for j in range(3)], rng.uniform(50, 90, 3))) for i in range(30)]
+    docs = spark.createDataFrame([*docs, (30, Vectors.sparse(9, [], []))], ["id", "features"])
+    one, many = (topics.fit_lda(docs.repartition(n), 9) for n in (1, 7))
+    assert np.allclose(one.weights, many.weights, rtol=1e-6) and np.allclose(one.weights.sum(axis=0), 1)
+    mixed = {r.id: r.topics for r in topics.topic_mixtures(one, docs, "id").collect()}
+    assert mixed.pop(30) == [0, 0, 0] and all(abs(sum(m) - 1) < 1e-9 for m in mixed.values())
+
+
+def test_large_vocabulary_reaches_the_vectors_at_once(spark, monkeypatch):
+    monkeypatch.setattr(CountVectorizerModel, "_new_java_array", None)  # sends one term after another
+    vocabulary = spark.createDataFrame([(0, "é b", 2), (1, "a", 1)], "term_index int, term string, df int")
+    docs = spark.createDataFrame([(["a", "é b", "a", "c"],)], "tokens array<string>")
+    vector = tfidf_vectors(spark, docs, vocabulary, n_docs=5).vectors.first().features
+    assert np.allclose(vector.toArray(), [math.log(2), 2 * math.log(3)])
+
+
 @pytest.fixture(scope="module")
 def calls(spark, sf_dir):
     return spark.read.parquet(f"{sf_dir}/bank_contacts.parquet")
