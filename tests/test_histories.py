@@ -100,3 +100,17 @@ def test_passages_score_like_a_plain_scan(spark, odd_dir):
         assert np.allclose(sorted(got.values()), sorted(scores.values())[-10:])
     asked = spark.createDataFrame([(1, ""), (2, None), (3, "no_line_holds_this")], "phrase_id long, phrase string")
     assert book_search.search_passages(spark, lines, asked).collect() == []
+
+
+def test_only_the_best_lines_of_a_block_are_ranked(spark, monkeypatch):
+    monkeypatch.setattr(book_search, "LINES_PER_BLOCK", 10)
+    texts = [(i, "b", i, "the " * (1 + i % 7) + f"word{i % 3}") for i in range(300)]
+    lines = spark.createDataFrame(texts, "line_id long, book_title string, line_no int, value string")
+    asked = spark.createDataFrame([(1, "The word1"), (2, "the")], "phrase_id long, phrase string")
+    found = book_search.search_passages(spark, lines, asked, k=4)
+    for phrase_id, phrase in ((1, "the word1"), (2, "the")):
+        scores = plain_scores([(i, value) for i, _, _, value in texts], phrase)
+        best = sorted(scores, key=lambda i: (-round(scores[i], 9), i))[:4]
+        assert sorted(r.line_id for r in found.collect() if r.phrase_id == phrase_id) == sorted(best)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(phrase_id#\d+L?, line_id", plan)
