@@ -116,19 +116,34 @@ def idf_table(vocabulary: DataFrame, n_docs) -> DataFrame:
                              F.log((n + 1) / (F.col("df") + 1)).alias("idf"))
 
 
+def _counted(tokens: Column) -> Column:
+    """Each distinct token with its number of occurrences: an array of (term, count).
+
+    Equal tokens are neighbours in the sorted array, so a count is the distance between the ends
+    of two runs.
+    """
+    def runs(s: Column) -> Column:
+        ends = F.filter(F.sequence(F.lit(1), F.size(s)), lambda i: ~F.get(s, i).eqNullSafe(F.get(s, i - 1)) | (i == F.size(s)))
+        return F.transform(F.array(ends), lambda e: F.transform(e, lambda end, n: F.struct(
+            F.get(s, end - 1).alias("term"),
+            (end - F.when(n > 0, F.get(e, n - 1)).otherwise(0)).cast("long").alias("count"))))[0]
+
+    return F.transform(F.array(F.array_sort(tokens)), lambda s: F.when(F.size(s) > 0, runs(s)))[0]
+
+
 def term_counts_long(tokenized: DataFrame, vocabulary: DataFrame, id_col: str,
                      tokens_col: str = "tokens") -> DataFrame:
     """Occurrences of each vocabulary term per document: (id, term, term_index, count).
 
-    The vocabulary is capped in size, so it is broadcast to the token rows. ``explode_outer``
-    keeps Spark from inferring a ``size(tokens) > 0`` filter that it would push below the
-    tokenising projection and so tokenise every document twice; the null term it yields for
-    an empty document finds no vocabulary entry.
+    Each row is a document. Its tokens are counted within the row, so a task keeps no more than
+    one document at a time. The vocabulary is capped in size, so it is broadcast to the counts.
+    ``explode_outer`` keeps Spark from inferring a ``size(tokens) > 0`` filter that it would push
+    below the tokenising projection and so tokenise every document twice; the null term it yields
+    for an empty document finds no vocabulary entry.
     """
-    occ = tokenized.select(id_col, F.explode_outer(tokens_col).alias("term"))
+    occ = tokenized.select(id_col, F.explode_outer(_counted(F.col(tokens_col))).alias("t")).select(id_col, "t.*")
     vocab = F.broadcast(vocabulary.select("term", "term_index"))
-    return (occ.join(vocab, "term")
-            .groupBy(id_col, "term", "term_index").agg(F.count(F.lit(1)).alias("count")))
+    return occ.join(vocab, "term").select(id_col, "term", "term_index", "count")
 
 
 def tfidf_long(counts: DataFrame, idf: DataFrame, id_col: str) -> DataFrame:

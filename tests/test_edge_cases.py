@@ -85,3 +85,12 @@ def test_tfidf_long_form_matches_vectors(spark):
         v = row.features
         dense = {(row.doc, int(i)): float(x) for i, x in zip(v.indices, v.values)}
         assert dense == {k: w for k, w in long.items() if k[0] == row.doc}
+
+
+def test_terms_are_counted_within_their_document(spark):
+    from loomstat.operators.features import term_counts_long
+    docs = spark.createDataFrame([(1, ["b", "a", "b", None, "x"]), (2, ["a"]), (3, []), (4, None)], "doc long, tokens array<string>")
+    vocab = spark.createDataFrame([(0, "a"), (1, "b")], "term_index int, term string")
+    counts = term_counts_long(docs, vocab, "doc")
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 0, 1), (1, "b", 1, 2), (2, "a", 0, 1)]
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
