@@ -30,12 +30,12 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
 def start_post_archive(spark: SparkSession, feed_path: str, out: StreamOutput,
                        trigger: dict | None = None, lateness: str = ALLOWED_LATENESS,
                        file_format: str = "parquet",
-                       state_partitions: int | None = None) -> StreamingQuery:
+                       state_partitions: int | None = None, files_per_batch: int = 1) -> StreamingQuery:
     """Append every post to the Parquet table ``out.result`` once ``lateness`` has passed."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out.result, batch_id)
 
-    posts = read_post_feed(stream_session(spark, state_partitions), feed_path, file_format=file_format)
+    posts = read_post_feed(stream_session(spark, state_partitions), feed_path, files_per_batch, file_format)
     return start(first_deliveries(posts.withWatermark("created_at", lateness)), on_batch,
                  out.checkpoint, trigger)
 

@@ -24,7 +24,11 @@ POST_SCHEMA = T.StructType([
 def read_post_feed(spark: SparkSession, feed_path: str, files_per_batch: int = 1,
                    file_format: str = "parquet") -> DataFrame:
     """Stream the files arriving in ``feed_path`` (Parquet or JSON lines) with the declared
-    schema. Files are taken oldest first, ``files_per_batch`` per micro-batch."""
+    schema. Files are taken oldest first, ``files_per_batch`` per micro-batch.
+
+    A micro-batch takes some seconds however little it reads, so a feed whose posts arrive as
+    many files at a time should have that number taken together.
+    """
     return (spark.readStream.schema(POST_SCHEMA).format(file_format)
             .option("maxFilesPerTrigger", files_per_batch)
             .load(feed_path))

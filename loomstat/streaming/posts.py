@@ -56,7 +56,7 @@ def _preview_frame(spark: SparkSession, rows, batch_id: int) -> DataFrame:
 
 def start_post_text_stream(spark: SparkSession, feed_path: str, out: StreamOutput,
                            trigger: dict | None = None, preview_rows: int = PREVIEW_ROWS,
-                           file_format: str = "parquet") -> StreamingQuery:
+                           file_format: str = "parquet", files_per_batch: int = 1) -> StreamingQuery:
     """Write the text of every arriving post, and keep the first ``preview_rows`` records of
     each micro-batch (logged and written to ``out.preview``)."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -66,20 +66,20 @@ def start_post_text_stream(spark: SparkSession, feed_path: str, out: StreamOutpu
         write_batch(batch, out.result, batch_id)
         batch.unpersist()
 
-    stream = post_texts(read_post_feed(spark, feed_path, file_format=file_format))
+    stream = post_texts(read_post_feed(spark, feed_path, files_per_batch, file_format))
     return start(stream, on_batch, out.checkpoint, trigger)
 
 
 def start_located_text_stream(spark: SparkSession, feed_path: str, out: StreamOutput,
                               box: BoundingBox = PHILIPPINES_BOX,
                               trigger: dict | None = None,
-                              file_format: str = "parquet") -> StreamingQuery:
+                              file_format: str = "parquet", files_per_batch: int = 1) -> StreamingQuery:
     """Write (post_id, location, flattened text) for every arriving post inside ``box``.
     The box test runs on each post as it arrives."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out.result, batch_id)
 
-    stream = located_texts(read_post_feed(spark, feed_path, file_format=file_format), box)
+    stream = located_texts(read_post_feed(spark, feed_path, files_per_batch, file_format), box)
     return start(stream, on_batch, out.checkpoint, trigger)
 
 

@@ -34,12 +34,12 @@ def redelivery_delays(posts: DataFrame) -> DataFrame:
 def start_redelivery_report(spark: SparkSession, feed_path: str, out: StreamOutput,
                             trigger: dict | None = None, lateness: str = ALLOWED_LATENESS,
                             file_format: str = "parquet",
-                            state_partitions: int | None = None) -> StreamingQuery:
+                            state_partitions: int | None = None, files_per_batch: int = 1) -> StreamingQuery:
     """Report a post's repeated deliveries once ``lateness`` has passed since it was written."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out.result, batch_id)
 
-    posts = read_post_feed(stream_session(spark, state_partitions), feed_path, file_format=file_format)
+    posts = read_post_feed(stream_session(spark, state_partitions), feed_path, files_per_batch, file_format)
     return start(redelivery_delays(posts.withWatermark("created_at", lateness)), on_batch,
                  out.checkpoint, trigger)
 

@@ -33,12 +33,12 @@ def posting_sessions(posts: DataFrame, quiet_seconds: int = QUIET_SECONDS) -> Da
 def start_session_report(spark: SparkSession, feed_path: str, out: StreamOutput,
                          trigger: dict | None = None, quiet_seconds: int = QUIET_SECONDS,
                          lateness: str = ALLOWED_LATENESS, file_format: str = "parquet",
-                         state_partitions: int | None = None) -> StreamingQuery:
+                         state_partitions: int | None = None, files_per_batch: int = 1) -> StreamingQuery:
     """Publish each session once it has ended and no more late posts can belong to it."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out.result, batch_id)
 
-    posts = read_post_feed(stream_session(spark, state_partitions), feed_path, file_format=file_format)
+    posts = read_post_feed(stream_session(spark, state_partitions), feed_path, files_per_batch, file_format)
     return start(posting_sessions(posts.withWatermark("created_at", lateness), quiet_seconds), on_batch,
                  out.checkpoint, trigger)
 

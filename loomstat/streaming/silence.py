@@ -72,12 +72,12 @@ def silence_alerts(tags: DataFrame, quiet_seconds: int = QUIET_SECONDS, min_uses
 def start_silence_alerts(spark: SparkSession, feed_path: str, out: StreamOutput, trigger: dict | None = None,
                          quiet_seconds: int = QUIET_SECONDS, min_uses: int = MIN_USES,
                          lateness: str = ALLOWED_LATENESS, file_format: str = "parquet",
-                         state_partitions: int | None = None) -> StreamingQuery:
+                         state_partitions: int | None = None, files_per_batch: int = 1) -> StreamingQuery:
     """Publish each alert as soon as no late post can break the silence any more."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out.result, batch_id)
 
-    posts = read_post_feed(stream_session(spark, state_partitions), feed_path, file_format=file_format)
+    posts = read_post_feed(stream_session(spark, state_partitions), feed_path, files_per_batch, file_format)
     return start(silence_alerts(tag_stream(posts, lateness=lateness), quiet_seconds, min_uses), on_batch,
                  out.checkpoint, trigger)
 

@@ -46,12 +46,12 @@ def largest_rises(rises: DataFrame, k: int = TOP_K) -> DataFrame:
 def start_surge_report(spark: SparkSession, feed_path: str, out: StreamOutput,
                        trigger: dict | None = None, k: int = TOP_K,
                        lateness: str = ALLOWED_LATENESS, file_format: str = "parquet",
-                       state_partitions: int | None = None) -> StreamingQuery:
+                       state_partitions: int | None = None, files_per_batch: int = 1) -> StreamingQuery:
     """Publish each complete window's ``k`` fastest rising tags."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(largest_rises(batch, k), out.result, batch_id)
 
-    posts = read_post_feed(stream_session(spark, state_partitions), feed_path, file_format=file_format)
+    posts = read_post_feed(stream_session(spark, state_partitions), feed_path, files_per_batch, file_format)
     return start(window_rises(tag_stream(posts, lateness=lateness)), on_batch, out.checkpoint, trigger)
 
 

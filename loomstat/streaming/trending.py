@@ -67,11 +67,10 @@ def start_trending_reports(spark: SparkSession, feed_path: str, out: ReportOutpu
                            trigger: dict | None = None, k: int = TOP_K,
                            lateness: str = ALLOWED_LATENESS,
                            file_format: str = "parquet",
-                           state_partitions: int | None = None) -> list[StreamingQuery]:
+                           state_partitions: int | None = None, files_per_batch: int = 1) -> list[StreamingQuery]:
     """Start both window reports from one post stream; returns the running queries.
     ``state_partitions`` sizes each report's window state (see ``sinks.stream_session``)."""
-    posts = read_post_feed(stream_session(spark, state_partitions), feed_path,
-                           file_format=file_format)
+    posts = read_post_feed(stream_session(spark, state_partitions), feed_path, files_per_batch, file_format)
     tags = tag_stream(posts, box, flatten, lateness)
     queries = []
     for size, slide, seconds in REPORTS:

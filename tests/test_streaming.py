@@ -168,3 +168,13 @@ def test_silences_equal_a_plain_search():
         steps = [0, 90, 200, 201, 500]
         got = [a for low, high in zip(steps, steps[1:]) for a in silence.ended_uses(times, low, high, 10, 3)]
         assert got == want
+
+
+def test_files_that_arrive_together_share_a_batch(spark):
+    root = tempfile.mkdtemp(prefix="loomstat-stream-")
+    feed, out = os.path.join(root, "feed"), StreamOutput(os.path.join(root, "out"))
+    for i in range(4):  # made-up posts
+        _deliver(spark, feed, [_post(i, i, "#a")])
+    query = surges.start_surge_report(spark, feed, out, state_partitions=2, files_per_batch=4)
+    run_to_end(query)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [4]
