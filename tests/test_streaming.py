@@ -178,3 +178,18 @@ def test_files_that_arrive_together_share_a_batch(spark):
     query = surges.start_surge_report(spark, feed, out, state_partitions=2, files_per_batch=4)
     run_to_end(query)
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [4]
+
+
+def test_silent_tags_share_state(spark):
+    root = tempfile.mkdtemp(prefix="loomstat-stream-")
+    feed, out = os.path.join(root, "feed"), StreamOutput(os.path.join(root, "out"))
+    tags = [f"#{i}" for i in range(1000)]  # made-up posts: every tag is used three times, some once more
+    _deliver(spark, feed, [_post(i, 10 * i, " ".join(tags[:500] if i == 3 else tags)) for i in range(4)])
+    query = silence.start_silence_alerts(spark, feed, out, state_partitions=2)
+    run_to_end(query)
+    held = [s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]]
+    assert 0 < max(held) <= silence.TAG_GROUPS
+    _deliver(spark, feed, [_post(-1, 3600, "")])
+    run_to_end(silence.start_silence_alerts(spark, feed, out, state_partitions=2))
+    found = {(r.tag, _seconds(r.last_used), r.n_uses) for r in silence.read_silence_alerts(spark, out).collect()}
+    assert found == {(t, 30, 4) for t in tags[:500]} | {(t, 20, 3) for t in tags[500:]}
