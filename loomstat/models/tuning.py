@@ -25,6 +25,8 @@ from loomstat.models.classification import fold_index
 from loomstat.session import materialize
 
 _SCORED_ROWS = 1000
+# A step of a fit takes a task about as long for this many rows as starting the task does.
+_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -164,15 +166,16 @@ def tune_logistic_regression(spark: SparkSession, train: DataFrame, label_col: s
     Settings that differ only in the decision threshold share their fits and their metric,
     since the area is taken from raw scores; so do those whose fits end after the same steps. Folds without both classes are left out of the
     mean. The training rows are written once, and those of a fold stay in memory while it is
-    searched.
+    searched, in no more partitions than their number calls for.
     """
     settings = axes.fits()
     marked = train.withColumn("fold", fold_index(key_col, folds, seed))
     fitting = _fitting_session(spark)
     rows = materialize(marked.select(features_col, label_col, "fold"), fitting, "folds")
+    tasks = 1 + rows.count() // _ROWS_PER_TASK
     areas: list[list[float]] = [[] for _ in settings]
     for fold in range(folds):
-        kept = rows.where(F.col("fold") != fold).select(features_col, label_col).cache()
+        kept = rows.where(F.col("fold") != fold).select(features_col, label_col).coalesce(tasks).cache()
         try:
             weights = _fit_weights(fitting, kept, axes, label_col, features_col, parallelism)
         finally:

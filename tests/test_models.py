@@ -186,6 +186,20 @@ def test_settings_share_fits_and_keep_their_models(spark, monkeypatch):
     assert len(fits) <= len(alone) / 2
 
 
+def test_fits_on_few_rows_take_one_task_a_step(spark, calls):
+    axes = GridAxes(reg_param=(0.01, 2.0), elastic_net=(0.0,), tol=(0.01,), max_iter=(10,), threshold=(0.5,))
+    prepared = bank.prepare(spark, calls.repartition(8))
+    spark.sparkContext.setJobGroup("few rows", "grid search")
+    try:
+        bank.tune(spark, prepared, axes)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("few rows") for s in tracker.getJobInfo(j).stageIds]
+    steps = [s.numTasks for s in stages if s and "RDDLossFunction" in s.name]
+    assert steps and sorted(steps)[len(steps) // 2] == 1
+
+
 def test_cluster_top_terms_and_country_shares(spark, sf_dir):
     reviews = spark.read.parquet(f"{sf_dir}/product_reviews.parquet")
     terms = text_models.review_cluster_top_terms(spark, reviews, n_terms=5).collect()
