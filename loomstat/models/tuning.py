@@ -141,20 +141,24 @@ def areas_under_roc(held_out: DataFrame, weights: np.ndarray, label_col: str,
                     features_col: str = "features") -> dict[int, float]:
     """Exact ROC area of every linear model (a row of ``weights``, intercept last).
 
-    Equal feature vectors are scored once, and equal scores count half. A model's area is
-    missing when the rows hold one class only.
+    Equal feature vectors are scored once, and so are equal models; equal scores count half. A
+    model's area is missing when the rows hold one class only.
     """
+    distinct, place = np.unique(weights, axis=0, return_inverse=True)
     label = F.col(label_col).cast("double")
     points = (held_out.groupBy(vector_to_array(features_col).alias("x"))
               .agg(F.sum(label).alias("pos"), F.sum(1 - label).alias("neg")))
-    scores = (points.mapInArrow(partial(_score_batches, weights=weights),
+    # Few points make many scores, so their number says nothing about the tasks they need.
+    points = points.repartition(held_out.sparkSession.sparkContext.defaultParallelism)
+    scores = (points.mapInArrow(partial(_score_batches, weights=distinct),
                                 "model int, score double, pos double, neg double")
               .groupBy("model", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
     lower = Window.partitionBy("model").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     below = F.coalesce(F.sum("neg").over(lower), F.lit(0.0))
     areas = (scores.withColumn("won", F.col("pos") * (below + F.col("neg") / 2))
              .groupBy("model").agg(F.sum("won").alias("won"), (F.sum("pos") * F.sum("neg")).alias("pairs")))
-    return {r.model: r.won / r.pairs for r in areas.where("pairs > 0").collect()}
+    found = {r.model: r.won / r.pairs for r in areas.where("pairs > 0").collect()}
+    return {model: found[i] for model, i in enumerate(place.ravel().tolist()) if i in found}
 
 
 def tune_logistic_regression(spark: SparkSession, train: DataFrame, label_col: str, key_col: str,

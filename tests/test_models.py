@@ -200,6 +200,15 @@ def test_fits_on_few_rows_take_one_task_a_step(spark, calls):
     assert steps and sorted(steps)[len(steps) // 2] == 1
 
 
+def test_equal_models_are_scored_once(spark, monkeypatch):
+    rows = spark.createDataFrame([(Vectors.dense(x), y) for x, y in ((1.0, 0), (2.0, 1), (3.0, 0), (4.0, 1))], ["features", "y"])
+    scored, score = [], tuning._score_batches
+    monkeypatch.setattr(tuning, "partial", lambda f, weights: scored.append(len(weights)) or (lambda b: score(b, weights)))
+    areas = areas_under_roc(rows, np.array([[1.0, 0.0], [-1.0, 0.5], [1.0, 0.0], [1.0, 0.0]]), "y")
+    assert areas == {0: 0.75, 1: 0.25, 2: 0.75, 3: 0.75}
+    assert scored == [2]
+
+
 def test_cluster_top_terms_and_country_shares(spark, sf_dir):
     reviews = spark.read.parquet(f"{sf_dir}/product_reviews.parquet")
     terms = text_models.review_cluster_top_terms(spark, reviews, n_terms=5).collect()
