@@ -15,7 +15,7 @@ from loomstat.functions.text import (STOP_WORDS_ENGLISH, WORD_PATTERN, bigrams,
 from loomstat.operators.features import (DEFAULT_MIN_DF, DEFAULT_VOCABULARY_SIZE, Corpus,
                                          fit_vocabulary, idf_table, term_counts_long,
                                          term_statistics, tfidf_long)
-from loomstat.operators.partitioning import ensure_parallelism
+from loomstat.operators.partitioning import DOCUMENTS_PER_TASK, ensure_parallelism
 from loomstat.operators.rank import top_k, top_k_per_group
 from loomstat.sources.partitioned import scan_partition
 from loomstat.sources.tables import read_table
@@ -116,13 +116,19 @@ def with_body(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("review_body").isNotNull())
 
 
+def spread_documents(reviews: DataFrame) -> DataFrame:
+    """Reviews with a body, in as many tasks as counting their terms needs."""
+    return with_body(ensure_parallelism(reviews, rows_per_task=DOCUMENTS_PER_TASK))
+
+
 def unique_reviews(reviews: DataFrame, cols: list[str]) -> DataFrame:
     """One row per review_id over ``cols`` (which include review_id).
 
     Rows sharing a review_id are copies, so any of them will do. The rows end up spread by
     review_id, which later groupings by review reuse.
     """
-    return ensure_parallelism(reviews.select(*cols), key="review_id").dropDuplicates(["review_id"])
+    spread = ensure_parallelism(reviews.select(*cols), key="review_id", rows_per_task=DOCUMENTS_PER_TASK)
+    return spread.dropDuplicates(["review_id"])
 
 
 def tokenize(reviews: DataFrame, keep: tuple[str, ...] = ("review_id",)) -> DataFrame:
@@ -145,7 +151,7 @@ def review_token_counts(reviews: DataFrame) -> DataFrame:
 def review_corpus(spark: SparkSession, reviews: DataFrame, min_df: int = DEFAULT_MIN_DF,
                   max_size: int = DEFAULT_VOCABULARY_SIZE) -> Corpus:
     """Vocabulary and document count over every review row with a body (repeats included)."""
-    return fit_vocabulary(spark, tokenize(ensure_parallelism(with_body(reviews))), min_df=min_df, max_size=max_size)
+    return fit_vocabulary(spark, tokenize(spread_documents(reviews)), min_df=min_df, max_size=max_size)
 
 
 def review_vocabulary(spark: SparkSession, reviews: DataFrame, min_df: int = DEFAULT_MIN_DF,
@@ -172,7 +178,7 @@ def review_tfidf(corpus: Corpus, reviews: DataFrame) -> DataFrame:
 
 def top_bigrams(reviews: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` most frequent bigrams (after stop-word removal) with n and df."""
-    kept = ensure_parallelism(with_body(reviews)).select(
+    kept = spread_documents(reviews).select(
         remove_stop_words(words("review_body")).alias("words")).select(bigrams("words").alias("tokens"))
     stats = term_statistics(kept).withColumnRenamed("term", "bigram").withColumnRenamed("tf", "n")
     return top_k(stats, "n", k, tie_break="bigram").select("bigram", "n", "df")
@@ -180,7 +186,7 @@ def top_bigrams(reviews: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def top_words_per_category(reviews: DataFrame, k: int = TOP_K) -> DataFrame:
     """Per product category, the ``k`` most frequent non-stop words."""
-    occ = ensure_parallelism(with_body(reviews)).select(
+    occ = spread_documents(reviews).select(
         "product_category", F.explode(remove_stop_words(words("review_body"))).alias("word"))
     counts = occ.groupBy("product_category", "word").agg(F.count(F.lit(1)).alias("n"))
     return top_k_per_group(counts, "product_category", "n", k, tie_break="word")

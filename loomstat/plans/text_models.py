@@ -19,7 +19,7 @@ from loomstat.models.clustering import assign_clusters, cluster_sizes, fit_bisec
 from loomstat.models.topics import Topics, fit_lda, topic_mixtures, topic_terms
 from loomstat.operators.features import (DEFAULT_MIN_DF, DEFAULT_VOCABULARY_SIZE,
                                          fit_vocabulary, idf_table, tfidf_vectors)
-from loomstat.operators.partitioning import ensure_parallelism
+from loomstat.operators.partitioning import DOCUMENTS_PER_TASK, ensure_parallelism
 from loomstat.operators.rank import top_k_per_group
 from loomstat.plans.wine import complete_rows
 from loomstat.session import materialize, path_exists
@@ -47,7 +47,8 @@ def document_features(spark: SparkSession, docs: DataFrame, text_col: str,
                       keep_tokens: bool = True) -> DocumentFeatures:
     """Tokens and TF-IDF vectors for every row of ``docs`` (one row, one document). Without
     ``keep_tokens`` only the vectors are written beside the ``keep`` columns."""
-    tokenized = ensure_parallelism(docs).select(*keep, review_tokens(text_col).alias("tokens"))
+    spread = ensure_parallelism(docs, rows_per_task=DOCUMENTS_PER_TASK)
+    tokenized = spread.select(*keep, review_tokens(text_col).alias("tokens"))
     tokenized = materialize(tokenized, spark, "tokens")
     corpus = fit_vocabulary(spark, tokenized, min_df=min_df, max_size=max_size)
     vectors = tfidf_vectors(spark, tokenized, corpus.vocabulary, n_docs=corpus.n_docs).vectors

@@ -94,3 +94,11 @@ def test_terms_are_counted_within_their_document(spark):
     counts = term_counts_long(docs, vocab, "doc")
     assert sorted(map(tuple, counts.collect())) == [(1, "a", 0, 1), (1, "b", 1, 2), (2, "a", 0, 1)]
     assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_larger_review_tables_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reviews, "DOCUMENTS_PER_TASK", 5)
+    table = spark.range(0, 100, 1, 8).selectExpr("concat('R', id) as review_id", "'some words' as review_body")
+    assert reviews.spread_documents(table).rdd.getNumPartitions() == 20
+    unique = reviews.unique_reviews(table, ["review_id", "review_body"])
+    assert unique.rdd.getNumPartitions() == 20 and unique.count() == 100
